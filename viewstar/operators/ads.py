@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewstar.operators.dedup import LATEST_DELIVERY_SQL as _LATEST
 from viewstar.operators.dedup import latest_delivery
 
 
@@ -61,7 +62,7 @@ def ad_skip_rate_by_length(ad_impressions: DataFrame) -> DataFrame:
             F.count(F.when(F.col("was_skipped"), 1)).cast("double"), F.count("was_skipped")
         ).alias("SkipRate"),
         F.sum("revenue_usd").cast("decimal(20,4)").alias("Revenue_USD"),
-        F.avg("revenue_usd").cast("double").alias("AvgRevenue_USD"),
+        (F.sum("revenue_usd").cast("double") / F.count("revenue_usd")).alias("AvgRevenue_USD"),
     )
 
 
@@ -81,3 +82,41 @@ def ads_in_ad_free_sessions(
         F.col("user_id").alias("UserID"),
         F.col("revenue_usd").alias("Revenue_USD"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each report returns.
+
+AD_REVENUE_BY_CONTENT_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT l.content_id AS ContentID, CAST(count(*) AS BIGINT) AS Impressions,
+       CAST(count(*) FILTER (WHERE a.was_skipped) AS BIGINT) AS Skipped,
+       CAST(sum(a.revenue_usd) AS DECIMAL(20,4)) AS Revenue_USD
+FROM ad_impressions a LEFT JOIN l ON a.engagement_id = l.engagement_id
+GROUP BY 1
+"""
+
+AD_REVENUE_BY_HOUR_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT CAST(hour(l.started_at) AS INTEGER) AS HourOfDay, CAST(count(*) AS BIGINT) AS Impressions,
+       CAST(sum(a.revenue_usd) AS DECIMAL(20,4)) AS AdRevenue_USD
+FROM ad_impressions a LEFT JOIN l ON a.engagement_id = l.engagement_id
+GROUP BY 1
+"""
+
+AD_SKIP_RATE_BY_LENGTH_SQL = """
+SELECT ad_length_seconds AS AdLengthSeconds, CAST(count(*) AS BIGINT) AS Impressions,
+       CAST(count(*) FILTER (WHERE was_skipped) AS BIGINT) AS Skipped,
+       CAST(count(*) FILTER (WHERE was_skipped) AS DOUBLE) / nullif(count(was_skipped), 0) AS SkipRate,
+       CAST(sum(revenue_usd) AS DECIMAL(20,4)) AS Revenue_USD,
+       CAST(avg(revenue_usd) AS DOUBLE) AS AvgRevenue_USD
+FROM ad_impressions GROUP BY 1
+"""
+
+ADS_IN_AD_FREE_SESSIONS_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT a.ad_id AS AdID, a.engagement_id AS EngagementID, l.user_id AS UserID, a.revenue_usd AS Revenue_USD
+FROM ad_impressions a
+JOIN l ON a.engagement_id = l.engagement_id
+JOIN users u ON u.user_id = l.user_id
+WHERE u.tier = 'Plus'
+"""

@@ -274,3 +274,124 @@ def watch_minutes_histogram(engagements: DataFrame, content: DataFrame) -> DataF
         .groupBy(F.col("category").alias("Category"), "BucketLow")
         .agg(F.sum("sessions").cast("long").alias("Sessions"))
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each report returns.
+
+
+def _percent_sql(part: str, whole: str) -> str:
+    points = f"(20000 * {part} + {whole}) // (2 * {whole})"
+    return (
+        f"CAST({points} // 100 AS VARCHAR) || '.' || "
+        f"lpad(CAST({points} % 100 AS VARCHAR), 2, '0') || '%'"
+    )
+
+
+CONTENT_PERFORMANCE_SQL = f"""
+WITH g AS (
+  SELECT c.title, c.category, count(*) AS n,
+         count(*) FILTER (WHERE e.is_interrupted) AS k, count(e.is_interrupted) AS known
+  FROM engagements e JOIN content c ON e.content_id = c.content_id
+  GROUP BY c.title, c.category)
+SELECT title AS Title, category AS Category, CAST(n AS BIGINT) AS TotalViews,
+       CASE WHEN known > 0 THEN {_percent_sql('k', 'n')} END AS DropOffRate,
+       CAST(dense_rank() OVER (PARTITION BY category ORDER BY n DESC) AS BIGINT) AS CategoryRank
+FROM g
+"""
+
+CONTENT_PERFORMANCE_BY_AUDIENCE_SQL = f"""
+WITH g AS (
+  SELECT c.title, c.category, c.target_audience, count(*) AS n,
+         count(*) FILTER (WHERE e.is_interrupted) AS k, count(e.is_interrupted) AS known
+  FROM engagements e JOIN content c ON e.content_id = c.content_id
+  GROUP BY c.title, c.category, c.target_audience)
+SELECT title AS Title, category AS Category, target_audience AS TargetAudience,
+       CAST(n AS BIGINT) AS TotalViews,
+       CASE WHEN known > 0 THEN {_percent_sql('k', 'n')} END AS DropOffRate,
+       CAST(dense_rank() OVER (PARTITION BY category ORDER BY n DESC) AS BIGINT) AS CategoryRank
+FROM g
+"""
+
+CONTENT_PERFORMANCE_COLLATED_SQL = f"""
+WITH g AS (
+  SELECT lower(rtrim(c.title)) AS tk, lower(rtrim(c.category)) AS ck,
+         min(c.title) AS title, min(c.category) AS category, count(*) AS n,
+         count(*) FILTER (WHERE e.is_interrupted) AS k, count(e.is_interrupted) AS known
+  FROM engagements e JOIN content c ON e.content_id = c.content_id
+  GROUP BY 1, 2)
+SELECT title AS Title, category AS Category, CAST(n AS BIGINT) AS TotalViews,
+       CASE WHEN known > 0 THEN {_percent_sql('k', 'n')} END AS DropOffRate,
+       CAST(dense_rank() OVER (PARTITION BY ck ORDER BY n DESC) AS BIGINT) AS CategoryRank
+FROM g
+"""
+
+CONTENT_ROI_SQL = """
+WITH s AS (SELECT content_id, count(*) AS n FROM engagements GROUP BY 1),
+r AS (
+  SELECT e.content_id,
+         sum(CAST(e.watch_minutes AS DECIMAL(20,0))
+             * CASE WHEN u.tier = 'Free' THEN 0.05 ELSE 0.01 END) AS rev
+  FROM engagements e JOIN users u ON e.user_id = u.user_id GROUP BY 1)
+SELECT c.content_id AS ContentID, c.title AS Title, c.production_cost_usd AS ProductionCost,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS Sessions,
+       CAST(r.rev AS DECIMAL(23,2)) AS EstimatedRevenue_USD,
+       CASE WHEN c.production_cost_usd <> 0
+            THEN CAST(CAST(r.rev AS DECIMAL(23,2)) AS DOUBLE) / c.production_cost_usd END AS ROI
+FROM content c LEFT JOIN s ON s.content_id = c.content_id LEFT JOIN r ON r.content_id = c.content_id
+"""
+
+CONTENT_VIEWS_ROLLUP_SQL = """
+WITH j AS (
+  SELECT c.category, c.sub_genre, e.watch_minutes
+  FROM engagements e JOIN content c ON e.content_id = c.content_id)
+SELECT 'genre' AS Level, category AS Category, sub_genre AS SubGenre,
+       CAST(count(*) AS BIGINT) AS Views, CAST(sum(watch_minutes) AS BIGINT) AS Minutes
+FROM j GROUP BY category, sub_genre
+UNION ALL
+SELECT 'category', category, NULL, CAST(count(*) AS BIGINT), CAST(sum(watch_minutes) AS BIGINT)
+FROM j GROUP BY category
+UNION ALL
+SELECT 'total', NULL, NULL, CAST(count(*) AS BIGINT), CAST(sum(watch_minutes) AS BIGINT) FROM j
+"""
+
+TOP_TITLES_PER_AUDIENCE_SQL = """
+WITH v AS (
+  SELECT c.target_audience, c.title, c.category, count(*) AS views
+  FROM engagements e JOIN content c ON e.content_id = c.content_id GROUP BY 1, 2, 3),
+r AS (SELECT *, rank() OVER (PARTITION BY target_audience ORDER BY views DESC) AS rk FROM v)
+SELECT target_audience AS TargetAudience, title AS Title, category AS Category,
+       CAST(views AS BIGINT) AS Views, CAST(rk AS INTEGER) AS Rank
+FROM r WHERE rk <= 10
+"""
+
+RATING_VS_VIEWS_SQL = """
+WITH v AS (
+  SELECT CAST(c.rating_imdb AS DOUBLE) AS x, CAST(coalesce(s.n, 0) AS DOUBLE) AS y
+  FROM content c
+  LEFT JOIN (SELECT content_id, count(*) AS n FROM engagements GROUP BY 1) s
+    ON s.content_id = c.content_id
+  WHERE c.rating_imdb IS NOT NULL)
+SELECT CAST(count(*) AS BIGINT) AS Titles,
+       CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS Correlation
+FROM v
+"""
+
+BINGE_DAYS_SQL = """
+SELECT e.user_id AS UserID, CAST(e.started_at AS DATE) AS Date, c.title AS Title,
+       CAST(count(*) AS BIGINT) AS Episodes, CAST(sum(e.watch_minutes) AS BIGINT) AS Minutes
+FROM engagements e JOIN content c ON e.content_id = c.content_id
+WHERE c.category = 'Series' AND c.title IS NOT NULL
+  AND e.user_id IS NOT NULL AND e.started_at IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING count(*) >= 3
+"""
+
+WATCH_MINUTES_HISTOGRAM_SQL = """
+SELECT c.category AS Category,
+       CASE WHEN e.watch_minutes >= 180 THEN 180
+            ELSE CAST(floor(e.watch_minutes / 10.0) * 10 AS INTEGER) END AS BucketLow,
+       CAST(count(*) AS BIGINT) AS Sessions
+FROM engagements e LEFT JOIN content c ON e.content_id = c.content_id
+GROUP BY 1, 2
+"""

@@ -49,3 +49,29 @@ def latest_delivery(engagements: DataFrame) -> DataFrame:
 def first_delivery(engagements: DataFrame) -> DataFrame:
     """One row per engagement_id: the earliest delivery, ties to the least row."""
     return _pick(engagements, F.min)
+
+
+# Reference SQL (DuckDB): one row per key by each rule.
+_COLUMNS = ", ".join(ENGAGEMENTS.fieldNames())
+
+LATEST_DELIVERY_SQL = f"""
+SELECT {_COLUMNS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY engagement_id
+    ORDER BY received_at DESC, watch_minutes DESC NULLS LAST, buffering_events DESC NULLS LAST,
+             is_interrupted DESC NULLS LAST, started_at DESC NULLS LAST, user_id DESC NULLS LAST,
+             content_id DESC NULLS LAST, device_id DESC NULLS LAST) AS rn
+  FROM engagements)
+WHERE rn = 1
+"""
+
+FIRST_DELIVERY_SQL = f"""
+SELECT {_COLUMNS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY engagement_id
+    ORDER BY received_at ASC, watch_minutes ASC NULLS FIRST, buffering_events ASC NULLS FIRST,
+             is_interrupted ASC NULLS FIRST, started_at ASC NULLS FIRST, user_id ASC NULLS FIRST,
+             content_id ASC NULLS FIRST, device_id ASC NULLS FIRST) AS rn
+  FROM engagements)
+WHERE rn = 1
+"""

@@ -120,3 +120,21 @@ def co_viewing_components(
         F.col("label").alias("Component"),
         F.col("ComponentSize").cast("long").alias("ComponentSize"),
     )
+
+
+# Reference SQL (DuckDB): the pairs by a plain self-join of viewer-title pairs.
+CO_VIEWING_PAIRS_SQL = """
+WITH p AS (
+  SELECT DISTINCT user_id, content_id FROM engagements
+  WHERE user_id IS NOT NULL AND content_id IS NOT NULL),
+light AS (SELECT user_id FROM p GROUP BY 1 HAVING count(*) <= 500),
+k AS (SELECT p.* FROM p JOIN light USING (user_id)),
+r AS (SELECT content_id, count(*) AS v FROM k GROUP BY 1),
+s AS (
+  SELECT a.content_id AS ca, b.content_id AS cb, count(*) AS n
+  FROM k a JOIN k b ON a.user_id = b.user_id AND a.content_id < b.content_id
+  GROUP BY 1, 2 HAVING count(*) >= 20)
+SELECT s.ca AS ContentA, s.cb AS ContentB, CAST(s.n AS BIGINT) AS SharedViewers,
+       CAST(s.n AS DOUBLE) / (ra.v + rb.v - s.n) AS Jaccard
+FROM s JOIN r ra ON ra.content_id = s.ca JOIN r rb ON rb.content_id = s.cb
+"""

@@ -163,3 +163,61 @@ def quarantine_reasons(engagements: DataFrame, users: DataFrame, content: DataFr
     for _, _, _, name in reversed(QUARANTINE_REASONS):
         reason = F.when(F.col(f"_{name}"), F.lit(name)).otherwise(reason)
     return flagged.withColumn("reason", reason).select(*engagements.columns, "reason")
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each check returns.
+
+
+def _primary_key_sql() -> str:
+    parts = []
+    for table, schema in SCHEMAS.items():
+        columns = ", ".join(schema.fieldNames())
+        key = schema.fieldNames()[0]
+        parts.append(
+            f"SELECT '{table}' AS table_name, {key} AS key_value, CAST(sum(c) AS BIGINT) AS rows, "
+            f"CAST(count(*) AS BIGINT) AS versions "
+            f"FROM (SELECT {columns}, count(*) AS c FROM {table} GROUP BY ALL) "
+            f"GROUP BY {key} HAVING {key} IS NULL OR sum(c) > 1"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _foreign_key_sql() -> str:
+    parts = [
+        f"SELECT '{child}.{column}' AS relationship, x.{column} AS missing_value, "
+        f"CAST(count(*) AS BIGINT) AS child_rows FROM {child} x "
+        f"WHERE x.{column} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {parent} p WHERE p.{key} = x.{column}) GROUP BY 2"
+        for child, column, parent, key in FOREIGN_KEYS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _type_sql() -> str:
+    parts = []
+    for table, limits in MAX_LENGTHS.items():
+        key = SCHEMAS[table].fieldNames()[0]
+        for column, limit in limits.items():
+            parts.append(
+                f"SELECT '{table}' AS table_name, {key} AS key_value, '{column}' AS column_name, "
+                f"CAST(length({column}) AS INTEGER) AS value_length, {column} AS value "
+                f"FROM {table} WHERE length({column}) > {limit}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = _primary_key_sql()
+FOREIGN_KEY_VIOLATIONS_SQL = _foreign_key_sql()
+TYPE_VIOLATIONS_SQL = _type_sql()
+
+QUARANTINE_REASONS_SQL = """
+SELECT e.*,
+       CASE WHEN e.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = e.user_id)
+              THEN 'unknown_user'
+            WHEN e.content_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM content c WHERE c.content_id = e.content_id)
+              THEN 'unknown_content'
+            WHEN e.device_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM devices d WHERE d.device_id = e.device_id)
+              THEN 'unknown_device'
+       END AS reason
+FROM engagements e
+"""

@@ -97,3 +97,42 @@ def peak_concurrent_streams(engagements: DataFrame) -> DataFrame:
     return peaks.where(F.col("PeakStreams") > 0).select(
         "Date", F.col("PeakStreams").cast("long").alias("PeakStreams"), "PeakAt"
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each report returns.
+_INTERVALS_SQL = """
+SELECT started_at AS st, started_at + watch_minutes * INTERVAL 1 MINUTE AS en
+FROM engagements
+WHERE started_at IS NOT NULL AND watch_minutes > 0 AND watch_minutes <= 1440
+"""
+
+MINUTES_BY_CLOCK_HOUR_SQL = f"""
+WITH s AS ({_INTERVALS_SQL}),
+h AS (
+  SELECT st, en, unnest(generate_series(date_trunc('hour', st),
+                                        date_trunc('hour', en - INTERVAL 1 MICROSECOND),
+                                        INTERVAL 1 HOUR)) AS hs
+  FROM s)
+SELECT hs AS HourStart,
+       sum(epoch_us(least(en, hs + INTERVAL 1 HOUR)) - epoch_us(greatest(st, hs))) / 60000000.0 AS WatchedMinutes,
+       CAST(count(*) AS BIGINT) AS Sessions
+FROM h GROUP BY 1
+"""
+
+PEAK_CONCURRENT_STREAMS_SQL = f"""
+WITH s AS ({_INTERVALS_SQL}),
+dates AS (
+  SELECT CAST(st AS DATE) AS d FROM s
+  UNION SELECT CAST(en - INTERVAL 1 MICROSECOND AS DATE) FROM s),
+ev AS (
+  SELECT st AS t, 1 AS delta FROM s
+  UNION ALL SELECT en, -1 FROM s
+  UNION ALL SELECT CAST(d AS TIMESTAMP), 0 FROM dates),
+agg AS (SELECT t, sum(delta) AS delta FROM ev GROUP BY t),
+c AS (SELECT t, sum(delta) OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS playing FROM agg),
+m AS (SELECT CAST(t AS DATE) AS d, max(playing) AS mx FROM c GROUP BY 1)
+SELECT m.d AS Date, CAST(m.mx AS BIGINT) AS PeakStreams, min(c.t) AS PeakAt
+FROM m JOIN c ON CAST(c.t AS DATE) = m.d AND c.playing = m.mx
+WHERE m.mx > 0
+GROUP BY 1, 2
+"""

@@ -97,3 +97,51 @@ def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(
         DataFrame.unionByName, [column_profile(df, name) for name, df in tables.items()]
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each report returns.
+
+DEVICE_QUALITY_REPORT_SQL = """
+SELECT d.platform AS Platform, d.connection_type AS ConnectionType,
+       CAST(count(*) AS BIGINT) AS Sessions,
+       CAST(count(*) FILTER (WHERE e.buffering_events > 0) AS DOUBLE) / nullif(count(e.buffering_events), 0) AS StallRate,
+       CAST(sum(e.buffering_events) AS DOUBLE) / nullif(count(e.buffering_events), 0) AS AvgBuffering,
+       CAST(count(*) FILTER (WHERE e.is_interrupted) AS DOUBLE) / nullif(count(e.is_interrupted), 0) AS InterruptRate
+FROM engagements e LEFT JOIN devices d ON e.device_id = d.device_id
+GROUP BY 1, 2
+"""
+
+BUFFERING_INTERRUPTION_RATE_SQL = """
+SELECT buffering_events AS BufferingEvents, CAST(count(*) AS BIGINT) AS Sessions,
+       CAST(count(*) FILTER (WHERE is_interrupted) AS BIGINT) AS Interrupted,
+       CAST(count(is_interrupted) AS BIGINT) AS Known,
+       CAST(count(*) FILTER (WHERE is_interrupted) AS DOUBLE) / nullif(count(is_interrupted), 0) AS InterruptRate
+FROM engagements GROUP BY 1
+"""
+
+APP_VERSION_ADOPTION_SQL = """
+WITH g AS (
+  SELECT CAST(e.started_at AS DATE) AS Date, d.platform AS Platform, d.app_version AS AppVersion,
+         count(*) AS n
+  FROM engagements e JOIN devices d ON e.device_id = d.device_id
+  WHERE e.started_at IS NOT NULL GROUP BY 1, 2, 3)
+SELECT Date, Platform, AppVersion, CAST(n AS BIGINT) AS Sessions,
+       CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY Date) AS Share
+FROM g
+"""
+
+
+def _profile_sql() -> str:
+    from viewstar.schema import SCHEMAS
+
+    parts = [
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+        f"CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) - count({column}) AS BIGINT) AS null_count, "
+        f"CAST(count(DISTINCT {column}) AS BIGINT) AS distinct_count FROM {table}"
+        for table, schema in SCHEMAS.items()
+        for column in schema.fieldNames()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+DATA_QUALITY_PROFILE_SQL = _profile_sql()

@@ -78,3 +78,14 @@ def cumulative_counts(df: DataFrame, value_col: str, at_most_col: str, total_col
         .drop("_pos")
         .withColumn(total_col, F.lit(total).cast("long"))
     )
+
+
+# Reference SQL (DuckDB): session records numbered in their load order.
+SESSION_ROW_KEYS_SQL = """
+SELECT *, CAST(row_number() OVER (
+         ORDER BY started_at NULLS FIRST, received_at NULLS FIRST, engagement_id NULLS FIRST,
+                  user_id NULLS FIRST, content_id NULLS FIRST, device_id NULLS FIRST,
+                  watch_minutes NULLS FIRST, is_interrupted NULLS FIRST, buffering_events NULLS FIRST)
+       AS BIGINT) AS row_key
+FROM engagements
+"""

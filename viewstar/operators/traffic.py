@@ -273,3 +273,128 @@ def arrival_delay_report(engagements: DataFrame) -> DataFrame:
         F.to_date(received).alias("ReceivedDate"), delay_class.alias("DelayClass")
     ).agg(F.count(F.lit(1)).cast("long").alias("Records"))
 
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each report returns.
+
+DAILY_TRAFFIC_SQL = """
+SELECT CAST(started_at AS DATE) AS Date, CAST(count(*) AS BIGINT) AS TotalStreams,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS UniqueViewers
+FROM engagements GROUP BY 1
+"""
+
+
+def _prime_time_sql(free_test: str, extra_key: str = "") -> str:
+    keys = "1" + (", 2" if extra_key else "")
+    tier = f", {extra_key} AS Tier" if extra_key else ""
+    return f"""
+SELECT CAST(hour(e.started_at) AS INTEGER) AS HourOfDay{tier},
+       CAST(count(DISTINCT e.user_id) AS BIGINT) AS ActiveUsers,
+       CAST(sum(CAST(e.watch_minutes AS DECIMAL(20,0))
+                * CASE WHEN {free_test} THEN 0.05 ELSE 0.01 END) AS DECIMAL(23,2)) AS EstimatedRevenue_USD
+FROM engagements e JOIN users u ON e.user_id = u.user_id
+GROUP BY {keys}
+"""
+
+
+PRIME_TIME_REVENUE_SQL = _prime_time_sql("u.tier = 'Free'")
+PRIME_TIME_REVENUE_COLLATED_SQL = _prime_time_sql("lower(rtrim(u.tier)) = 'free'")
+TIER_HOURLY_REVENUE_SQL = _prime_time_sql("u.tier = 'Free'", "u.tier")
+
+DEMOGRAPHIC_ENGAGEMENT_SQL = """
+WITH g AS (
+  SELECT u.age_group, u.gender, c.category, count(*) AS n,
+         sum(e.watch_minutes) AS total, count(e.watch_minutes) AS timed
+  FROM engagements e
+  JOIN users u ON e.user_id = u.user_id
+  LEFT JOIN content c ON e.content_id = c.content_id
+  GROUP BY 1, 2, 3)
+SELECT age_group AS AgeGroup, gender AS Gender, category AS Category,
+       CAST(n AS BIGINT) AS TotalViews, CAST(total AS BIGINT) AS TotalTimeSpent,
+       CAST(CASE WHEN timed > 0 THEN total // timed END AS BIGINT) AS AvgSession,
+       CASE WHEN total // timed > 40 THEN 'High Engagement'
+            WHEN total // timed > 20 THEN 'Medium Engagement'
+            ELSE 'Low Engagement' END AS EngagementLevel
+FROM g
+ORDER BY TotalViews DESC, AgeGroup, Gender, Category
+"""
+
+DAILY_CATEGORY_VIEWS_SQL = """
+SELECT CAST(e.started_at AS DATE) AS Date, c.category AS Category,
+       CAST(count(*) AS BIGINT) AS Views, CAST(count(DISTINCT e.user_id) AS BIGINT) AS Viewers,
+       CAST(sum(e.watch_minutes) AS BIGINT) AS Minutes
+FROM engagements e LEFT JOIN content c ON e.content_id = c.content_id
+WHERE e.started_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+HOURLY_TRAFFIC_BY_PLATFORM_SQL = """
+SELECT date_trunc('hour', e.started_at) AS HourStart, d.platform AS Platform,
+       CAST(count(*) AS BIGINT) AS Streams, CAST(count(DISTINCT e.user_id) AS BIGINT) AS Viewers
+FROM engagements e LEFT JOIN devices d ON e.device_id = d.device_id
+WHERE e.started_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+WEEKDAY_HOUR_HEATMAP_SQL = """
+WITH s AS (
+  SELECT CAST(started_at AS DATE) AS d, isodow(started_at) AS wd, hour(started_at) AS h, watch_minutes
+  FROM engagements WHERE started_at IS NOT NULL),
+days AS (SELECT wd, count(DISTINCT d) AS n FROM s GROUP BY 1)
+SELECT CAST(s.wd AS INTEGER) AS Weekday, CAST(s.h AS INTEGER) AS HourOfDay,
+       CAST(count(*) AS BIGINT) AS Sessions, CAST(sum(s.watch_minutes) AS BIGINT) AS Minutes,
+       CAST(max(days.n) AS BIGINT) AS DaysObserved
+FROM s JOIN days ON days.wd = s.wd
+GROUP BY 1, 2
+"""
+
+DAILY_GROWTH_RATES_SQL = """
+WITH d AS (
+  SELECT CAST(started_at AS DATE) AS day, count(*) AS n
+  FROM engagements WHERE started_at IS NOT NULL GROUP BY 1)
+SELECT a.day AS Date, CAST(a.n AS BIGINT) AS TotalStreams, CAST(b.n AS BIGINT) AS PrevStreams,
+       CAST(a.n - b.n AS BIGINT) AS Change, CAST(a.n - b.n AS DOUBLE) / b.n AS GrowthRate
+FROM d a LEFT JOIN d b ON b.day = a.day - 1
+"""
+
+ROLLING_WEEKLY_ACTIVE_USERS_SQL = """
+WITH a AS (
+  SELECT DISTINCT user_id, CAST(started_at AS DATE) AS d
+  FROM engagements WHERE started_at IS NOT NULL AND user_id IS NOT NULL),
+days AS (SELECT DISTINCT d FROM a),
+w AS (
+  SELECT days.d AS Date,
+         count(DISTINCT a.user_id) FILTER (WHERE a.d = days.d) AS daily,
+         count(DISTINCT a.user_id) AS weekly
+  FROM days JOIN a ON a.d BETWEEN days.d - 6 AND days.d
+  GROUP BY 1)
+SELECT Date, CAST(daily AS BIGINT) AS DailyActive, CAST(weekly AS BIGINT) AS WeeklyActive,
+       CAST(daily AS DOUBLE) / weekly AS Stickiness
+FROM w
+"""
+
+WEEKLY_RETENTION_COHORTS_SQL = """
+WITH a AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', started_at) AS DATE) AS w
+  FROM engagements WHERE started_at IS NOT NULL AND user_id IS NOT NULL),
+c AS (SELECT user_id, min(w) AS cw FROM a GROUP BY 1),
+r AS (
+  SELECT c.cw, CAST((a.w - c.cw) // 7 AS INTEGER) AS k, count(*) AS retained
+  FROM a JOIN c ON c.user_id = a.user_id GROUP BY 1, 2),
+s AS (SELECT cw, count(*) AS size FROM c GROUP BY 1)
+SELECT r.cw AS CohortWeek, r.k AS WeekOffset, CAST(s.size AS BIGINT) AS CohortSize,
+       CAST(r.retained AS BIGINT) AS Retained, CAST(r.retained AS DOUBLE) / s.size AS RetentionRate
+FROM r JOIN s ON s.cw = r.cw
+"""
+
+ARRIVAL_DELAY_REPORT_SQL = """
+SELECT CAST(received_at AS DATE) AS ReceivedDate,
+       CASE WHEN started_at IS NULL THEN 'unknown'
+            WHEN received_at < started_at THEN 'negative'
+            WHEN received_at < started_at + INTERVAL 1 HOUR THEN '<1h'
+            WHEN received_at < started_at + INTERVAL 24 HOUR THEN '1h-24h'
+            WHEN received_at < started_at + INTERVAL 7 DAY THEN '1d-7d'
+            ELSE '>=7d' END AS DelayClass,
+       CAST(count(*) AS BIGINT) AS Records
+FROM engagements GROUP BY 1, 2
+"""

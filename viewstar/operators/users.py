@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viewstar.functions.pricing import as_revenue, is_free_tier, minutes_revenue
 from viewstar.functions.stats import ceil_ratio, pearson
+from viewstar.operators.dedup import LATEST_DELIVERY_SQL
 
 
 def _per_user(engagements: DataFrame) -> DataFrame:
@@ -283,3 +284,126 @@ def churn_risk_deciles(scores: DataFrame, probability: str = "ChurnProbability")
         ).cast("int"),
     ).drop("at_most", "total")
 
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each report returns.
+
+CHURN_FEATURES_SQL = """
+SELECT u.user_id AS UserID, u.tier AS Tier,
+       CAST(count(e.user_id) AS BIGINT) AS TotalSessions,
+       CAST(sum(e.watch_minutes) AS BIGINT) AS TotalMinutesWatched,
+       CAST(sum(e.buffering_events) AS BIGINT) AS TotalBufferingEvents
+FROM users u LEFT JOIN engagements e ON e.user_id = u.user_id
+GROUP BY u.user_id, u.tier
+"""
+
+CHURN_FEATURES_EXTENDED_SQL = """
+SELECT u.user_id AS UserID, u.age_group AS AgeGroup, u.tier AS Tier,
+       CAST(count(e.user_id) AS BIGINT) AS TotalSessions,
+       CAST(sum(e.watch_minutes) AS BIGINT) AS TotalMinutesWatched,
+       CAST(sum(e.buffering_events) AS BIGINT) AS TotalBufferingEvents,
+       max(c.category) AS LastWatchedCategory
+FROM users u
+LEFT JOIN engagements e ON e.user_id = u.user_id
+LEFT JOIN content c ON c.content_id = e.content_id
+GROUP BY u.user_id, u.age_group, u.tier
+"""
+
+LATEST_WATCHED_CATEGORY_SQL = """
+WITH cand AS (
+  SELECT e.user_id, e.started_at, c.category
+  FROM engagements e
+  JOIN users u ON u.user_id = e.user_id
+  JOIN content c ON c.content_id = e.content_id
+  WHERE e.started_at IS NOT NULL AND c.category IS NOT NULL),
+m AS (SELECT user_id, max(started_at) AS t FROM cand GROUP BY 1)
+SELECT m.user_id AS UserID, m.t AS LastWatchedAt, max(cand.category) AS LatestCategory
+FROM m JOIN cand ON cand.user_id = m.user_id AND cand.started_at = m.t
+GROUP BY 1, 2
+"""
+
+INACTIVE_USERS_SQL = """
+SELECT u.user_id AS UserID, u.tier AS Tier, u.acquisition_source AS AcquisitionSource
+FROM users u
+WHERE NOT EXISTS (SELECT 1 FROM engagements e WHERE e.user_id = u.user_id)
+"""
+
+USER_FIRST_LAST_SEEN_SQL = """
+SELECT u.user_id AS UserID, CAST(count(*) AS BIGINT) AS Sessions,
+       min(e.started_at) AS FirstSeen, max(e.started_at) AS LastSeen,
+       CAST(count(DISTINCT CAST(e.started_at AS DATE)) AS BIGINT) AS ActiveDays
+FROM users u JOIN engagements e ON e.user_id = u.user_id
+GROUP BY u.user_id
+"""
+
+TIER_SEGMENTS_SQL = f"""
+WITH f AS ({CHURN_FEATURES_SQL})
+SELECT Tier, CAST(count(*) AS BIGINT) AS Users,
+       CAST(sum(TotalSessions) AS BIGINT) AS TotalSessions,
+       CAST(sum(TotalMinutesWatched) AS BIGINT) AS TotalMinutesWatched,
+       CAST(sum(TotalBufferingEvents) AS BIGINT) AS TotalBufferingEvents
+FROM f GROUP BY Tier
+"""
+
+LOYALTY_BUFFERING_CORRELATION_SQL = f"""
+WITH f AS ({CHURN_FEATURES_SQL}),
+k AS (
+  SELECT CAST(TotalSessions AS DOUBLE) AS s, CAST(TotalBufferingEvents AS DOUBLE) AS b,
+         CAST(TotalBufferingEvents AS DOUBLE) / TotalSessions AS r
+  FROM f WHERE TotalBufferingEvents IS NOT NULL)
+SELECT CAST(count(*) AS BIGINT) AS Users,
+       CASE WHEN stddev_samp(s) > 0 AND stddev_samp(b) > 0
+            THEN covar_samp(s, b) / (stddev_samp(s) * stddev_samp(b)) END AS SessionsVsBuffering,
+       CASE WHEN stddev_samp(s) > 0 AND stddev_samp(r) > 0
+            THEN covar_samp(s, r) / (stddev_samp(s) * stddev_samp(r)) END AS SessionsVsBufferingRate
+FROM k
+"""
+
+TIER_BY_AGE_PIVOT_SQL = """
+SELECT age_group AS AgeGroup,
+       CAST(count(*) FILTER (WHERE tier = 'Free') AS BIGINT) AS Free,
+       CAST(count(*) FILTER (WHERE tier = 'Plus') AS BIGINT) AS Plus,
+       CAST(count(*) FILTER (WHERE tier = 'Premium') AS BIGINT) AS Premium,
+       CAST(count(*) FILTER (WHERE tier IS NULL OR tier NOT IN ('Free', 'Plus', 'Premium')) AS BIGINT) AS Other
+FROM users GROUP BY age_group
+"""
+
+ACQUISITION_SOURCE_PERFORMANCE_SQL = """
+WITH p AS (
+  SELECT user_id, count(*) AS n, sum(watch_minutes) AS m
+  FROM engagements WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT u.acquisition_source AS AcquisitionSource, CAST(count(*) AS BIGINT) AS Users,
+       CAST(count(*) FILTER (WHERE p.n > 0) AS BIGINT) AS ActiveUsers,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS Sessions,
+       CAST(sum(p.m) AS BIGINT) AS Minutes,
+       CAST(sum(CAST(p.m AS DECIMAL(20,0)) * CASE WHEN u.tier = 'Free' THEN 0.05 ELSE 0.01 END)
+            AS DECIMAL(23,2)) AS EstimatedRevenue_USD
+FROM users u LEFT JOIN p ON p.user_id = u.user_id
+GROUP BY 1
+"""
+
+USER_MINUTES_PERCENTILES_SQL = f"""
+WITH f AS ({CHURN_FEATURES_SQL}),
+k AS (
+  SELECT UserID, TotalMinutesWatched,
+         count(*) OVER (ORDER BY TotalMinutesWatched RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_most,
+         count(*) OVER () AS n
+  FROM f WHERE TotalMinutesWatched IS NOT NULL)
+SELECT UserID, TotalMinutesWatched, CAST(at_most AS DOUBLE) / n AS CumeDist,
+       CAST(least(greatest((10 * at_most + n - 1) // n, 1), 10) AS INTEGER) AS Decile
+FROM k
+"""
+
+USER_REVENUE_ESTIMATE_SQL = f"""
+WITH l AS ({LATEST_DELIVERY_SQL}),
+m AS (SELECT user_id, sum(watch_minutes) AS mins FROM engagements WHERE user_id IS NOT NULL GROUP BY 1),
+a AS (
+  SELECT l.user_id, count(*) AS imps, sum(a.revenue_usd) AS rev
+  FROM ad_impressions a JOIN l ON a.engagement_id = l.engagement_id GROUP BY 1)
+SELECT u.user_id AS UserID,
+       CAST(CAST(m.mins AS DECIMAL(20,0)) * CASE WHEN u.tier = 'Free' THEN 0.05 ELSE 0.01 END
+            AS DECIMAL(23,2)) AS MinutesRevenue_USD,
+       CAST(coalesce(a.imps, 0) AS BIGINT) AS Impressions,
+       CAST(a.rev AS DECIMAL(20,4)) AS AdRevenue_USD
+FROM users u LEFT JOIN m ON m.user_id = u.user_id LEFT JOIN a ON a.user_id = u.user_id
+"""

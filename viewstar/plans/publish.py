@@ -57,3 +57,23 @@ def publish_and_export_reports(
     """Publish the views, then export them; returns the per-file row counts."""
     publish_views(users, content, engagements)
     return export_reports(spark, out_dir)
+
+
+def _export_counts_sql() -> str:
+    from viewstar.operators.content import CONTENT_PERFORMANCE_SQL
+    from viewstar.operators.traffic import DAILY_TRAFFIC_SQL, PRIME_TIME_REVENUE_SQL
+    from viewstar.operators.users import CHURN_FEATURES_SQL
+
+    sources = [
+        ("content_report.csv", CONTENT_PERFORMANCE_SQL),
+        ("ai_features.csv", CHURN_FEATURES_SQL),
+        ("prime_time_revenue.csv", PRIME_TIME_REVENUE_SQL),
+        ("daily_growth.csv", DAILY_TRAFFIC_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS file, CAST(count(*) AS BIGINT) AS rows FROM ({sql})" for name, sql in sources
+    )
+
+
+# Reference SQL (DuckDB): data rows of each exported file.
+EXPORT_ROW_COUNTS_SQL = _export_counts_sql()
