@@ -41,9 +41,9 @@ def _numbered(df: DataFrame, order: list[str], position: str) -> tuple[DataFrame
     return numbered, (count + 1 if count is not None else 0)
 
 
-def generate_users(spark: SparkSession, n: int, seed: int) -> DataFrame:
+def generate_users(spark: SparkSession, n: int, seed: int, partitions: int | None = None) -> DataFrame:
     """``n`` subscribers with keys 1..n and independent uniform attributes."""
-    ids = spark.range(1, n + 1).withColumnRenamed("id", "user_id")
+    ids = spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "user_id")
     row = F.col("user_id")
     return ids.select(
         "user_id",
@@ -55,7 +55,7 @@ def generate_users(spark: SparkSession, n: int, seed: int) -> DataFrame:
     )
 
 
-def synthetic_users(users: DataFrame, n: int, seed: int) -> DataFrame:
+def synthetic_users(users: DataFrame, n: int, seed: int, partitions: int | None = None) -> DataFrame:
     """``n`` stand-in subscribers whose attribute frequencies follow ``users``.
 
     Each attribute of each output row is copied from an independently drawn
@@ -65,7 +65,7 @@ def synthetic_users(users: DataFrame, n: int, seed: int) -> DataFrame:
     spark = users.sparkSession
     attributes = [c for c in users.columns if c != "user_id"]
     numbered, size = _numbered(users, users.columns, "_pos")
-    result = spark.range(1, n + 1).withColumnRenamed("id", "user_id")
+    result = spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "user_id")
     for name in attributes:
         draw = hash_draw(seed, name, F.col("user_id"), max(size, 1)).alias(f"_{name}_pos")
         source = numbered.select(F.col("_pos").alias(f"_{name}_pos"), F.col(name))
@@ -91,6 +91,7 @@ def synthetic_engagements(
     n: int,
     as_of: datetime,
     seed: int,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``n`` stand-in sessions over the keys of the given tables.
 
@@ -98,7 +99,7 @@ def synthetic_engagements(
     stalls and start offsets follow the platform's session distributions.
     """
     spark = users.sparkSession
-    frame = spark.range(1, n + 1).withColumnRenamed("id", "engagement_id")
+    frame = spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "engagement_id")
     frame = _draw_key(frame, users, "user_id", seed, "user_id")
     frame = _draw_key(frame, content, "content_id", seed, "content_id")
     frame = _draw_key(frame, devices, "device_id", seed, "device_id")

@@ -39,6 +39,18 @@ def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None, sing
     return read_csv(df.sparkSession, path, df.schema).count()
 
 
+# On read, an unquoted empty field is null and a quoted one ("") is empty text.
+# The parser reports an unquoted empty field as the configured null token, so
+# a token that never occurs in text keeps the two apart.
+_READ_NULL_TOKEN = "\u0000"
+
+
 def read_csv(spark, path: str, schema) -> DataFrame:
-    """Read an export back with its report schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read an export back with its report schema; null and empty text stay distinct."""
+    return (
+        spark.read.options(**CSV_OPTIONS)
+        .option("nullValue", _READ_NULL_TOKEN)
+        .option("multiLine", "true")
+        .schema(schema)
+        .csv(path)
+    )
