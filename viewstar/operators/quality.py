@@ -71,25 +71,30 @@ def app_version_adoption(engagements: DataFrame, devices: DataFrame) -> DataFram
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls and exact distinct non-null values of every column, one pass."""
-    aggregates = [F.count(F.lit(1)).alias("_rows")]
+    """Rows, nulls and exact distinct non-null values of every column.
+
+    Each column is grouped on its own: the branch scans that column only,
+    combines repeated values map-side and shuffles distinct values, instead
+    of expanding every row once per column as a multi-column distinct
+    aggregate would.
+    """
+    parts = []
     for name in df.columns:
-        aggregates.append(F.count(F.col(name)).alias(f"n_{name}"))
-        aggregates.append(F.count_distinct(F.col(name)).alias(f"d_{name}"))
-    wide = df.agg(*aggregates)
-    stacked = ", ".join(
-        f"'{name}', `n_{name}`, `d_{name}`" for name in df.columns
-    )
-    long = wide.selectExpr(
-        "_rows", f"stack({len(df.columns)}, {stacked}) as (column_name, non_null, distinct_count)"
-    )
-    return long.select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        F.col("_rows").cast("long").alias("row_count"),
-        (F.col("_rows") - F.col("non_null")).cast("long").alias("null_count"),
-        F.col("distinct_count").cast("long").alias("distinct_count"),
-    )
+        values = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(
+            values.agg(
+                F.sum("n").alias("rows"),
+                F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+                F.count("value").alias("distinct"),
+            ).select(
+                F.lit(table_name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("row_count"),
+                F.coalesce(F.col("nulls"), F.lit(0)).cast("long").alias("null_count"),
+                F.col("distinct").cast("long").alias("distinct_count"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:

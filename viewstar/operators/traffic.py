@@ -398,3 +398,64 @@ SELECT CAST(received_at AS DATE) AS ReceivedDate,
        CAST(count(*) AS BIGINT) AS Records
 FROM engagements GROUP BY 1, 2
 """
+
+
+def category_share_by_tier(engagements: DataFrame, users: DataFrame, content: DataFrame) -> DataFrame:
+    """Per subscription tier and category: sessions and their share of the tier's sessions.
+
+    Shows which genres each tier watches, for catalogue and pricing work.
+    Sessions of unknown users are left out; unknown titles form a null category.
+    """
+    per_pair = (
+        engagements.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "content_id")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    grouped = (
+        per_pair.join(users.select("user_id", "tier"), "user_id", "inner")
+        .join(content.select("content_id", "category"), "content_id", "left")
+        .groupBy(F.col("tier").alias("Tier"), F.col("category").alias("Category"))
+        .agg(F.sum("sessions").cast("long").alias("Sessions"))
+    )
+    # The window runs over (tier, category) rows: tiers times categories.
+    per_tier = Window.partitionBy("Tier")
+    return grouped.withColumn("Share", F.col("Sessions") / F.sum("Sessions").over(per_tier))
+
+
+def interruption_rate_by_hour(engagements: DataFrame) -> DataFrame:
+    """Per start hour: sessions, interrupted sessions and their share among known flags.
+
+    Abandonment that rises at prime time points at delivery capacity rather
+    than at the titles.
+    """
+    grouped = engagements.groupBy(F.hour("started_at").cast("int").alias("HourOfDay")).agg(
+        F.count(F.lit(1)).cast("long").alias("Sessions"),
+        F.count(F.when(F.col("is_interrupted"), 1)).cast("long").alias("Interrupted"),
+        F.count("is_interrupted").alias("known"),
+    )
+    return grouped.select(
+        "HourOfDay",
+        "Sessions",
+        "Interrupted",
+        F.try_divide(F.col("Interrupted").cast("double"), F.col("known")).alias("InterruptRate"),
+    )
+
+
+CATEGORY_SHARE_BY_TIER_SQL = """
+WITH g AS (
+  SELECT u.tier, c.category, count(*) AS n
+  FROM engagements e
+  JOIN users u ON e.user_id = u.user_id
+  LEFT JOIN content c ON e.content_id = c.content_id
+  GROUP BY 1, 2)
+SELECT tier AS Tier, category AS Category, CAST(n AS BIGINT) AS Sessions,
+       CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY tier) AS Share
+FROM g
+"""
+
+INTERRUPTION_RATE_BY_HOUR_SQL = """
+SELECT CAST(hour(started_at) AS INTEGER) AS HourOfDay, CAST(count(*) AS BIGINT) AS Sessions,
+       CAST(count(*) FILTER (WHERE is_interrupted) AS BIGINT) AS Interrupted,
+       CAST(count(*) FILTER (WHERE is_interrupted) AS DOUBLE) / nullif(count(is_interrupted), 0) AS InterruptRate
+FROM engagements GROUP BY 1
+"""

@@ -444,3 +444,12 @@ def upsert_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "sessions")
     merge_engagements(spark, root, feed)
     return merge_engagements(spark, root, feed)
+
+
+def category_share_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return traffic.category_share_by_tier(t.engagements, t.users, t.content)
+
+
+def interruption_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.interruption_rate_by_hour(_t(spark, data_dir).engagements)

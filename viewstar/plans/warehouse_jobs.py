@@ -178,3 +178,46 @@ def quarantine_engagements(
         "overwrite"
     ).partitionBy("quarantined").parquet(output_path)
     return f"{output_path}/quarantined=false", f"{output_path}/quarantined=true"
+
+
+def _refresh_report_sql() -> str:
+    from viewstar.schema import MAX_LENGTHS
+
+    parts = []
+    for name in STAR_TABLES:
+        key = PRIMARY_KEYS[name]
+        rules = [
+            f"{key} IS NULL",
+            f"{key} IN (SELECT {key} FROM {name} GROUP BY 1 HAVING count(*) > 1)",
+        ]
+        for column, parent in LOAD_REFERENCES.get(name, []):
+            parent_key = PRIMARY_KEYS[parent]
+            rules.append(
+                f"({column} IS NOT NULL AND NOT EXISTS "
+                f"(SELECT 1 FROM {parent} p WHERE p.{parent_key} = t.{column}))"
+            )
+        for column, limit in MAX_LENGTHS.get(name, {}).items():
+            rules.append(f"coalesce(length({column}) > {limit}, false)")
+        condition = " OR ".join(rules)
+        parts.append(
+            f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
+            f"CAST(count(*) FILTER (WHERE {condition}) AS BIGINT) AS bad_rows FROM {name} t"
+        )
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH r AS ({union})
+SELECT table_name, rows_read, bad_rows, (sum(bad_rows) OVER () = 0) AS written FROM r
+"""
+
+
+# Reference SQL (DuckDB): the validation report of a refresh with the raw tables.
+REFRESH_REPORT_SQL = _refresh_report_sql()
+
+# Reference SQL (DuckDB): rows loaded by generate_and_load_warehouse with its defaults.
+GENERATED_ROWS_SQL = """
+SELECT 'users' AS table_name, CAST(100 AS BIGINT) AS rows_written
+UNION ALL SELECT 'content', CAST(count(*) AS BIGINT) FROM content
+UNION ALL SELECT 'devices', CAST(count(*) AS BIGINT) FROM devices
+UNION ALL SELECT 'engagements', CAST(2000 AS BIGINT)
+UNION ALL SELECT 'ad_impressions', CAST(0 AS BIGINT)
+"""
