@@ -55,6 +55,10 @@ def minutes_by_clock_hour(engagements: DataFrame) -> DataFrame:
     )
 
 
+def _event(t, delta: int):
+    return F.struct(t.cast("timestamp_ntz").alias("t"), F.lit(delta).alias("delta"))
+
+
 def peak_concurrent_streams(engagements: DataFrame) -> DataFrame:
     """Per calendar date: the greatest number of sessions playing at once, and when.
 
@@ -68,16 +72,18 @@ def peak_concurrent_streams(engagements: DataFrame) -> DataFrame:
     """
     intervals = playing_intervals(engagements)
     last_instant = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("end"))
-    playing_dates = intervals.select(
-        F.explode(F.array_distinct(F.array(F.to_date("start"), F.to_date(last_instant)))).alias("d")
-    ).distinct()
-    events = (
-        intervals.select(F.col("start").alias("t"), F.lit(1).alias("delta"))
-        .unionByName(intervals.select(F.col("end").alias("t"), F.lit(-1).alias("delta")))
-        .unionByName(
-            playing_dates.select(F.col("d").cast("timestamp_ntz").alias("t"), F.lit(0).alias("delta"))
-        )
-    )
+    # One scan: each session emits its start (+1), its end (-1) and a zero
+    # event at the midnight of every date it plays on (at most two).
+    events = intervals.select(
+        F.explode(
+            F.array(
+                _event(F.col("start"), 1),
+                _event(F.col("end"), -1),
+                _event(F.to_date("start"), 0),
+                _event(F.to_date(last_instant), 0),
+            )
+        ).alias("e")
+    ).select("e.t", "e.delta")
     per_instant = events.groupBy("t").agg(F.sum("delta").alias("delta")).withColumn(
         "bucket", F.date_trunc("minute", F.col("t")).cast("timestamp_ntz")
     )
