@@ -42,8 +42,11 @@ def co_viewing_pairs(
     pruned before the self-join; each remaining viewer contributes at most
     ``max_titles`` choose 2 pairs, which the per-pair count combines map-side.
     ``Jaccard`` is shared viewers over the union of both titles' viewers.
+    The distinct viewer-title pairs feed three branches, so they are
+    materialised once in the checkpoint folder instead of being recomputed
+    from the sessions by each branch.
     """
-    watched = viewer_titles(engagements, max_titles)
+    watched = reliable_checkpoint(viewer_titles(engagements, max_titles))
     reach = watched.groupBy("content_id").agg(F.count(F.lit(1)).alias("viewers"))
     popular = reach.where(F.col("viewers") >= min_shared)
     kept = watched.join(popular.select("content_id"), "content_id", "left_semi")
