@@ -47,3 +47,22 @@ def test_december_forecast_error(spark, data_root):
     assert all(r["ForecastStreams"] >= 0 for r in joined)
     error = sum(abs(r["ForecastStreams"] - r["TotalStreams"]) / r["TotalStreams"] for r in joined) / 31
     assert error <= 0.15
+
+
+def test_recommendations_beat_random_on_later_views(spark, data_root):
+    """Train on sessions before December; December views should hit the top 10 far above chance."""
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    split = F.lit(date(2026, 12, 1)).cast("timestamp_ntz")
+    train = t.engagements.where(F.col("started_at") < split)
+    later = (
+        t.engagements.where(F.col("started_at") >= split)
+        .where(F.col("user_id").isNotNull() & F.col("content_id").isNotNull())
+        .select(F.col("user_id").alias("UserID"), F.col("content_id").alias("ContentID"))
+        .distinct()
+    )
+    recs = ml.title_recommendations(train, t.content).select("UserID", "ContentID")
+    scored_users = later.join(recs.select("UserID").distinct(), "UserID", "left_semi")
+    hits = scored_users.join(recs, ["UserID", "ContentID"], "inner").count()
+    hit_rate = hits / max(scored_users.count(), 1)
+    chance = 10 / t.content.count()
+    assert hit_rate >= 2 * chance
