@@ -281,3 +281,20 @@ def test_recommendations_shape(spark, data_root):
     assert rows and max(per_user.values()) <= 10
     assert {r["ContentID"] for r in rows} <= catalogue
     assert {r["Rank"] for r in rows} <= set(range(1, 11))
+
+
+def test_dimension_rows_then_keyed_append(spark):
+    from viewstar.sources.tables import dimension_from_rows
+
+    # Made-up device records without keys, appended in two batches.
+    first = dimension_from_rows(spark, "devices", [("Android TV", "2.4.1", "WiFi"), ("Web Browser", "Chrome 120", "5G")])
+    second = dimension_from_rows(spark, "devices", [("iOS Mobile", "3.0.1", "WiFi")])
+    table = spark.createDataFrame([], first.schema)
+    for batch in (first, second):
+        greatest = table.agg(F.max("device_id")).first()[0] or 0
+        keyed = assign_consecutive_keys(
+            batch.drop("device_id"), ["platform", "app_version", "connection_type"], "device_id", start=greatest + 1
+        )
+        table = table.unionByName(keyed.select(*first.columns))
+    assert sorted(r["device_id"] for r in table.collect()) == [1, 2, 3]
+    assert table.where(F.col("platform") == "iOS Mobile").first()["device_id"] == 3

@@ -32,3 +32,16 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.location, name)
         raise AttributeError(name)
+
+
+def dimension_from_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """A small dimension table (titles, devices) from literal records, with its declared schema.
+
+    Records may omit the key (one value fewer than the schema): the key is
+    then left null for :func:`viewstar.operators.sequence.assign_consecutive_keys`
+    or a warehouse append to fill in.
+    """
+    schema = SCHEMAS[name]
+    width = len(schema.fields)
+    padded = [row if len(row) == width else (None, *row) for row in rows]
+    return spark.createDataFrame(padded, schema)
