@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from datetime import datetime
 
@@ -145,20 +146,22 @@ def merge_engagements(spark: SparkSession, table_root: str, delivered: DataFrame
 
     Existing keys are updated and new keys inserted, the latest delivery
     winning; merging the same records again changes nothing. Each merge
-    writes a new version and then moves the ``current`` marker to it.
+    writes a new version and then appends it to the ``current`` marker log,
+    whose newest row names the live version.
     """
     marker = f"{table_root}/current"
     if path_exists(spark, marker):
-        version = spark.read.schema("version string").json(marker).first()["version"]
+        log = spark.read.schema("version string, sequence long").json(marker)
+        version = log.agg(F.max_by("version", "sequence")).first()[0]
         existing = spark.read.schema(ENGAGEMENTS).parquet(f"{table_root}/versions/{version}")
     else:
         existing = spark.createDataFrame([], ENGAGEMENTS)
     merged = latest_delivery(existing.unionByName(delivered.select(*ENGAGEMENTS.fieldNames())))
     new_version = uuid.uuid4().hex
     merged.write.mode("error").parquet(f"{table_root}/versions/{new_version}")
-    spark.createDataFrame([(new_version,)], "version string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(marker)
+    spark.createDataFrame([(new_version, time.time_ns())], "version string, sequence long").coalesce(
+        1
+    ).write.mode("append").json(marker)
     return spark.read.schema(ENGAGEMENTS).parquet(f"{table_root}/versions/{new_version}")
 
 

@@ -1,15 +1,18 @@
 """The viewing warehouse: five star-schema tables in the Spark catalog.
 
 Each table is an external parquet table. A refresh writes all five tables
-into a new version folder under the warehouse location and only then
-re-points the catalog (and a one-row ``current`` marker) at that version, so
-a refused or failed refresh never leaves a half-written table in use. A
-crash between re-pointing two tables can leave versions mixed; rerunning the
-refresh repairs it, because every run writes a complete new version.
+into a new version folder under the warehouse location, then appends one
+row (version, sequence number) to the ``current`` marker log; the row with
+the greatest sequence names the live version. That single append switches
+all five tables at once, so a refused or failed refresh never leaves a
+half-written or mixed set in use, and nothing is overwritten or deleted.
+The catalog tables are then re-pointed at the live version; a session that
+opens the warehouse registers them from the marker.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +51,9 @@ class Warehouse:
         """The version the catalog serves, or None for a new warehouse."""
         if not path_exists(self.spark, self._marker_path()):
             return None
-        rows = self.spark.read.schema("version string").json(self._marker_path()).collect()
-        return rows[0]["version"] if rows else None
+        log = self.spark.read.schema("version string, sequence long").json(self._marker_path())
+        latest = log.agg(F.max_by("version", "sequence")).first()
+        return latest[0] if latest else None
 
     def create(self, reset: bool = False) -> "Warehouse":
         """Create the database and five empty tables; idempotent.
@@ -81,8 +85,8 @@ class Warehouse:
         for name in STAR_TABLES:
             frame = frames[name].select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
             frame.write.mode("error").parquet(self._version_path(version, name))
-        marker = self.spark.createDataFrame([(version,)], "version string")
-        marker.coalesce(1).write.mode("overwrite").json(self._marker_path())
+        marker = self.spark.createDataFrame([(version, time.time_ns())], "version string, sequence long")
+        marker.coalesce(1).write.mode("append").json(self._marker_path())
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         self._register(version)
         return version
