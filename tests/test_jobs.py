@@ -298,3 +298,41 @@ def test_dimension_rows_then_keyed_append(spark):
         table = table.unionByName(keyed.select(*first.columns))
     assert sorted(r["device_id"] for r in table.collect()) == [1, 2, 3]
     assert table.where(F.col("platform") == "iOS Mobile").first()["device_id"] == 3
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_visits_match_plain_sessionization(spark, data_root, dataset):
+    from tests.compare import assert_same_rows
+    from viewstar.operators.visits import viewing_visits
+    from viewstar.streaming.jobs import VISITS_SQL
+
+    d = _dir(data_root, dataset)
+    assert_same_rows(viewing_visits(Tables(spark, d).engagements), d, VISITS_SQL)
+
+
+def test_visit_boundaries(spark):
+    from viewstar.operators.visits import viewing_visits
+    from viewstar.schema import ENGAGEMENTS
+
+    ts = datetime.fromisoformat
+    starts = [
+        (1, "2026-10-01 10:00:00", 10),
+        (1, "2026-10-01 10:00:00", None),  # equal starts stay together
+        (1, "2026-10-01 10:30:00", 5),  # exactly 30 minutes later: same visit
+        (1, "2026-10-01 11:00:00.000001", 7),  # 30 minutes and 1 microsecond: new visit
+        (2, "2026-10-01 10:29:00", 1),  # crosses a 30-minute bucket boundary
+        (2, "2026-10-01 10:31:00", 2),
+        (2, "2026-10-01 23:50:00", None),  # crosses midnight
+        (2, "2026-10-02 00:10:00", None),
+    ]
+    rows = [
+        (i, user, None, None, ts(start), minutes, None, None, ts("2026-10-03 00:00:00"))
+        for i, (user, start, minutes) in enumerate(starts)
+    ]
+    visits = sorted(tuple(r) for r in viewing_visits(spark.createDataFrame(rows, ENGAGEMENTS)).collect())
+    assert visits == [
+        (1, ts("2026-10-01 10:00:00"), ts("2026-10-01 11:00:00"), 3, 15),
+        (1, ts("2026-10-01 11:00:00.000001"), ts("2026-10-01 11:30:00.000001"), 1, 7),
+        (2, ts("2026-10-01 10:29:00"), ts("2026-10-01 11:01:00"), 2, 3),
+        (2, ts("2026-10-01 23:50:00"), ts("2026-10-02 00:40:00"), 2, None),
+    ]
