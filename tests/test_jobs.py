@@ -336,3 +336,21 @@ def test_visit_boundaries(spark):
         (2, ts("2026-10-01 10:29:00"), ts("2026-10-01 11:01:00"), 2, 3),
         (2, ts("2026-10-01 23:50:00"), ts("2026-10-02 00:40:00"), 2, None),
     ]
+
+
+def test_changelog_compaction_keeps_latest_values(spark):
+    from viewstar.streaming.feed import changelog_writer, compact_changelog, latest_by_key
+
+    log = os.path.join(tempfile.mkdtemp(prefix="viewstar-log-"), "log")
+    write = changelog_writer(log)
+    schema = "k long, v long"
+    write(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    write(spark.createDataFrame([(1, 11), (3, 30)], schema), 1)
+    before = sorted(map(tuple, latest_by_key(spark, log, ["k"]).collect()))
+    assert compact_changelog(spark, log, ["k"]) == 1
+    write(spark.createDataFrame([(3, 31), (4, 40)], schema), 2)
+    after = sorted(map(tuple, latest_by_key(spark, log, ["k"]).collect()))
+    assert before == [(1, 11), (2, 20), (3, 30)]
+    assert after == [(1, 11), (2, 20), (3, 31), (4, 40)]
+    assert compact_changelog(spark, log, ["k"]) == 2
+    assert sorted(map(tuple, latest_by_key(spark, log, ["k"]).collect())) == after
