@@ -354,3 +354,36 @@ def test_changelog_compaction_keeps_latest_values(spark):
     assert after == [(1, 11), (2, 20), (3, 31), (4, 40)]
     assert compact_changelog(spark, log, ["k"]) == 2
     assert sorted(map(tuple, latest_by_key(spark, log, ["k"]).collect())) == after
+
+
+def test_warehouse_append_matches_columns_by_name(spark):
+    warehouse = Warehouse(spark, "viewstar_test_append", tempfile.mkdtemp(prefix="viewstar-app-")).create()
+    # Made-up devices whose columns arrive in a different order than the table's.
+    rows = spark.createDataFrame(
+        [("WiFi", "2.4.1", "Android TV", 1), ("5G", "Chrome 120", "Web Browser", 2)],
+        "connection_type string, app_version string, platform string, device_id long",
+    )
+    warehouse.append("devices", rows)
+    warehouse.append("devices", rows.where("device_id = 2").withColumn("device_id", F.lit(3).cast("long")))
+    stored = sorted(map(tuple, warehouse.table("devices").collect()))
+    assert stored == [
+        (1, "Android TV", "2.4.1", "WiFi"),
+        (2, "Web Browser", "Chrome 120", "5G"),
+        (3, "Web Browser", "Chrome 120", "5G"),
+    ]
+
+
+def test_conform_turns_values_that_do_not_fit_into_null(spark):
+    from viewstar.operators.integrity import conform
+
+    raw = spark.createDataFrame(
+        [("7", "Alpha", "Series", None, "12", "100.0", "Adults"), ("8", "Beta", None, None, "x", "7.5", None)],
+        "content_id string, title string, category string, sub_genre string, "
+        "production_cost_usd string, rating_imdb string, target_audience string",
+    )
+    rows = sorted(tuple(r) for r in conform(raw, "content").collect())
+    assert rows[0][0] == 7 and rows[0][4] == 12 and rows[0][5] is None
+    assert rows[1][0] == 8 and rows[1][4] is None and str(rows[1][5]) == "7.5"
+    sessions = spark.createDataFrame([("3000000000",), ("45",)], "watch_minutes string")
+    minutes = sessions.select(F.col("watch_minutes").try_cast("int").alias("m")).collect()
+    assert [r["m"] for r in minutes] == [None, 45]
