@@ -245,7 +245,10 @@ def test_publish_and_export_writes_four_files(spark, data_root):
     assert first == again
     assert first["ai_features.csv"] == t.users.count()
     assert spark.table("v_DailyTraffic").count() == first["daily_growth.csv"]
-    hours = [r[0] for r in spark.read.csv(os.path.join(out, "prime_time_revenue.csv"), header=True).collect()]
+    from viewstar.plans.publish import latest_export_path
+
+    latest = latest_export_path(spark, out, "prime_time_revenue.csv")
+    hours = [r[0] for r in spark.read.csv(latest, header=True).collect()]
     numeric = [int(h) for h in hours if h is not None]
     assert numeric == sorted(numeric)
 

@@ -21,13 +21,13 @@ def train_churn_model(
 
     Returns one row per held-out labelled user: UserID, Churned,
     ChurnProbability. The pipeline (scaler and model) is saved to
-    ``model_path``, replacing an earlier model.
+    ``model_path``, which must not exist yet (each model version gets its own path).
     """
     features = ml.user_features(users, engagements, content)
     labelled = ml.labelled_users(features, churn_outcomes)
     held_out = ml.is_held_out(F.col("UserID"))
     model = ml.train_churn_model(labelled.where(~held_out))
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = ml.churn_probability(model, labelled.where(held_out))
     return scored.select("UserID", "Churned", "ChurnProbability")
 
@@ -53,7 +53,7 @@ def score_churn_risk(
     )
     scored = ml.churn_probability(model, unlabelled).select("UserID", "ChurnProbability")
     with_deciles = churn_risk_deciles(scored)
-    with_deciles.select("UserID", "ChurnProbability", "RiskDecile").write.mode("overwrite").parquet(
+    with_deciles.select("UserID", "ChurnProbability", "RiskDecile").write.mode("error").parquet(
         scores_path
     )
     return spark.read.parquet(scores_path)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewstar.operators.content import content_performance
 from viewstar.operators.traffic import daily_traffic, prime_time_revenue
@@ -35,19 +39,36 @@ def publish_views(users: DataFrame, content: DataFrame, engagements: DataFrame)
     return list(reports)
 
 
+def _latest_marker(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/_latest"
+
+
+def latest_export_path(spark: SparkSession, out_dir: str, file_name: str) -> str:
+    """Path of ``file_name`` in the newest export run under ``out_dir``."""
+    log = spark.read.schema("run string, sequence long").json(_latest_marker(out_dir))
+    run = log.agg(F.max_by("run", "sequence")).first()[0]
+    return f"{out_dir.rstrip('/')}/runs/{run}/{file_name}"
+
+
 def export_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Export every published view to ``out_dir``; one row per file with its data rows.
+    """Export every published view as a new export run under ``out_dir``.
 
-    The hour and date exports are sorted; the content report is sorted by
-    category, rank and title. Rerunning replaces the files.
+    Each run writes ``runs/<run>/<file>`` and then appends the run to the
+    ``_latest`` marker log, which :func:`latest_export_path` reads: a rerun
+    replaces what readers see without deleting earlier files. Returns one row
+    per file with its data rows. The hour and date exports are sorted; the
+    content report by category, rank and title.
     """
     out_dir = out_dir.rstrip("/")
+    run = uuid.uuid4().hex
     rows = []
     for view, file_name, order in REPORT_VIEWS:
         df = spark.table(view)
         single = view != "v_UserChurnFeatures"
-        written = export_csv(df, f"{out_dir}/{file_name}", order_by=order, single_file=single)
+        written = export_csv(df, f"{out_dir}/runs/{run}/{file_name}", order_by=order, single_file=single)
         rows.append((file_name, written))
+    marker = spark.createDataFrame([(run, time.time_ns())], "run string, sequence long")
+    marker.coalesce(1).write.mode("append").json(_latest_marker(out_dir))
     return spark.createDataFrame(rows, "file string, rows bigint")
 
 

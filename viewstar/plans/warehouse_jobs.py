@@ -174,11 +174,13 @@ def quarantine_engagements(
 ) -> tuple[str, str]:
     """Write loadable sessions and quarantined ones (with reason) in one pass.
 
+    ``output_path`` must not exist yet; earlier outputs are never replaced.
+
     Returns the paths of the loadable table and of the quarantine table.
     """
     flagged = integrity.quarantine_reasons(engagements, users, content, devices)
     flagged.withColumn("quarantined", F.col("reason").isNotNull()).write.mode(
-        "overwrite"
+        "error"
     ).partitionBy("quarantined").parquet(output_path)
     return f"{output_path}/quarantined=false", f"{output_path}/quarantined=true"
 

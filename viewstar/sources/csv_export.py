@@ -1,7 +1,9 @@
 """CSV exports for BI tools.
 
 Each export is a folder named like the file, holding comma-separated part
-files with one header line each. NULL is an empty field, empty text is
+files with one header line each. Exports are written to new folders only:
+a rerun writes a new export run next to the earlier ones instead of deleting
+them, and a marker log names the newest run. NULL is an empty field, empty text is
 ``""``, quotes inside fields are doubled, dates are ISO, and leading or
 trailing spaces are kept as they are.
 """
@@ -24,7 +26,7 @@ CSV_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = False) -> int:
-    """Overwrite ``path`` with ``df`` as CSV; return the number of data rows written.
+    """Write ``df`` as CSV to the new folder ``path``; return the number of data rows written.
 
     ``order_by`` sorts the output (one sorted part file); ``single_file``
     writes one part file without sorting. The row count is taken by reading
@@ -35,7 +37,7 @@ def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None, sing
         out = out.repartition(1).sortWithinPartitions(*order_by)
     elif single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("error").options(**CSV_OPTIONS).csv(path)
     return read_csv(df.sparkSession, path, df.schema).count()
 
 
