@@ -390,3 +390,14 @@ def test_conform_turns_values_that_do_not_fit_into_null(spark):
     sessions = spark.createDataFrame([("3000000000",), ("45",)], "watch_minutes string")
     minutes = sessions.select(F.col("watch_minutes").try_cast("int").alias("m")).collect()
     assert [r["m"] for r in minutes] == [None, 45]
+
+
+def test_command_line_lists_and_runs(spark, data_root, capsys):
+    from viewstar.__main__ import available_queries, main
+
+    assert {"content_performance", "daily_traffic", "refresh_warehouse"} <= set(available_queries())
+    assert main(["list"]) == 0
+    assert "prime_time_revenue" in capsys.readouterr().out.split()
+    out = os.path.join(tempfile.mkdtemp(prefix="viewstar-cli-"), "daily")
+    assert main(["run", "daily_traffic", "--data", _dir(data_root, "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == runs.daily_traffic(spark, _dir(data_root, "sf0.001")).count()
