@@ -42,3 +42,16 @@ def weighted_choice(seed: int, name: str, row_id: Column, values: list, weights:
         branch = (draw < bound, F.lit(value))
         expr = F.when(*branch) if expr is None else expr.when(*branch)
     return expr
+
+
+def bernoulli(seed: int, name: str, row_id: Column, percent: int) -> Column:
+    """True with probability ``percent`` / 100."""
+    return hash_draw(seed, name, row_id, 100) < F.lit(percent)
+
+
+def recent_timestamp(seed: int, row_id: Column, as_of, max_days: int, max_hours: int) -> Column:
+    """``as_of`` minus a uniform 0..max_days days and an independent 0..max_hours hours."""
+    days_back = uniform_int(seed, "days_back", row_id, 0, max_days)
+    hours_back = uniform_int(seed, "hours_back", row_id, 0, max_hours)
+    start = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(days_back.cast("int"), hours_back.cast("int"))
+    return start.cast("timestamp_ntz")

@@ -14,7 +14,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewstar.functions.draws import choice, hash_draw, uniform_int, weighted_choice
+from viewstar.functions.draws import (
+    bernoulli,
+    choice,
+    hash_draw,
+    recent_timestamp,
+    uniform_int,
+    weighted_choice,
+)
 from viewstar.operators.sequence import assign_consecutive_keys
 
 # Attribute domains of generated subscribers.
@@ -104,21 +111,16 @@ def synthetic_engagements(
     frame = _draw_key(frame, content, "content_id", seed, "content_id")
     frame = _draw_key(frame, devices, "device_id", seed, "device_id")
     row = F.col("engagement_id")
-    days_back = uniform_int(seed, "days_back", row, 0, MAX_DAYS_BACK)
-    hours_back = uniform_int(seed, "hours_back", row, 0, MAX_HOURS_BACK)
-    started = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(
-        days_back.cast("int"), hours_back.cast("int")
-    )
     return frame.select(
         "engagement_id",
         "user_id",
         "content_id",
         "device_id",
-        started.cast("timestamp_ntz").alias("started_at"),
+        recent_timestamp(seed, row, as_of, MAX_DAYS_BACK, MAX_HOURS_BACK).alias("started_at"),
         uniform_int(seed, "watch_minutes", row, MIN_MINUTES, MAX_MINUTES).cast("int").alias(
             "watch_minutes"
         ),
-        (hash_draw(seed, "is_interrupted", row, 100) < INTERRUPT_PERCENT).alias("is_interrupted"),
+        bernoulli(seed, "is_interrupted", row, INTERRUPT_PERCENT).alias("is_interrupted"),
         weighted_choice(seed, "buffering_events", row, BUFFERING_VALUES, BUFFERING_WEIGHTS)
         .cast("int")
         .alias("buffering_events"),

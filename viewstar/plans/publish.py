@@ -39,6 +39,11 @@ def publish_views(users: DataFrame, content: DataFrame, engagements: DataFrame)
     return list(reports)
 
 
+def read_view(spark: SparkSession, name: str) -> DataFrame:
+    """Every column of a published report view."""
+    return spark.table(name)
+
+
 def _latest_marker(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/_latest"
 
@@ -63,7 +68,7 @@ def export_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     run = uuid.uuid4().hex
     rows = []
     for view, file_name, order in REPORT_VIEWS:
-        df = spark.table(view)
+        df = read_view(spark, view)
         single = view != "v_UserChurnFeatures"
         written = export_csv(df, f"{out_dir}/runs/{run}/{file_name}", order_by=order, single_file=single)
         rows.append((file_name, written))
