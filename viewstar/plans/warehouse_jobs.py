@@ -47,12 +47,17 @@ def flag_bad_rows(tables: dict[str, DataFrame], check_lengths: bool = True) -> d
 
 
 def validation_counts(tables: dict[str, DataFrame], check_lengths: bool = True) -> dict[str, tuple[int, int]]:
-    """(rows read, bad rows) per table: one small aggregate per table."""
-    counts = {}
-    for name, df in flag_bad_rows(tables, check_lengths).items():
-        row = df.agg(F.count(F.lit(1)), F.count(F.when(F.col("_bad"), 1))).first()
-        counts[name] = (int(row[0]), int(row[1]))
-    return counts
+    """(rows read, bad rows) per table, from one job over all five tables."""
+    per_table = [
+        df.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_bad"), 1)).alias("bad")).select(
+            F.lit(name).alias("table_name"), "rows", "bad"
+        )
+        for name, df in flag_bad_rows(tables, check_lengths).items()
+    ]
+    union = per_table[0]
+    for part in per_table[1:]:
+        union = union.unionByName(part)
+    return {row["table_name"]: (int(row["rows"]), int(row["bad"])) for row in union.collect()}
 
 
 def refresh_warehouse(spark: SparkSession, inputs: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
