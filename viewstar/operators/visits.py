@@ -51,3 +51,61 @@ def visits_from_buckets(buckets: DataFrame) -> DataFrame:
 def viewing_visits(engagements: DataFrame) -> DataFrame:
     """Visits of every viewer over a batch of sessions."""
     return visits_from_buckets(bucket_summaries(engagements))
+
+
+LENGTH_BUCKET_MINUTES = 30
+LONGEST_BUCKET_MINUTES = 240
+
+
+def visit_length_distribution(engagements: DataFrame) -> DataFrame:
+    """Visits per span bucket: how long viewers keep starting titles in one sitting.
+
+    The span is last start minus first start, in whole minutes, bucketed by
+    half hours; spans of four hours or more share one bucket. Sessions and
+    distinct viewers are given per bucket, to size autoplay and
+    "continue watching" features.
+    """
+    visits = viewing_visits(engagements)
+    span = F.floor(
+        F.timestamp_diff(
+            "SECOND", F.col("VisitStart"), F.col("VisitEnd") - F.expr(f"INTERVAL {VISIT_GAP_MINUTES} MINUTES")
+        )
+        / F.lit(60)
+    )
+    bucket = F.least(
+        F.floor(span / F.lit(LENGTH_BUCKET_MINUTES)) * F.lit(LENGTH_BUCKET_MINUTES),
+        F.lit(LONGEST_BUCKET_MINUTES),
+    ).cast("int")
+    return visits.groupBy(bucket.alias("SpanBucketMinutes")).agg(
+        F.count(F.lit(1)).cast("long").alias("Visits"),
+        F.sum("Sessions").cast("long").alias("Sessions"),
+        F.count_distinct("UserID").cast("long").alias("Viewers"),
+    )
+
+
+# Reference SQL (DuckDB): visits by a plain per-viewer gap scan, then their span buckets.
+VIEWING_VISITS_SQL = """
+WITH s AS (
+  SELECT user_id, started_at, watch_minutes,
+         CASE WHEN started_at - lag(started_at) OVER (PARTITION BY user_id ORDER BY started_at)
+                   <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new_visit
+  FROM engagements WHERE user_id IS NOT NULL AND started_at IS NOT NULL),
+v AS (
+  SELECT *, sum(new_visit) OVER (PARTITION BY user_id ORDER BY started_at
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+  FROM s)
+SELECT user_id AS UserID, min(started_at) AS VisitStart, max(started_at) + INTERVAL 30 MINUTE AS VisitEnd,
+       CAST(count(*) AS BIGINT) AS Sessions, CAST(sum(watch_minutes) AS BIGINT) AS Minutes
+FROM v GROUP BY user_id, visit
+"""
+
+VISIT_LENGTH_DISTRIBUTION_SQL = f"""
+WITH visits AS ({VIEWING_VISITS_SQL}),
+b AS (
+  SELECT UserID, Sessions,
+         CAST(least(floor(floor(epoch(VisitEnd - INTERVAL 30 MINUTE - VisitStart) / 60) / 30) * 30, 240) AS INTEGER) AS bucket
+  FROM visits)
+SELECT bucket AS SpanBucketMinutes, CAST(count(*) AS BIGINT) AS Visits,
+       CAST(sum(Sessions) AS BIGINT) AS Sessions, CAST(count(DISTINCT UserID) AS BIGINT) AS Viewers
+FROM b GROUP BY 1
+"""

@@ -453,3 +453,15 @@ def category_share_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interruption_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.interruption_rate_by_hour(_t(spark, data_dir).engagements)
+
+
+def viewing_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from viewstar.operators.visits import viewing_visits as visits
+
+    return visits(_t(spark, data_dir).engagements)
+
+
+def visit_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from viewstar.operators.visits import visit_length_distribution as distribution
+
+    return distribution(_t(spark, data_dir).engagements)
