@@ -120,3 +120,43 @@ JOIN l ON a.engagement_id = l.engagement_id
 JOIN users u ON u.user_id = l.user_id
 WHERE u.tier = 'Plus'
 """
+
+
+def ad_fill_rate_by_day(ad_impressions: DataFrame, engagements: DataFrame, users: DataFrame) -> DataFrame:
+    """Per start date: Free-tier sessions, those carrying at least one ad, fill rate, impressions.
+
+    The ad inventory behind the minutes-based revenue estimate. Sessions are
+    one per engagement key (latest delivery) of users whose tier is exactly
+    'Free'; sessions without a start time are left out.
+    """
+    free_users = users.where(F.col("tier") == F.lit("Free")).select("user_id")
+    sessions = (
+        latest_delivery(engagements)
+        .where(F.col("started_at").isNotNull())
+        .select("engagement_id", "user_id", F.to_date("started_at").alias("Date"))
+        .join(free_users, "user_id", "left_semi")
+    )
+    per_session = ad_impressions.where(F.col("engagement_id").isNotNull()).groupBy("engagement_id").agg(
+        F.count(F.lit(1)).alias("impressions")
+    )
+    joined = sessions.join(per_session, "engagement_id", "left")
+    return joined.groupBy("Date").agg(
+        F.count(F.lit(1)).cast("long").alias("FreeSessions"),
+        F.count("impressions").cast("long").alias("SessionsWithAds"),
+        (F.count("impressions") / F.count(F.lit(1))).alias("FillRate"),
+        F.coalesce(F.sum("impressions"), F.lit(0)).cast("long").alias("Impressions"),
+    )
+
+
+AD_FILL_RATE_BY_DAY_SQL = f"""
+WITH l AS ({_LATEST}),
+s AS (
+  SELECT l.engagement_id, CAST(l.started_at AS DATE) AS d
+  FROM l JOIN users u ON u.user_id = l.user_id
+  WHERE u.tier = 'Free' AND l.started_at IS NOT NULL),
+a AS (SELECT engagement_id, count(*) AS n FROM ad_impressions WHERE engagement_id IS NOT NULL GROUP BY 1)
+SELECT s.d AS Date, CAST(count(*) AS BIGINT) AS FreeSessions, CAST(count(a.n) AS BIGINT) AS SessionsWithAds,
+       CAST(count(a.n) AS DOUBLE) / count(*) AS FillRate, CAST(coalesce(sum(a.n), 0) AS BIGINT) AS Impressions
+FROM s LEFT JOIN a ON a.engagement_id = s.engagement_id
+GROUP BY 1
+"""

@@ -465,3 +465,8 @@ def visit_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     from viewstar.operators.visits import visit_length_distribution as distribution
 
     return distribution(_t(spark, data_dir).engagements)
+
+
+def ad_fill_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return ads.ad_fill_rate_by_day(t.ad_impressions, t.engagements, t.users)
