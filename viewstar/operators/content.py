@@ -49,9 +49,20 @@ def _drop_off(df: DataFrame) -> DataFrame:
 
 
 def _rank_within(df: DataFrame, partition: str) -> DataFrame:
-    # Ranks are taken over the aggregated titles, a catalogue-sized input.
-    window = Window.partitionBy(partition).orderBy(F.desc("TotalViews"))
-    return df.withColumn("CategoryRank", F.dense_rank().over(window).cast("long"))
+    """Dense rank of ``TotalViews`` (descending) within ``partition``, null being a partition.
+
+    The window runs over the distinct view counts of each partition, not
+    over its titles: k distinct counts need at least 1 + 2 + ... + k sessions,
+    so a partition holds at most sqrt(2 x its sessions) values whatever the
+    catalogue size. The ranks are joined back null-safely.
+    """
+    values = df.select(F.col(partition).alias("_p"), F.col("TotalViews").alias("_v")).distinct()
+    window = Window.partitionBy("_p").orderBy(F.desc("_v"))
+    ranks = values.withColumn("CategoryRank", F.row_number().over(window).cast("long"))
+    matched = df.join(
+        ranks, F.col(partition).eqNullSafe(F.col("_p")) & (F.col("TotalViews") == F.col("_v")), "inner"
+    )
+    return matched.drop("_p", "_v")
 
 
 def content_performance(engagements: DataFrame, content: DataFrame) -> DataFrame:
@@ -200,9 +211,22 @@ def top_titles_per_audience(engagements: DataFrame, content: DataFrame, top: int
         .groupBy("target_audience", "title", "category")
         .agg(F.sum("views").alias("Views"))
     )
-    window = Window.partitionBy("target_audience").orderBy(F.desc("Views"))
-    ranked = per_label.withColumn("Rank", F.rank().over(window).cast("int"))
-    return ranked.where(F.col("Rank") <= top).select(
+    # Rank = 1 + titles of the audience with more views: a running count over
+    # the audience's distinct view counts (at most sqrt(2 x sessions) of them),
+    # cut at ``top`` before the titles are joined back.
+    values = per_label.groupBy(F.col("target_audience").alias("_a"), F.col("Views").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_titles")
+    )
+    above = Window.partitionBy("_a").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked_values = values.withColumn(
+        "Rank", (F.lit(1) + F.coalesce(F.sum("_titles").over(above), F.lit(0))).cast("int")
+    ).where(F.col("Rank") <= top)
+    ranked = per_label.join(
+        ranked_values,
+        F.col("target_audience").eqNullSafe(F.col("_a")) & (F.col("Views") == F.col("_v")),
+        "inner",
+    )
+    return ranked.select(
         F.col("target_audience").alias("TargetAudience"),
         F.col("title").alias("Title"),
         F.col("category").alias("Category"),
