@@ -28,6 +28,10 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Columns each table's files are sorted by when written.
+CLUSTER_BY = {"engagements": ["started_at", "user_id"]}
+
+
 class Warehouse:
     """Catalog database ``database`` with its table versions under ``location``."""
 
@@ -84,6 +88,10 @@ class Warehouse:
         version = f"{uuid.uuid4().hex}"
         for name in STAR_TABLES:
             frame = frames[name].select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
+            if name in CLUSTER_BY:
+                # A local sort (no shuffle) gives each file's row groups tight
+                # min/max statistics on the time column, so filtered scans skip them.
+                frame = frame.sortWithinPartitions(*CLUSTER_BY[name])
             frame.write.mode("error").parquet(self._version_path(version, name))
         marker = self.spark.createDataFrame([(version, time.time_ns())], "version string, sequence long")
         marker.coalesce(1).write.mode("append").json(self._marker_path())
