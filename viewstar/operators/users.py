@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from viewstar.functions.pricing import as_revenue, is_free_tier, minutes_revenue
 from viewstar.functions.stats import ceil_ratio, pearson
-from viewstar.operators.dedup import LATEST_DELIVERY_SQL
+from viewstar.operators.dedup import LATEST_DELIVERY_SQL, latest_delivery
+from viewstar.operators.sequence import cumulative_counts
 
 
 def _per_user(engagements: DataFrame) -> DataFrame:
@@ -215,8 +216,6 @@ def user_minutes_percentiles(features: DataFrame) -> DataFrame:
     numbering (range partitioning and per-partition offsets), never from a
     window over all users in one task.
     """
-    from viewstar.operators.sequence import cumulative_counts
-
     known = features.where(F.col("TotalMinutesWatched").isNotNull()).select(
         "UserID", "TotalMinutesWatched"
     )
@@ -239,8 +238,6 @@ def user_revenue_estimate(users: DataFrame, engagements: DataFrame, ad_impressio
     Ads reach a user through the session chosen for their engagement key by
     the latest-delivery rule (see :func:`viewstar.operators.dedup.latest_delivery`).
     """
-    from viewstar.operators.dedup import latest_delivery
-
     minutes = (
         engagements.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -274,8 +271,6 @@ def user_revenue_estimate(users: DataFrame, engagements: DataFrame, ad_impressio
 
 def churn_risk_deciles(scores: DataFrame, probability: str = "ChurnProbability") -> DataFrame:
     """Add ``RiskDecile``: ceil(10 x share of scored users at or below this score)."""
-    from viewstar.operators.sequence import cumulative_counts
-
     ranked = cumulative_counts(scores, probability, "at_most", "total")
     return ranked.withColumn(
         "RiskDecile",
