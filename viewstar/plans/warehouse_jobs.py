@@ -161,7 +161,14 @@ def merge_engagements(spark: SparkSession, table_root: str, delivered: DataFrame
         existing = spark.read.schema(ENGAGEMENTS).parquet(f"{table_root}/versions/{version}")
     else:
         existing = spark.createDataFrame([], ENGAGEMENTS)
-    merged = latest_delivery(existing.unionByName(delivered.select(*ENGAGEMENTS.fieldNames())))
+    delivered = delivered.select(*ENGAGEMENTS.fieldNames())
+    # Only keys present in the delivery need a new decision; the other
+    # existing rows pass through untouched. A small daily delivery thus
+    # costs a join against its keys, not an aggregation of the whole table.
+    touched = delivered.select("engagement_id").distinct()
+    untouched = existing.join(touched, "engagement_id", "left_anti")
+    contested = existing.join(touched, "engagement_id", "left_semi").unionByName(delivered)
+    merged = untouched.unionByName(latest_delivery(contested))
     new_version = uuid.uuid4().hex
     merged.write.mode("error").parquet(f"{table_root}/versions/{new_version}")
     spark.createDataFrame([(new_version, time.time_ns())], "version string, sequence long").coalesce(
