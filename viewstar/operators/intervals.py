@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewstar.session import reliable_checkpoint
+
 MAX_PLAUSIBLE_MINUTES = 1440
 _MICROS_PER_MINUTE = 60_000_000.0
 
@@ -84,8 +86,12 @@ def peak_concurrent_streams(engagements: DataFrame) -> DataFrame:
             )
         ).alias("e")
     ).select("e.t", "e.delta")
-    per_instant = events.groupBy("t").agg(F.sum("delta").alias("delta")).withColumn(
-        "bucket", F.date_trunc("minute", F.col("t")).cast("timestamp_ntz")
+    # The per-instant deltas feed both the bucket totals and the running sums;
+    # materialising them once avoids a second scan and explode of the sessions.
+    per_instant = reliable_checkpoint(
+        events.groupBy("t")
+        .agg(F.sum("delta").alias("delta"))
+        .withColumn("bucket", F.date_trunc("minute", F.col("t")).cast("timestamp_ntz"))
     )
     bucket_totals = per_instant.groupBy("bucket").agg(F.sum("delta").alias("total"))
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
