@@ -401,3 +401,21 @@ def test_command_line_lists_and_runs(spark, data_root, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="viewstar-cli-"), "daily")
     assert main(["run", "daily_traffic", "--data", _dir(data_root, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == runs.daily_traffic(spark, _dir(data_root, "sf0.001")).count()
+
+
+def test_views_published_over_a_loaded_warehouse(spark, data_root):
+    from viewstar.plans.publish import publish_warehouse_views, read_view
+    from viewstar.plans.warehouse_jobs import generate_and_load_warehouse
+
+    t = Tables(spark, _dir(data_root, "sf0.001"))
+    warehouse = Warehouse(spark, "viewstar_test_views", tempfile.mkdtemp(prefix="viewstar-views-"))
+    generate_and_load_warehouse(spark, t.content, t.devices, warehouse, seed=3).collect()
+    assert publish_warehouse_views(warehouse) == [
+        "v_ContentPerformance",
+        "v_UserChurnFeatures",
+        "v_PrimeTimeAnalytics",
+        "v_DailyTraffic",
+    ]
+    daily = read_view(spark, "v_DailyTraffic")
+    assert daily.agg(F.sum("TotalStreams")).first()[0] == 2000
+    assert read_view(spark, "v_UserChurnFeatures").count() == 100

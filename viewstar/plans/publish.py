@@ -103,3 +103,12 @@ def _export_counts_sql() -> str:
 
 # Reference SQL (DuckDB): data rows of each exported file.
 EXPORT_ROW_COUNTS_SQL = _export_counts_sql()
+
+
+def publish_warehouse_views(warehouse) -> list[str]:
+    """Publish the report views over a warehouse's current tables.
+
+    Session views last as long as the session, so call this whenever a
+    session opens the warehouse; the definitions stay in one place.
+    """
+    return publish_views(warehouse.table("users"), warehouse.table("content"), warehouse.table("engagements"))
