@@ -26,3 +26,15 @@ def child_join_key(reference: Column, *row_columns: Column) -> Column:
 def parent_join_key(key: Column) -> Column:
     """Join key for the parent side; never equal to a spread null."""
     return F.struct(F.lit(False).alias("missing"), key.alias("value"))
+
+
+def left_lookup(facts, dimension, key: str, columns: list[str]):
+    """``facts`` LEFT JOIN ``dimension`` on a nullable reference ``key``.
+
+    Same result as a plain left join (a null reference matches nothing), but
+    rows with a null reference are spread over many shuffle partitions when
+    the dimension is too large to broadcast.
+    """
+    keyed = facts.withColumn("_ref", child_join_key(F.col(key), *[F.col(c) for c in facts.columns]))
+    lookup = dimension.select(parent_join_key(F.col(key)).alias("_ref"), *columns)
+    return keyed.join(lookup, "_ref", "left").drop("_ref")

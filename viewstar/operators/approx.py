@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewstar.functions.keys import left_lookup
+
 # Relative standard deviation of the HyperLogLog++ sketches. 1% keeps the
 # estimate well inside a 5% error bound; the sketch holds 2^14 registers.
 DISTINCT_RSD = 0.01
@@ -64,8 +66,11 @@ def approx_top_titles(engagements: DataFrame, share: float = 0.01) -> DataFrame:
 
 def approx_watch_minutes_quantiles(engagements: DataFrame, content: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of session minutes per category."""
-    per_category = engagements.where(F.col("watch_minutes").isNotNull()).join(
-        content.select("content_id", "category"), "content_id", "left"
+    per_category = left_lookup(
+        engagements.where(F.col("watch_minutes").isNotNull()).select("content_id", "watch_minutes"),
+        content,
+        "content_id",
+        ["category"],
     )
     quantiles = F.percentile_approx(
         "watch_minutes", [0.5, 0.9], QUANTILE_ACCURACY

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewstar.functions.keys import left_lookup
 from viewstar.functions.stats import truncated_mean
 from viewstar.functions.pricing import (
     as_revenue,
@@ -100,8 +101,11 @@ def demographic_engagement(users: DataFrame, engagements: DataFrame, content: Da
             F.count("watch_minutes").alias("timed"),
         )
     )
-    joined = per_pair.join(users.select("user_id", "age_group", "gender"), "user_id", "inner").join(
-        content.select("content_id", "category"), "content_id", "left"
+    joined = left_lookup(
+        per_pair.join(users.select("user_id", "age_group", "gender"), "user_id", "inner"),
+        content,
+        "content_id",
+        ["category"],
     )
     grouped = joined.groupBy(
         F.col("age_group").alias("AgeGroup"),
@@ -128,9 +132,10 @@ def demographic_engagement(users: DataFrame, engagements: DataFrame, content: Da
 
 def daily_category_views(engagements: DataFrame, content: DataFrame) -> DataFrame:
     """Per start date and category: sessions, distinct viewers and minutes."""
-    joined = engagements.where(F.col("started_at").isNotNull()).join(
-        content.select("content_id", "category"), "content_id", "left"
+    started = engagements.where(F.col("started_at").isNotNull()).select(
+        "started_at", "user_id", "content_id", "watch_minutes"
     )
+    joined = left_lookup(started, content, "content_id", ["category"])
     return joined.groupBy(
         F.to_date("started_at").alias("Date"), F.col("category").alias("Category")
     ).agg(

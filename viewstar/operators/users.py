@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewstar.functions.keys import left_lookup
 from viewstar.functions.pricing import as_revenue, is_free_tier, minutes_revenue
 from viewstar.functions.stats import ceil_ratio, pearson
 from viewstar.operators.dedup import LATEST_DELIVERY_SQL, latest_delivery
@@ -65,7 +66,7 @@ def churn_features_extended(users: DataFrame, engagements: DataFrame, content: D
         )
     )
     per_user = (
-        per_pair.join(content.select("content_id", "category"), "content_id", "left")
+        left_lookup(per_pair, content, "content_id", ["category"])
         .groupBy("user_id")
         .agg(
             F.sum("sessions").alias("sessions"),
