@@ -41,3 +41,19 @@ def test_truncated_mean_and_ceil_ratio(spark, cases):
         quotient = abs(total) // n
         assert row["mean"] == (quotient if total >= 0 else -quotient)
         assert row["ceil"] == -(-abs(total) // n)
+
+
+@settings(max_examples=3, deadline=None)
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(-5, 5)), st.integers(0, 3)), min_size=0, max_size=60),
+    st.integers(1, 6),
+)
+def test_consecutive_keys_follow_the_order(spark, rows, partitions):
+    from viewstar.operators.sequence import assign_consecutive_keys
+
+    df = spark.createDataFrame(rows, "a int, b int").repartition(partitions)
+    keyed = [tuple(r) for r in assign_consecutive_keys(df, ["a", "b"], "k", partitions=partitions).collect()]
+    assert sorted(r[2] for r in keyed) == list(range(1, len(rows) + 1))
+    by_key = [r[:2] for r in sorted(keyed, key=lambda r: r[2])]
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
+    assert by_key == expected
