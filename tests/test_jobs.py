@@ -419,3 +419,17 @@ def test_views_published_over_a_loaded_warehouse(spark, data_root):
     daily = read_view(spark, "v_DailyTraffic")
     assert daily.agg(F.sum("TotalStreams")).first()[0] == 2000
     assert read_view(spark, "v_UserChurnFeatures").count() == 100
+
+
+def test_changelog_writer_compacts_every_few_batches(spark):
+    from viewstar.streaming.feed import changelog_writer, latest_by_key
+
+    log = os.path.join(tempfile.mkdtemp(prefix="viewstar-log-"), "log")
+    write = changelog_writer(log, keys=["k"], compact_every=2)
+    schema = "k long, v long"
+    batches = [[(1, 1), (2, 1)], [(1, 2)], [(3, 1)], [(2, 5), (3, 2)], [(4, 1)]]
+    for batch_id, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    write(spark.createDataFrame(batches[3], schema), 3)  # a replayed batch changes nothing
+    assert os.path.isdir(log + "_snapshots/upto=1") and os.path.isdir(log + "_snapshots/upto=3")
+    assert sorted(map(tuple, latest_by_key(spark, log, ["k"]).collect())) == [(1, 2), (2, 5), (3, 2), (4, 1)]
