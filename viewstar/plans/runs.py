@@ -7,6 +7,7 @@ report or job; nothing is collected.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,18 @@ from viewstar.operators import (
     intervals,
     ml,
     quality,
+    sequence,
     synthetic,
     traffic,
     users,
+    visits,
 )
-from viewstar.schema import SCHEMAS
+from viewstar.plans import churn, publish, warehouse_jobs
+from viewstar.schema import SCHEMAS, STAR_TABLES
+from viewstar.session import scratch_path
+from viewstar.sources import jdbc
 from viewstar.sources.tables import Tables
+from viewstar.sources.warehouse import Warehouse
 
 # Evaluation period of the forecast: train on October and November, forecast December.
 FORECAST_TRAIN = (date(2026, 10, 1), date(2026, 11, 30))
@@ -259,8 +266,6 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    from viewstar.operators.sequence import assign_consecutive_keys
-
     engagements = _t(spark, data_dir).engagements
     order = [
         "started_at",
@@ -273,7 +278,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_interrupted",
         "buffering_events",
     ]
-    return assign_consecutive_keys(engagements, order, "row_key")
+    return sequence.assign_consecutive_keys(engagements, order, "row_key")
 
 
 def approx_daily_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,73 +352,56 @@ def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh_warehouse(spark: SparkSession):
-    from viewstar.session import scratch_path
-    from viewstar.sources.warehouse import Warehouse
-
     location = scratch_path(spark, "warehouse")
     database = "viewstar_" + location.rsplit("/", 1)[-1][:12]
     return Warehouse(spark, database, location)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    from viewstar.plans.warehouse_jobs import refresh_warehouse as refresh
-    from viewstar.schema import STAR_TABLES
-
     t = _t(spark, data_dir)
     warehouse = _fresh_warehouse(spark).create()
-    return refresh(spark, {name: getattr(t, name) for name in STAR_TABLES}, warehouse)
+    return warehouse_jobs.refresh_warehouse(
+        spark, {name: getattr(t, name) for name in STAR_TABLES}, warehouse
+    )
 
 
 def generate_and_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    from viewstar.plans.warehouse_jobs import generate_and_load_warehouse as generate
-
     t = _t(spark, data_dir)
-    return generate(
+    return warehouse_jobs.generate_and_load_warehouse(
         spark, t.content, t.devices, _fresh_warehouse(spark), as_of=SYNTHETIC_AS_OF, seed=SYNTHETIC_SEED
     )
 
 
 def publish_and_export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    from viewstar.plans.publish import publish_and_export_reports as publish
-    from viewstar.session import scratch_path
-
     t = _t(spark, data_dir)
-    return publish(spark, t.users, t.content, t.engagements, scratch_path(spark, "exports"))
+    return publish.publish_and_export_reports(
+        spark, t.users, t.content, t.engagements, scratch_path(spark, "exports")
+    )
 
 
 def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users to an in-memory Derby database (inside this JVM) and back in key ranges."""
-    import uuid
-
-    from viewstar.sources.jdbc import key_bounds, read_jdbc_partitioned, write_jdbc
-
     source = _t(spark, data_dir).users
     url = f"jdbc:derby:memory:viewstar_{uuid.uuid4().hex[:12]};create=true"
     driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
-    write_jdbc(source, url, "USERS", driver=driver)
-    low, high = key_bounds(source, "user_id")
-    read_back = read_jdbc_partitioned(spark, url, "USERS", "user_id", low, high + 1, 8, driver=driver)
+    jdbc.write_jdbc(source, url, "USERS", driver=driver)
+    low, high = jdbc.key_bounds(source, "user_id")
+    read_back = jdbc.read_jdbc_partitioned(spark, url, "USERS", "user_id", low, high + 1, 8, driver=driver)
     return read_back.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["users"].fields])
 
 
 def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    from viewstar.plans.churn import train_churn_model
-    from viewstar.session import scratch_path
-
     t = _t(spark, data_dir)
-    return train_churn_model(
+    return churn.train_churn_model(
         t.users, t.engagements, t.content, t.churn_outcomes, scratch_path(spark, "churn-model")
     )
 
 
 def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    from viewstar.plans.churn import score_churn_risk, train_churn_model
-    from viewstar.session import scratch_path
-
     t = _t(spark, data_dir)
     model_path = scratch_path(spark, "churn-model")
-    train_churn_model(t.users, t.engagements, t.content, t.churn_outcomes, model_path)
-    return score_churn_risk(
+    churn.train_churn_model(t.users, t.engagements, t.content, t.churn_outcomes, model_path)
+    return churn.score_churn_risk(
         spark,
         t.users,
         t.engagements,
@@ -426,24 +414,18 @@ def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the loadable and quarantine tables, then returns both as read back."""
-    from viewstar.plans.warehouse_jobs import quarantine_engagements
-    from viewstar.session import scratch_path
-
     t = _t(spark, data_dir)
     out = scratch_path(spark, "quarantine")
-    quarantine_engagements(t.engagements, t.users, t.content, t.devices, out)
+    warehouse_jobs.quarantine_engagements(t.engagements, t.users, t.content, t.devices, out)
     return spark.read.parquet(out).select(*SCHEMAS["engagements"].fieldNames(), "reason")
 
 
 def upsert_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the whole feed into an empty keyed table, then replays it (no change)."""
-    from viewstar.plans.warehouse_jobs import merge_engagements
-    from viewstar.session import scratch_path
-
     feed = _t(spark, data_dir).engagements
     root = scratch_path(spark, "sessions")
-    merge_engagements(spark, root, feed)
-    return merge_engagements(spark, root, feed)
+    warehouse_jobs.merge_engagements(spark, root, feed)
+    return warehouse_jobs.merge_engagements(spark, root, feed)
 
 
 def category_share_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,15 +438,11 @@ def interruption_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def viewing_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    from viewstar.operators.visits import viewing_visits as visits
-
-    return visits(_t(spark, data_dir).engagements)
+    return visits.viewing_visits(_t(spark, data_dir).engagements)
 
 
 def visit_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    from viewstar.operators.visits import visit_length_distribution as distribution
-
-    return distribution(_t(spark, data_dir).engagements)
+    return visits.visit_length_distribution(_t(spark, data_dir).engagements)
 
 
 def ad_fill_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
