@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewstar.functions.keys import left_lookup
+from viewstar.session import reliable_checkpoint
 
 # Relative standard deviation of the HyperLogLog++ sketches. 1% keeps the
 # estimate well inside a 5% error bound; the sketch holds 2^14 registers.
@@ -53,7 +54,8 @@ def approx_top_titles(engagements: DataFrame, share: float = 0.01) -> DataFrame:
     Views per title are a map-side-combined count (exact, one small row per
     title); the session total is one scalar taken from those counts.
     """
-    per_title = (
+    # One row per title, materialised once: the total and the filter both read it.
+    per_title = reliable_checkpoint(
         engagements.where(F.col("content_id").isNotNull())
         .groupBy(F.col("content_id").alias("ContentID"))
         .agg(F.count(F.lit(1)).alias("views"))
