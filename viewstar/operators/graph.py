@@ -75,36 +75,38 @@ def co_viewing_pairs(
     )
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def _edge_state(edges: DataFrame) -> tuple:
+    """Count and order-free checksum of an edge list, to see whether a round changed it."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "n").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex of an undirected edge list with the least vertex of its component.
 
-    Iterative min-label propagation: each round, a vertex takes the least
-    label among itself and its neighbours. Each round is two joins and an
-    aggregation; the labels are checkpointed to shared storage so lineage
-    stays one round deep and a lost executor recomputes one round only. The
-    loop stops when no label changes (checked with one count per round).
+    Alternates two steps until the edges no longer change. First every vertex
+    links its greater neighbours to its least neighbour, then its smaller ones.
+    Each round at least halves the length of paths in practice, so a chain of n
+    vertices takes about log n rounds, and what remains is one star per
+    component. Each round's edges are checkpointed to shared storage: lineage
+    stays one round deep. Rows with a null end are ignored.
     """
-    both_ways = edges.select(F.col(src).alias("v"), F.col(dst).alias("n")).unionByName(
-        edges.select(F.col(dst).alias("v"), F.col(src).alias("n"))
-    ).distinct()
-    both_ways = reliable_checkpoint(both_ways)
-    labels = reliable_checkpoint(
-        both_ways.groupBy("v").agg(F.least(F.min("n"), F.col("v")).alias("label"))
-    )
-    for _ in range(max_rounds):
-        offered = both_ways.join(labels.select(F.col("v").alias("n"), "label"), "n", "inner").groupBy(
-            "v"
-        ).agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        updated = reliable_checkpoint(updated)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
+    ends = edges.select(F.col(src).alias("v"), F.col(dst).alias("n")).dropna()
+    ends = reliable_checkpoint(ends.distinct())
+    current = ends.where("v != n").select(F.greatest("v", "n").alias("v"), F.least("v", "n").alias("n")).distinct()
+    before = None
+    while True:
+        both = current.unionByName(current.select(F.col("n").alias("v"), F.col("v").alias("n")))
+        least = both.groupBy("v").agg(F.least(F.min("n"), F.col("v")).alias("m"))
+        large = both.where("n > v").join(least, "v").select(F.col("n").alias("v"), F.col("m").alias("n")).distinct()
+        least = large.groupBy("v").agg(F.min("n").alias("m"))
+        small = large.join(least, "v").where("n != m").select(F.col("n").alias("v"), F.col("m").alias("n"))
+        current = reliable_checkpoint(small.unionByName(least.withColumnRenamed("m", "n")).distinct())
+        after = _edge_state(current)
+        if after == before:
             break
-    return labels
+        before = after
+    vertices = ends.select("v").union(ends.select("n")).distinct()
+    return vertices.join(current, "v", "left").select("v", F.coalesce("n", "v").alias("label"))
 
 
 def co_viewing_components(
