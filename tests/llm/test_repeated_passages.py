@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from viewstar.llm import repeated_passages as rp
 from viewstar.llm.repeated_passages import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,6 +52,20 @@ def test_matches_dictionary_of_windows(spark, size):
     assert result(remove_repeated_passages(df, size=size)) == expected(rows, size)
 
 
+def test_merged_sketches_hold_every_repeated_window_in_each_slice():
+    # More cells than one slice holds, and the parts of two tasks.
+    width = rp._SLICE_CELLS * 3 // 2
+    texts = [" ".join(f"{task % 2 * k % 3000}" for k in range(5000)) for task in (1, 3)]
+    parts = [b for t in texts for b in rp._count_windows(width, 4)(iter([pa.record_batch([pa.array([t])], ["text"])]))]
+    parts.sort(key=lambda b: b.column(0)[0].as_py())
+    assert len({b.column(0)[0].as_py() for b in parts}) == 3
+    merged = {r["slice"]: np.frombuffer(r["bits"], np.uint8) for b in rp._merge_counts(iter(parts)) for r in b.to_pylist()}
+    data = np.frombuffer(texts[0].encode(), np.uint8)
+    for row in rp._cells(rp._windows(data, np.array([0, len(data)]), 4)[3], width):
+        cells = row.astype(np.int64)
+        assert all(merged[c // rp._SLICE_CELLS][c % rp._SLICE_CELLS // 8] >> (c % 8) & 1 for c in cells.tolist())
+
+
 def test_odd_rows(spark):
     text = " ".join(f"t{i}" for i in range(30))
     rows = [(1, text, 7), (1, text, 7), (2, None, 8), (3, "", 9), (4, " \n ", 1), (None, text, 5), (5, "x " * 50, 2), (6, "a b", 3)]

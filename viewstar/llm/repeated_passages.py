@@ -104,10 +104,10 @@ def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 if current is not None:
                     yield done(current, counts)
                 current, counts = k, np.zeros(_SLICE_CELLS, np.uint8)
-            cells = np.cumsum(np.frombuffer(pa.decompress(blob, 4 * n, codec="zstd"), np.uint32))
-            again = np.diff(cells, prepend=-1) == 0
-            counts[cells[~again] - k * _SLICE_CELLS] += 1
-            counts[cells[again] - k * _SLICE_CELLS] += 1
+            cells = np.cumsum(np.frombuffer(pa.decompress(blob, 4 * n, codec="zstd"), np.uint32), dtype=np.int64)
+            again = np.r_[False, cells[1:] == cells[:-1]]
+            counts[cells[~again]] += 1
+            counts[cells[again]] += 1
             np.minimum(counts, 2, out=counts)
     if current is not None:
         yield done(current, counts)
