@@ -47,6 +47,8 @@ def test_matches_dictionary_of_windows(spark, size):
         for _ in range(rng.randrange(0, 7)):
             words += rng.choice(passages) if rng.random() < 0.6 else [f"é{rng.randrange(10**6)}"]
         rows.append((d * 3 - 40, rng.choice([" ", "\n", "\t  "]).join(words)))
+    rows.append((1000, "again " * 150))
+    rows.append((1001, "other " + "again " * 200))
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     assert result(remove_repeated_passages(df, size=size)) == expected(rows, size)

@@ -32,6 +32,8 @@ from viewstar.llm.words import find_words, mix, text_slices, window_hashes, word
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
+# Stuttering text keeps one least hash for long; its runs are cut at this length.
+RUN_WINDOWS = 32
 # Cells of the sketch per byte of text (about five per window) and at most: the
 # broadcast holds one bit per cell. In a corpus that outgrows the limit more
 # single windows reach the exact pass; a repeated one always does.
@@ -158,6 +160,8 @@ def _suspected_runs(bitmap, width: int, size: int):
                 first, windows = first[kept], windows[kept]
                 anchors = _least_of(window_hashes(hashes, gram, 2), size - gram + 1)[first]
                 begins = np.flatnonzero(np.r_[True, (np.diff(first) != 1) | (anchors[1:] != anchors[:-1]) | (np.diff(words.doc[first]) != 0)])
+                within = np.arange(len(first)) - np.repeat(begins, np.diff(np.r_[begins, len(first)]))
+                begins = np.flatnonzero(within % RUN_WINDOWS == 0)
                 n = np.diff(np.r_[begins, len(first)])
                 doc = row + words.doc[first[begins]]
                 place = first[begins] - np.searchsorted(words.doc, words.doc[first[begins]])
