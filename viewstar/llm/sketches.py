@@ -70,10 +70,10 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     an id share the next document, and as such only their text with the least
     hash counts. A lone document is its own next.
     """
+    # Both joins below take the same two columns by the same key, so the texts are shuffled once.
+    no_id = -(1 << 63)
     rows = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("key"),
-        F.col(id_col).alias("id"),
-        F.coalesce(text_col, F.lit("")).alias("body"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(no_id)).alias("key"), F.coalesce(text_col, F.lit("")).alias("body")
     )
     keys = rows.groupBy("key").agg(
         F.max(F.char_length("body")).alias("longest"), F.min(F.xxhash64("body")).alias("chosen"), F.count(F.lit(1)).alias("n")
@@ -94,7 +94,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     half = F.expr("char_length(body) div 2").cast("int")
     edited = F.concat(F.expr("substring(body, 1, char_length(body) - cast(char_length(body) div 2 as int))"), F.substring("head", F.lit(1), half))
     sketched = rows.join(heads, "key").select(
-        "id", F.char_length("body").cast("long").alias("n_chars"), edited.alias("edited"), sketch("body").alias("own"), "next_sketch"
+        F.nullif("key", F.lit(no_id)).alias("id"), F.char_length("body").cast("long").alias("n_chars"), edited.alias("edited"), sketch("body").alias("own"), "next_sketch"
     )
     compared = sketched.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", sketch("edited").alias("other"), "next_sketch")
     return compared.select(
