@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows
+from viewstar.functions.clock import clock_hour
 from viewstar.operators import approx, graph, ml, synthetic, users
 from viewstar.operators.dedup import LATEST_DELIVERY_SQL
 from viewstar.operators.sequence import assign_consecutive_keys
@@ -290,8 +291,8 @@ def test_dimension_rows_then_keyed_append(spark):
     from viewstar.sources.tables import dimension_from_rows
 
     # Made-up device records without keys, appended in two batches.
-    first = dimension_from_rows(spark, "devices", [("Android TV", "2.4.1", "WiFi"), ("Web Browser", "Chrome 120", "5G")])
-    second = dimension_from_rows(spark, "devices", [("iOS Mobile", "3.0.1", "WiFi")])
+    first = dimension_from_rows(spark, "devices", [("Projector", "7.0-beta", "LAN"), ("Car Display", "build 31", "Satellite")])
+    second = dimension_from_rows(spark, "devices", [("Wall Screen", "0.9", "LAN")])
     table = spark.createDataFrame([], first.schema)
     for batch in (first, second):
         greatest = table.agg(F.max("device_id")).first()[0] or 0
@@ -300,7 +301,7 @@ def test_dimension_rows_then_keyed_append(spark):
         )
         table = table.unionByName(keyed.select(*first.columns))
     assert sorted(r["device_id"] for r in table.collect()) == [1, 2, 3]
-    assert table.where(F.col("platform") == "iOS Mobile").first()["device_id"] == 3
+    assert table.where(F.col("platform") == "Wall Screen").first()["device_id"] == 3
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
@@ -363,16 +364,16 @@ def test_warehouse_append_matches_columns_by_name(spark):
     warehouse = Warehouse(spark, "viewstar_test_append", tempfile.mkdtemp(prefix="viewstar-app-")).create()
     # Made-up devices whose columns arrive in a different order than the table's.
     rows = spark.createDataFrame(
-        [("WiFi", "2.4.1", "Android TV", 1), ("5G", "Chrome 120", "Web Browser", 2)],
+        [("LAN", "7.0-beta", "Projector", 1), ("Satellite", "build 31", "Car Display", 2)],
         "connection_type string, app_version string, platform string, device_id long",
     )
     warehouse.append("devices", rows)
     warehouse.append("devices", rows.where("device_id = 2").withColumn("device_id", F.lit(3).cast("long")))
     stored = sorted(map(tuple, warehouse.table("devices").collect()))
     assert stored == [
-        (1, "Android TV", "2.4.1", "WiFi"),
-        (2, "Web Browser", "Chrome 120", "5G"),
-        (3, "Web Browser", "Chrome 120", "5G"),
+        (1, "Projector", "7.0-beta", "LAN"),
+        (2, "Car Display", "build 31", "Satellite"),
+        (3, "Car Display", "build 31", "Satellite"),
     ]
 
 
@@ -433,3 +434,40 @@ def test_changelog_writer_compacts_every_few_batches(spark):
     write(spark.createDataFrame(batches[3], schema), 3)  # a replayed batch changes nothing
     assert os.path.isdir(log + "_snapshots/upto=1") and os.path.isdir(log + "_snapshots/upto=3")
     assert sorted(map(tuple, latest_by_key(spark, log, ["k"]).collect())) == [(1, 2), (2, 5), (3, 2), (4, 1)]
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.createDataFrame([(k, k + 1) for k in range(150)] + [(900, 901), (950, 950)], "src long, dst long")
+    labels = {r["v"]: r["label"] for r in graph.connected_components(edges).collect()}
+    assert labels == {k: 0 for k in range(151)} | {900: 900, 901: 900, 950: 950}
+
+
+def test_no_segment_stays_empty_and_every_row_is_with_its_nearest(spark):
+    # Made-up points: three far apart and one heap, where a start may leave a segment empty.
+    points = [(k, float(x)) for k, x in enumerate([0] * 50 + [1, 1000, 2000])]
+    found = ml.kmeans_segments(spark.createDataFrame(points, "id long, x double"), "id", ["x"]).collect()
+    groups = {}
+    for r in found:
+        groups.setdefault(r["Segment"], []).append(points[r["id"]][1])
+    centres = {s: sum(v) / len(v) for s, v in groups.items()}
+    assert len(groups) == 4
+    assert all(abs(x - centres[s]) <= min(abs(x - c) for c in centres.values()) + 1e-9 for s, v in groups.items() for x in v)
+
+
+def test_recommendations_take_any_key_and_leave_out_watched_titles(spark):
+    far = 2**40
+    rows = [(far + u, far + t) for u in range(6) for t in range(5) if (u + t) % 5]
+    sessions = spark.createDataFrame(rows, "user_id long, content_id long")
+    found = ml.title_recommendations(sessions, sessions.select("content_id").distinct()).collect()
+    assert {r["UserID"] for r in found} == {far + u for u in range(6)}
+    assert not {(r["UserID"], r["ContentID"]) for r in found} & set(rows)
+
+
+def test_clock_hours_are_the_same_in_every_time_zone(spark):
+    moment = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-29 02:30:00' AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Prague")
+        assert moment.select(clock_hour("t")).first()[0] == datetime(2026, 3, 29, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -49,20 +50,19 @@ def test_december_forecast_error(spark, data_root):
     assert error <= 0.15
 
 
-def test_recommendations_beat_random_on_later_views(spark, data_root):
-    """Train on sessions before December; December views should hit the top 10 far above chance."""
+def test_recommendations_find_titles_watched_later(spark, data_root):
+    """Of the titles a viewer first watched in December, the ten recommended before should hold as many as the ten most popular."""
     t = Tables(spark, os.path.join(data_root, "sf0.01"))
     split = F.lit(date(2026, 12, 1)).cast("timestamp_ntz")
-    train = t.engagements.where(F.col("started_at") < split)
-    later = (
-        t.engagements.where(F.col("started_at") >= split)
-        .where(F.col("user_id").isNotNull() & F.col("content_id").isNotNull())
-        .select(F.col("user_id").alias("UserID"), F.col("content_id").alias("ContentID"))
-        .distinct()
-    )
-    recs = ml.title_recommendations(train, t.content).select("UserID", "ContentID")
-    scored_users = later.join(recs.select("UserID").distinct(), "UserID", "left_semi")
-    hits = scored_users.join(recs, ["UserID", "ContentID"], "inner").count()
-    hit_rate = hits / max(scored_users.count(), 1)
-    chance = 10 / t.content.count()
-    assert hit_rate >= 2 * chance
+    known = t.engagements.where("user_id IS NOT NULL").join(t.content, "content_id", "left_semi")
+    pairs = lambda df: {(r[0], r[1]) for r in df.select("user_id", "content_id").distinct().collect()}
+    before = pairs(known.where(F.col("started_at") < split))
+    first_later = pairs(known.where(F.col("started_at") >= split)) - before
+    viewers = {u for u, _ in before}
+    first_later = {p for p in first_later if p[0] in viewers}
+    recs = ml.title_recommendations(t.engagements.where(F.col("started_at") < split), t.content)
+    found = {(r["UserID"], r["ContentID"]) for r in recs.collect()}
+    assert not found & before
+    by_reach = [title for title, _ in Counter(title for _, title in before).most_common()]
+    popular = {(u, i) for u in viewers for i in [i for i in by_reach if (u, i) not in before][:10]}
+    assert len(found & first_later) >= 0.95 * len(popular & first_later)

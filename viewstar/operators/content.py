@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from viewstar.functions.pricing import as_revenue, is_free_tier, minutes_revenue
 from viewstar.functions.stats import pearson
 from viewstar.functions.text import collation_key, percent_label
+from viewstar.session import reliable_checkpoint
 
 
 def _views_per_title(engagements: DataFrame) -> DataFrame:
@@ -54,8 +55,10 @@ def _rank_within(df: DataFrame, partition: str) -> DataFrame:
     The window runs over the distinct view counts of each partition, not
     over its titles: k distinct counts need at least 1 + 2 + ... + k sessions,
     so a partition holds at most sqrt(2 x its sessions) values whatever the
-    catalogue size. The ranks are joined back null-safely.
+    catalogue size. The ranks are joined back null-safely. ``df`` has one row
+    per label and is materialised first, so the sessions behind it are read once.
     """
+    df = reliable_checkpoint(df)
     values = df.select(F.col(partition).alias("_p"), F.col("TotalViews").alias("_v")).distinct()
     window = Window.partitionBy("_p").orderBy(F.desc("_v"))
     ranks = values.withColumn("CategoryRank", F.row_number().over(window).cast("long"))

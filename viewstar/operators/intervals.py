@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewstar.functions.clock import clock_hour
 from viewstar.session import reliable_checkpoint
 
 MAX_PLAUSIBLE_MINUTES = 1440
@@ -35,14 +36,14 @@ def minutes_by_clock_hour(engagements: DataFrame) -> DataFrame:
     built-in ``sequence``; the overlap is measured in microseconds.
     """
     intervals = playing_intervals(engagements)
-    last_hour = F.date_trunc("hour", F.timestamp_add("MICROSECOND", F.lit(-1), F.col("end")))
+    last_hour = clock_hour(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("end")))
     hours = intervals.select(
         "start",
         "end",
         F.explode(
             F.sequence(
-                F.date_trunc("hour", F.col("start")).cast("timestamp_ntz"),
-                last_hour.cast("timestamp_ntz"),
+                clock_hour("start"),
+                last_hour,
                 F.expr("INTERVAL 1 HOUR"),
             )
         ).alias("HourStart"),

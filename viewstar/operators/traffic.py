@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewstar.functions.clock import clock_hour
 from viewstar.functions.keys import left_lookup
 from viewstar.functions.stats import truncated_mean
 from viewstar.functions.pricing import (
@@ -151,7 +152,7 @@ def hourly_traffic_by_platform(engagements: DataFrame, devices: DataFrame) -> Da
         devices.select("device_id", "platform"), "device_id", "left"
     )
     return joined.groupBy(
-        F.date_trunc("hour", F.col("started_at")).cast("timestamp_ntz").alias("HourStart"),
+        clock_hour("started_at").alias("HourStart"),
         F.col("platform").alias("Platform"),
     ).agg(
         F.count(F.lit(1)).cast("long").alias("Streams"),
@@ -170,23 +171,22 @@ def weekday_hour_heatmap(engagements: DataFrame) -> DataFrame:
         F.hour("started_at").alias("HourOfDay"),
         "watch_minutes",
     )
-    weekday = ((F.dayofweek("date") + 5) % 7 + 1).alias("Weekday")
-    cells = started.groupBy(weekday, "HourOfDay").agg(
-        F.count(F.lit(1)).cast("long").alias("Sessions"),
-        F.sum("watch_minutes").cast("long").alias("Minutes"),
+    by_hour = started.groupBy("date", "HourOfDay").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("watch_minutes").alias("minutes")
     )
-    days = (
-        started.select("date")
-        .distinct()
-        .groupBy(weekday)
-        .agg(F.count(F.lit(1)).cast("long").alias("DaysObserved"))
-    )
-    return cells.join(days, "Weekday", "inner").select(
-        F.col("Weekday").cast("int").alias("Weekday"),
-        F.col("HourOfDay").cast("int").alias("HourOfDay"),
-        "Sessions",
-        "Minutes",
-        "DaysObserved",
+    # One row per date, so that the dates of a weekday can be counted beside their hours.
+    by_date = by_hour.groupBy("date").agg(F.collect_list(F.struct("HourOfDay", "sessions", "minutes")).alias("hours"))
+    weekday = ((F.dayofweek("date") + 5) % 7 + 1).cast("int")
+    by_date = by_date.withColumn("Weekday", weekday)
+    counted = by_date.withColumn("days", F.count(F.lit(1)).over(Window.partitionBy("Weekday")))
+    return (
+        counted.select("Weekday", "days", F.inline("hours"))
+        .groupBy("Weekday", F.col("HourOfDay").cast("int").alias("HourOfDay"))
+        .agg(
+            F.sum("sessions").cast("long").alias("Sessions"),
+            F.sum("minutes").cast("long").alias("Minutes"),
+            F.max("days").cast("long").alias("DaysObserved"),
+        )
     )
 
 
@@ -197,17 +197,15 @@ def daily_growth_rates(engagements: DataFrame) -> DataFrame:
         .groupBy(F.to_date("started_at").alias("Date"))
         .agg(F.count(F.lit(1)).alias("TotalStreams"))
     )
-    previous = daily.select(
-        F.date_add("Date", 1).alias("Date"), F.col("TotalStreams").alias("PrevStreams")
-    )
-    return daily.join(previous, "Date", "left").select(
-        "Date",
-        F.col("TotalStreams").cast("long").alias("TotalStreams"),
-        F.col("PrevStreams").cast("long").alias("PrevStreams"),
-        (F.col("TotalStreams") - F.col("PrevStreams")).cast("long").alias("Change"),
-        ((F.col("TotalStreams") - F.col("PrevStreams")) / F.col("PrevStreams")).alias(
-            "GrowthRate"
-        ),
+    # Each day's count stands for itself and as the previous count of the day after.
+    none = F.lit(None).cast("long")
+    own = F.struct(F.col("Date"), F.col("TotalStreams"), none.alias("PrevStreams"))
+    after = F.struct(F.date_add("Date", 1).alias("Date"), none.alias("TotalStreams"), F.col("TotalStreams").alias("PrevStreams"))
+    both = daily.select(F.inline(F.array(own, after)))
+    days = both.groupBy("Date").agg(F.max("TotalStreams").alias("TotalStreams"), F.max("PrevStreams").alias("PrevStreams"))
+    change = F.col("TotalStreams") - F.col("PrevStreams")
+    return days.where(F.col("TotalStreams").isNotNull()).select(
+        "Date", "TotalStreams", "PrevStreams", change.alias("Change"), (change / F.col("PrevStreams")).alias("GrowthRate")
     )
 
 
@@ -218,20 +216,16 @@ def rolling_weekly_active_users(engagements: DataFrame) -> DataFrame:
         .select("user_id", F.to_date("started_at").alias("day"))
         .distinct()
     )
-    daily = active_days.groupBy(F.col("day").alias("Date")).agg(
-        F.count(F.lit(1)).alias("DailyActive")
-    )
-    # Each active day counts toward the seven windows that end on it and the
-    # six days after it.
-    spread = active_days.select(
-        "user_id", F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("Date")
+    # An active day counts for itself and the six days after it, but only up to the viewer's
+    # next active day, so each viewer counts once per date.
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    last = F.least(F.date_add("day", 6), F.date_sub(F.coalesce(following, F.date_add("day", 7)), 1))
+    covered = active_days.withColumn("last", last).select("day", F.explode(F.sequence("day", "last")).alias("Date"))
+    weekly = covered.groupBy("Date").agg(
+        F.count_if(F.col("day") == F.col("Date")).alias("DailyActive"), F.count(F.lit(1)).alias("WeeklyActive")
     )
-    weekly = spread.groupBy("Date").agg(F.count_distinct("user_id").alias("WeeklyActive"))
-    return daily.join(weekly, "Date", "inner").select(
-        "Date",
-        F.col("DailyActive").cast("long").alias("DailyActive"),
-        F.col("WeeklyActive").cast("long").alias("WeeklyActive"),
-        (F.col("DailyActive") / F.col("WeeklyActive")).alias("Stickiness"),
+    return weekly.where(F.col("DailyActive") > 0).select(
+        "Date", "DailyActive", "WeeklyActive", (F.col("DailyActive") / F.col("WeeklyActive")).alias("Stickiness")
     )
 
 

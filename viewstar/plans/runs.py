@@ -35,6 +35,9 @@ from viewstar.sources import jdbc
 from viewstar.sources.tables import Tables
 from viewstar.sources.warehouse import Warehouse
 
+# Keys in each range that a parallel database read takes.
+USERS_PER_READ = 1_000_000
+
 # Evaluation period of the forecast: train on October and November, forecast December.
 FORECAST_TRAIN = (date(2026, 10, 1), date(2026, 11, 30))
 FORECAST_HORIZON = (date(2026, 12, 1), date(2026, 12, 31))
@@ -386,7 +389,8 @@ def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
     jdbc.write_jdbc(source, url, "USERS", driver=driver)
     low, high = jdbc.key_bounds(source, "user_id")
-    read_back = jdbc.read_jdbc_partitioned(spark, url, "USERS", "user_id", low, high + 1, 8, driver=driver)
+    ranges = max(1, (high + 1 - low) // USERS_PER_READ)
+    read_back = jdbc.read_jdbc_partitioned(spark, url, "USERS", "user_id", low, high + 1, ranges, driver=driver)
     return read_back.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["users"].fields])
 
 
