@@ -70,7 +70,6 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     an id share the next document, and as such only their text with the least
     hash counts. A lone document is its own next.
     """
-    # Both joins below take the same two columns by the same key, so the texts are shuffled once.
     no_id = -(1 << 63)
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(no_id)).alias("key"), F.coalesce(text_col, F.lit("")).alias("body")
