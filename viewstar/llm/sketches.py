@@ -83,8 +83,9 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         ((F.col("place") + 1) % F.lit(max(total, 1))).alias("place"), F.col("key").alias("follows"), (F.col("longest") / 2).cast("int").alias("wanted")
     )
     order = placed.select("key", "place", "chosen").join(before, "place").drop("place")
-    # Only the characters that the document before needs travel on.
-    heads = rows.join(order, "key").where(F.xxhash64("body") == F.col("chosen"))
+    # Only the characters that the document before needs travel on. No hash is below
+    # the chosen one; "<=" keeps it out of the join keys, so both joins share one shuffle of the texts.
+    heads = rows.join(order, "key").where(F.xxhash64("body") <= F.col("chosen"))
     heads = heads.select(
         F.col("follows").alias("key"), F.expr("substring(body, 1, wanted)").alias("head"), sketch("body").alias("next_sketch")
     )
