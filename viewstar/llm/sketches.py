@@ -71,10 +71,10 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hash counts. A lone document is its own next.
     """
     no_id = -(1 << 63)
-    rows = docs.select(
+    texts = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(no_id)).alias("key"), F.coalesce(text_col, F.lit("")).alias("body")
     )
-    keys = rows.groupBy("key").agg(
+    keys = texts.groupBy("key").agg(
         F.max(F.char_length("body")).alias("longest"), F.min(F.xxhash64("body")).alias("chosen"), F.count(F.lit(1)).alias("n")
     )
     placed = assign_consecutive_keys(keys, ["key"], "place", start=0)
@@ -83,18 +83,20 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         ((F.col("place") + 1) % F.lit(max(total, 1))).alias("place"), F.col("key").alias("follows"), (F.col("longest") / 2).cast("int").alias("wanted")
     )
     order = placed.select("key", "place", "chosen").join(before, "place").drop("place")
+    # Each text is sketched once, before the shuffle, and compared on both sides of it.
+    rows = texts.withColumn("own", sketch("body"))
     # Only the characters that the document before needs travel on. No hash is below
     # the chosen one; "<=" keeps it out of the join keys, so both joins share one shuffle of the texts.
     heads = rows.join(order, "key").where(F.xxhash64("body") <= F.col("chosen"))
     heads = heads.select(
-        F.col("follows").alias("key"), F.expr("substring(body, 1, wanted)").alias("head"), sketch("body").alias("next_sketch")
+        F.col("follows").alias("key"), F.expr("substring(body, 1, wanted)").alias("head"), F.col("own").alias("next_sketch")
     )
     if (repeated or 0) > 1:
         heads = heads.dropDuplicates(["key"])
     half = F.expr("char_length(body) div 2").cast("int")
     edited = F.concat(F.expr("substring(body, 1, char_length(body) - cast(char_length(body) div 2 as int))"), F.substring("head", F.lit(1), half))
     sketched = rows.join(heads, "key").select(
-        F.nullif("key", F.lit(no_id)).alias("id"), F.char_length("body").cast("long").alias("n_chars"), edited.alias("edited"), sketch("body").alias("own"), "next_sketch"
+        F.nullif("key", F.lit(no_id)).alias("id"), F.char_length("body").cast("long").alias("n_chars"), edited.alias("edited"), "own", "next_sketch"
     )
     compared = sketched.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", sketch("edited").alias("other"), "next_sketch")
     return compared.select(
