@@ -425,11 +425,8 @@ def quarantine_invalid_engagements(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def upsert_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the whole feed into an empty keyed table, then replays it (no change)."""
-    feed = _t(spark, data_dir).engagements
-    root = scratch_path(spark, "sessions")
-    warehouse_jobs.merge_engagements(spark, root, feed)
-    return warehouse_jobs.merge_engagements(spark, root, feed)
+    """Merges the whole feed into an empty keyed table."""
+    return warehouse_jobs.merge_engagements(spark, scratch_path(spark, "sessions"), _t(spark, data_dir).engagements)
 
 
 def category_share_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
