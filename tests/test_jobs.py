@@ -393,6 +393,29 @@ def test_warehouse_append_matches_columns_by_name(spark):
     ]
 
 
+def test_append_numbers_keyless_rows_and_refuses_broken_ones(spark):
+    # Accounts and sessions made up for this test.
+    warehouse = Warehouse(spark, "append_rules", tempfile.mkdtemp(prefix="viewstar-wh-")).create(reset=True)
+    users = spark.createDataFrame([("18-24",), ("55+",)], "age_group string")
+    for column in ("gender", "tier", "country", "acquisition_source"):
+        users = users.withColumn(column, F.lit(None).cast("string"))
+    warehouse.append("users", users)
+    warehouse.append("users", users)
+    assert sorted(r["user_id"] for r in warehouse.table("users").collect()) == [1, 2, 3, 4]
+
+    def session(user_id):
+        empty = {f.name: F.lit(None).cast(f.dataType) for f in warehouse.table("engagements").schema if f.name != "engagement_id"}
+        return spark.range(1).select(*[c.alias(n) for n, c in empty.items()]).withColumn("user_id", F.lit(user_id))
+
+    warehouse.append("engagements", session(4))
+    taken = users.withColumn("user_id", F.lit(9)).limit(1).unionByName(users.withColumn("user_id", F.lit(4)).limit(1))
+    overlong = users.withColumn("age_group", F.lit("x" * 21))
+    for name, rows in (("engagements", session(5)), ("users", taken), ("users", overlong)):
+        with pytest.raises(ValueError, match="nothing was appended"):
+            warehouse.append(name, rows)
+    assert warehouse.table("users").count() == 4 and warehouse.table("engagements").count() == 1
+
+
 def test_conform_turns_values_that_do_not_fit_into_null(spark):
     from viewstar.operators.integrity import conform
 

@@ -13,3 +13,8 @@ def clock_hour(moment: str | Column) -> Column:
     clock changes skip.
     """
     return F.timestamp_add("HOUR", F.hour(moment), F.to_date(moment).cast("timestamp_ntz"))
+
+
+def clock_minute(moment: str | Column) -> Column:
+    """The start of the minute of a zone-less timestamp, the same in any session time zone."""
+    return F.timestamp_add("MINUTE", F.minute(moment), clock_hour(moment))

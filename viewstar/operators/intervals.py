@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewstar.functions.clock import clock_hour
+from viewstar.functions.clock import clock_hour, clock_minute
 from viewstar.session import reliable_checkpoint
 
 MAX_PLAUSIBLE_MINUTES = 1440
@@ -92,7 +92,7 @@ def peak_concurrent_streams(engagements: DataFrame) -> DataFrame:
     per_instant = reliable_checkpoint(
         events.groupBy("t")
         .agg(F.sum("delta").alias("delta"))
-        .withColumn("bucket", F.date_trunc("minute", F.col("t")).cast("timestamp_ntz"))
+        .withColumn("bucket", clock_minute("t"))
     )
     bucket_totals = per_instant.groupBy("bucket").agg(F.sum("delta").alias("total"))
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

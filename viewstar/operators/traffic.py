@@ -233,7 +233,7 @@ def weekly_retention_cohorts(engagements: DataFrame) -> DataFrame:
     """Share of each first-week cohort that watches again in each later week."""
     active_weeks = (
         engagements.where(F.col("started_at").isNotNull() & F.col("user_id").isNotNull())
-        .select("user_id", F.to_date(F.date_trunc("week", F.col("started_at"))).alias("week"))
+        .select("user_id", F.trunc(F.to_date("started_at"), "week").alias("week"))
         .distinct()
     )
     # Per viewer at most one row per week remains, so this window is bounded

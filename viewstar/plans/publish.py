@@ -13,12 +13,13 @@ from viewstar.operators.traffic import daily_traffic, prime_time_revenue
 from viewstar.operators.users import churn_features
 from viewstar.sources.csv_export import export_csv
 
-# View name, export file, and the sort order of the export (None: unordered).
+# View name, export file, sort order of the export (None: unordered), and whether
+# the report is small at any data size (a row per hour or date) and goes in one part file.
 REPORT_VIEWS = (
-    ("v_ContentPerformance", "content_report.csv", ["Category", "CategoryRank", "Title"]),
-    ("v_UserChurnFeatures", "ai_features.csv", None),
-    ("v_PrimeTimeAnalytics", "prime_time_revenue.csv", ["HourOfDay"]),
-    ("v_DailyTraffic", "daily_growth.csv", ["Date"]),
+    ("v_ContentPerformance", "content_report.csv", ["Category", "CategoryRank", "Title"], False),
+    ("v_UserChurnFeatures", "ai_features.csv", None, False),
+    ("v_PrimeTimeAnalytics", "prime_time_revenue.csv", ["HourOfDay"], True),
+    ("v_DailyTraffic", "daily_growth.csv", ["Date"], True),
 )
 
 
@@ -67,9 +68,8 @@ def export_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     out_dir = out_dir.rstrip("/")
     run = uuid.uuid4().hex
     rows = []
-    for view, file_name, order in REPORT_VIEWS:
+    for view, file_name, order, single in REPORT_VIEWS:
         df = read_view(spark, view)
-        single = view != "v_UserChurnFeatures"
         written = export_csv(df, f"{out_dir}/runs/{run}/{file_name}", order_by=order, single_file=single)
         rows.append((file_name, written))
     marker = spark.createDataFrame([(run, time.time_ns())], "run string, sequence long")

@@ -28,15 +28,14 @@ CSV_OPTIONS = {
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = False) -> int:
     """Write ``df`` as CSV to the new folder ``path``; return the number of data rows written.
 
-    ``order_by`` sorts the output (one sorted part file); ``single_file``
-    writes one part file without sorting. The row count is taken by reading
-    the written files back, which also proves they parse.
+    ``order_by`` sorts the output, over as many part files as its size asks
+    for; the files in name order hold the rows in order. ``single_file`` puts
+    all rows in one part file, for results of bounded size only. The row count
+    is taken by reading the written files back, which also proves they parse.
     """
-    out = df
+    out = df.repartition(1) if single_file else df
     if order_by:
-        out = out.repartition(1).sortWithinPartitions(*order_by)
-    elif single_file:
-        out = out.coalesce(1)
+        out = out.sortWithinPartitions(*order_by) if single_file else out.orderBy(*order_by)
     out.write.mode("error").options(**CSV_OPTIONS).csv(path)
     return read_csv(df.sparkSession, path, df.schema).count()
 

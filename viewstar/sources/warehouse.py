@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewstar.session import path_exists
-from viewstar.schema import SCHEMAS, STAR_TABLES, WAREHOUSE_ENGAGEMENTS
+from viewstar.operators.integrity import flag_missing_reference, flag_repeated_key, length_ok
+from viewstar.operators.sequence import assign_consecutive_keys
+from viewstar.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, STAR_TABLES, WAREHOUSE_ENGAGEMENTS
+from viewstar.session import path_exists, reliable_checkpoint
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     name: (WAREHOUSE_ENGAGEMENTS if name == "engagements" else SCHEMAS[name])
@@ -104,10 +106,29 @@ class Warehouse:
         return self.spark.table(f"{self.database}.{name}")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append ``rows`` to table ``name``, matching columns by name."""
-        version = self.current_version()
-        ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
-        ordered.write.mode("append").parquet(self._version_path(version, name))
+        """Append ``rows`` to table ``name``, matching columns by name.
+
+        Rows without the key column are numbered after the greatest key. Nothing
+        is written if any key is null, repeated or taken, a reference has no
+        parent row or a text exceeds its declared length; ValueError says how
+        many rows are at fault.
+        """
+        key, schema, stored = PRIMARY_KEYS[name], TABLE_SCHEMAS[name], self.table(name)
+        if key not in rows.columns:
+            greatest = stored.agg(F.max(key)).first()[0] or 0
+            rows = assign_consecutive_keys(rows, [c for c in schema.fieldNames() if c != key], key, greatest + 1)
+        # Written once, so that the rows checked are the rows appended.
+        rows = reliable_checkpoint(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+        checked = flag_missing_reference(flag_repeated_key(rows, key, "_repeated"), key, stored, key, "_new")
+        bad = F.col("_repeated") | ~F.col("_new") | ~length_ok(name)
+        for child, column, parent, parent_key in FOREIGN_KEYS:
+            if child == name:
+                checked = flag_missing_reference(checked, column, self.table(parent), parent_key, f"_no_{column}")
+                bad = bad | F.col(f"_no_{column}")
+        refused = checked.where(bad).count()
+        if refused:
+            raise ValueError(f"{refused} rows break a key, reference or length rule of {name}; nothing was appended")
+        rows.write.mode("append").parquet(self._version_path(self.current_version(), name))
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
 
