@@ -21,12 +21,14 @@ def primary_key_violations(df: DataFrame, table_name: str, key: str | None = Non
     """Key values that are null or held by more than one row.
 
     ``rows`` counts the rows holding the value, ``versions`` the distinct
-    rows among them (all columns compared, nulls equal). Rows are made
-    distinct first, so a key repeated by a third of the table is reduced
-    map-side before any shuffle by key.
+    rows among them (all columns compared, nulls equal). Rows of one key are
+    compared by a 64-bit hash, so only keys and hashes are shuffled, and equal
+    rows are reduced map-side before.
     """
     key = key or df.columns[0]
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # The hash skips nulls, so the null flags are part of what is hashed.
+    contents = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    distinct_rows = df.groupBy(key, contents.alias("_contents")).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct_rows.groupBy(key).agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
@@ -105,14 +107,21 @@ def length_ok(table_name: str) -> Column:
     return reduce(lambda a, b: a & b, checks, F.lit(True))
 
 
+def _spread_by(df: DataFrame) -> list[Column]:
+    """What null references are spread by: the key, and the input partition where that is null too.
+
+    Taking no other column leaves the rest out of the scan and the shuffle.
+    """
+    return [F.col(df.columns[0]), F.spark_partition_id()]
+
+
 def flag_missing_reference(child: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the row's non-null ``column`` matches no parent row.
 
     Null references get a join key that matches nothing and is spread over
     many buckets, so a mostly-null column does not skew the join.
     """
-    row_hash_inputs = [F.col(c) for c in child.columns]
-    keyed = child.withColumn("_ref", child_join_key(F.col(column), *row_hash_inputs))
+    keyed = child.withColumn("_ref", child_join_key(F.col(column), *_spread_by(child)))
     parents = (
         parent.select(F.col(parent_key).alias("_pk"))
         .where(F.col("_pk").isNotNull())
@@ -135,7 +144,7 @@ def flag_repeated_key(df: DataFrame, key: str, flag: str) -> DataFrame:
         .where(F.col("_n") > 1)
         .select(parent_join_key(F.col("_k")).alias("_ref"), F.lit(True).alias("_dup"))
     )
-    keyed = df.withColumn("_ref", child_join_key(F.col(key), *[F.col(c) for c in df.columns]))
+    keyed = df.withColumn("_ref", child_join_key(F.col(key), *_spread_by(df)))
     return (
         keyed.join(counts, "_ref", "left")
         .withColumn(flag, F.col(key).isNull() | F.col("_dup").isNotNull())
