@@ -98,9 +98,9 @@ def test_heavy_hitters_and_quantiles(spark, data_root, dataset):
         for q, name in ((0.5, "Median"), (0.9, "P90")):
             v = row[name]
             assert v in sample
-            share = sum(1 for x in sample if x <= v) / len(sample)
-            below = sum(1 for x in sample if x < v) / len(sample)
-            assert abs(share - q) <= 0.01 or below <= q <= share + 0.01
+            # No other value's share of sessions up to it comes nearer.
+            distance = {m: abs(sum(1 for x in sample if x <= m) / len(sample) - q) for m in set(sample)}
+            assert distance[v] <= min(distance.values()) + 1e-12
 
 
 def test_synthetic_engagements_are_reproducible_and_follow_distributions(spark, data_root):

@@ -15,7 +15,7 @@ the rule needs no window and aggregates partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewstar.schema import ENGAGEMENTS
@@ -32,13 +32,17 @@ TIE_BREAK = (
 )
 
 
-def _pick(engagements: DataFrame, aggregate) -> DataFrame:
+def _pick(engagements: DataFrame, aggregate, *within: Column) -> DataFrame:
     ordered = F.struct("received_at", *TIE_BREAK)
-    chosen = engagements.groupBy("engagement_id").agg(aggregate(ordered).alias("row"))
-    return chosen.select(
-        "engagement_id",
-        *[F.col(f"row.{name}").alias(name) for name in ENGAGEMENTS.fieldNames() if name != "engagement_id"],
-    ).select(*ENGAGEMENTS.fieldNames())
+    chosen = engagements.groupBy("engagement_id", *within).agg(aggregate(ordered).alias("row"))
+    kept = [name for name in chosen.columns if name not in ("engagement_id", "row")]
+    columns = [F.col(name) if name == "engagement_id" else F.col(f"row.{name}") for name in ENGAGEMENTS.fieldNames()]
+    return chosen.select(*columns, *kept)
+
+
+def latest_delivery_per(engagements: DataFrame, group: Column) -> DataFrame:
+    """One row per engagement_id and value of ``group``, which is kept: the latest delivery in it."""
+    return _pick(engagements, F.max, group)
 
 
 def latest_delivery(engagements: DataFrame) -> DataFrame:

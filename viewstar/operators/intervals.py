@@ -10,50 +10,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewstar.functions.clock import clock_hour, clock_minute
+from viewstar.functions.clock import clock_hour, clock_minute, elapsed_micros
 from viewstar.session import reliable_checkpoint
 
 MAX_PLAUSIBLE_MINUTES = 1440
 _MICROS_PER_MINUTE = 60_000_000.0
 
 
-def playing_intervals(engagements: DataFrame) -> DataFrame:
-    """(start, end) of every plausible session, repeats kept."""
+def playing_intervals(engagements: DataFrame, *keep: str) -> DataFrame:
+    """(start, end) of every plausible session, repeats kept, after the columns ``keep``."""
     minutes = F.col("watch_minutes")
     plausible = engagements.where(
         F.col("started_at").isNotNull() & (minutes > 0) & (minutes <= MAX_PLAUSIBLE_MINUTES)
     )
     return plausible.select(
+        *keep,
         F.col("started_at").alias("start"),
         F.timestamp_add("MINUTE", minutes, F.col("started_at")).alias("end"),
     )
 
 
-def minutes_by_clock_hour(engagements: DataFrame) -> DataFrame:
-    """Minutes watched in each clock hour, splitting sessions across the hours they span.
+def hour_slices(intervals: DataFrame) -> DataFrame:
+    """Each interval cut at the clock hours: one row per hour (at most 25) that it overlaps.
 
-    Every interval is exploded into the (at most 25) hours it overlaps with
-    built-in ``sequence``; the overlap is measured in microseconds.
+    ``HourStart`` is the hour, ``start`` and ``end`` the part of the interval inside it.
     """
-    intervals = playing_intervals(engagements)
     last_hour = clock_hour(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("end")))
-    hours = intervals.select(
-        "start",
-        "end",
-        F.explode(
-            F.sequence(
-                clock_hour("start"),
-                last_hour,
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("HourStart"),
-    )
+    hours = F.sequence(clock_hour("start"), last_hour, F.expr("INTERVAL 1 HOUR"))
     hour_end = F.timestamp_add("HOUR", F.lit(1), F.col("HourStart"))
-    overlap = F.timestamp_diff(
-        "MICROSECOND", F.greatest(F.col("start"), F.col("HourStart")), F.least(F.col("end"), hour_end)
+    return intervals.withColumn("HourStart", F.explode(hours)).withColumns(
+        {"start": F.greatest("start", "HourStart"), "end": F.least(F.col("end"), hour_end)}
     )
-    return hours.groupBy("HourStart").agg(
-        (F.sum(overlap) / F.lit(_MICROS_PER_MINUTE)).alias("WatchedMinutes"),
+
+
+def minutes_by_clock_hour(engagements: DataFrame) -> DataFrame:
+    """Minutes watched in each clock hour, splitting sessions across the hours they span."""
+    slices = hour_slices(playing_intervals(engagements))
+    return slices.groupBy("HourStart").agg(
+        (F.sum(elapsed_micros(F.col("start"), F.col("end"))) / F.lit(_MICROS_PER_MINUTE)).alias("WatchedMinutes"),
         F.count(F.lit(1)).cast("long").alias("Sessions"),
     )
 

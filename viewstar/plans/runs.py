@@ -16,19 +16,24 @@ from pyspark.sql import functions as F
 from viewstar.operators import (
     ads,
     approx,
+    churn_drivers as drivers,
+    completion,
     content,
+    dashboard,
     graph,
     integrity,
     intervals,
     ml,
     quality,
+    restatements,
     sequence,
+    sharing,
     synthetic,
     traffic,
     users,
     visits,
 )
-from viewstar.plans import churn, publish, warehouse_jobs
+from viewstar.plans import churn, feed_load, publish, warehouse_jobs
 from viewstar.schema import SCHEMAS, STAR_TABLES
 from viewstar.session import scratch_path
 from viewstar.sources import jdbc
@@ -449,3 +454,42 @@ def visit_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_fill_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return ads.ad_fill_rate_by_day(t.ad_impressions, t.engagements, t.users)
+
+
+def account_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sharing.account_sharing(_t(spark, data_dir).engagements)
+
+
+def title_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return completion.title_completion(t.content, t.engagements, t.title_runtimes)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return restatements.revenue_restatements(t.engagements, t.users)
+
+
+def dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return dashboard.dashboard_filter_totals(t.engagements, t.users, t.content)
+
+
+def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return drivers.churn_drivers(t.users, t.engagements, t.churn_outcomes)
+
+
+def append_checked_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends the whole feed, without its keys, to a new session table."""
+    t = _t(spark, data_dir)
+    return feed_load.append_checked_batches(
+        spark, scratch_path(spark, "sessions"), t.engagements, t.users, t.content, t.devices
+    )
+
+
+def load_warehouse_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return feed_load.load_warehouse_from_feed(
+        spark, {name: getattr(t, name) for name in STAR_TABLES}, _fresh_warehouse(spark), scratch_path(spark, "quarantine")
+    )

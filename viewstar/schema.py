@@ -83,6 +83,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "churn_outcomes": CHURN_OUTCOMES,
 }
 
+# Runtimes come from the title catalogue's owner, beside the player's feed.
+TITLE_RUNTIMES = T.StructType(
+    [
+        T.StructField("content_id", T.LongType()),
+        T.StructField("runtime_minutes", T.IntegerType()),
+    ]
+)
+
+# Every table that can be read: the feed's six and the runtimes.
+READABLE = SCHEMAS | {"title_runtimes": TITLE_RUNTIMES}
+
 # The five star-schema tables of the warehouse, in load order (parents first).
 STAR_TABLES = ("users", "content", "devices", "engagements", "ad_impressions")
 

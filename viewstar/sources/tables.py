@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewstar.schema import SCHEMAS
+from viewstar.schema import READABLE, SCHEMAS
 
 
 def table_path(location: str, name: str) -> str:
@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     Column pruning and filter pushdown reach this scan because reports are
     plain DataFrame plans on top of it.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
+    return spark.read.schema(READABLE[name]).parquet(table_path(location, name))
 
 
 class Tables:
@@ -29,7 +29,7 @@ class Tables:
         self.location = location
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in READABLE:
             return read_table(self.spark, self.location, name)
         raise AttributeError(name)
 
