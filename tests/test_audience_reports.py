@@ -10,6 +10,7 @@ import pytest
 
 from viewstar.operators.churn_drivers import churn_drivers
 from viewstar.operators.completion import title_completion
+from viewstar.operators.intervals import minutes_by_clock_hour
 from viewstar.operators.restatements import revenue_restatements
 from viewstar.operators.sharing import account_sharing
 from viewstar.plans.feed_load import append_checked_batches, load_warehouse_from_feed
@@ -160,3 +161,17 @@ def test_a_quarantined_title_takes_its_sessions_and_ads_along(spark):
     ]
     loaded = {name: warehouse.table(name).count() for name in tables}
     assert loaded == {"users": 1, "content": 1, "devices": 1, "engagements": 2, "ad_impressions": 1}
+
+
+def test_minutes_across_a_clock_change_are_the_same_in_every_time_zone(spark):
+    skipped = datetime(2026, 3, 29, 2, 30)  # the clocks in Prague go from 02:00 to 03:00
+    played = sessions(spark, [session(1, start=skipped), session(2, device=2, start=skipped)])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Prague")
+        hours = sorted(tuple(r) for r in minutes_by_clock_hour(played).collect())
+        shared = [tuple(r) for r in account_sharing(played).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours == [(datetime(2026, 3, 29, 2), 60.0, 2), (datetime(2026, 3, 29, 3), 60.0, 2)]
+    assert shared == [(1, 2, skipped, 60.0)]
