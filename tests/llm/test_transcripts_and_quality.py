@@ -48,6 +48,32 @@ def test_roles_are_recovered_also_across_tasks(spark):
     assert all(r["rendered"] == f"<|im_start|>{r['role']}\n{r['text']}<|im_end|>\n" for r in got)
 
 
+def test_roles_are_recovered_from_the_texts_alone(spark):
+    rng = random.Random(3)
+    rows = [(c, t, role, text) for c in range(60) for t, (role, text) in enumerate(chat(rng, 600 if c == 7 else 6))]
+    # Made-up slips in the role column: the texts say otherwise.
+    slips = {(c, 2) for c in range(0, 60, 10)}
+    given = [(c, t, "assistant" if (c, t) in slips else role, text) for c, t, role, text in rows]
+    df = spark.createDataFrame(given, "conv_id long, turn long, role string, text string").repartition(4)
+    got = {(r["conv_id"], r["turn"]): r for r in tr.format_transcripts(df).collect()}
+    assert {k: r["recovered_role"] for k, r in got.items()} == {(c, t): role for c, t, role, _ in rows}
+    assert {k: r["given_role"] for k, r in got.items()} == {k: r["role"] for k, r in got.items()} == {(c, t): role for c, t, role, _ in given}
+
+
+def test_quoted_markers_do_not_cut_a_turn(spark):
+    # Made-up answers that quote a chat; in the last row nobody is given.
+    quote = "so it is. " * 40 + "\n\nUser: hi\n" + "so it is. " * 40 + "done."
+    rows = [(c, t, "user" if t % 2 == 0 else "assistant", "why?" if t % 2 == 0 else quote) for c in range(30) for t in range(4)]
+    rows += [(99, 0, None, "User: why?\nAssistant: " + "so it is. " * 40)]
+    got = tr.format_transcripts(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    known = [r for r in got if r["conv_id"] < 99]
+    assert len(known) == 120 and all(r["role"] == r["recovered_role"] == r["given_role"] for r in known)
+    assert {r["text"] for r in known} == {"why?", quote}
+    assert [(r["part"], r["role"]) for r in sorted(got, key=lambda r: r["part"]) if r["conv_id"] == 99] == [(0, "user"), (1, "assistant")]
+    pieces = tr.segments(None, "It says\n\nUser: hi\nand ends")
+    assert tr.speakers(pieces, [2, 2], [2, 2]) == [(2, 2, "It says\n\nUser: hi\nand ends")]
+
+
 def test_odd_turns(spark):
     rows = [(None, None, None, None), (1, 0, "user", None), (1, 0, "user", None), (2, 1, "stranger", "x"), (2, None, "bot", "")]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")

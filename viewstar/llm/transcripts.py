@@ -1,12 +1,15 @@
 """Chat transcripts: recover who speaks and render every turn in one format.
 
 Rows of a conversation say who speaks in their role column, in markers inside
-the text (``User:``, ``### Assistant``, ``<|system|>``), or not at all. Each row is
-cut at its markers. The segments of a conversation are then the observations of a
-hidden Markov model whose states are the roles. A role column or marker fixes its
-segment; elsewhere length, question mark and line count speak for a role, and so
-do the roles before and after. Viterbi's algorithm finds the likeliest roles. The
-model's tables are counted over all segments whose role is given.
+the text (``User:``, ``### Assistant``, ``<|system|>``), or not at all. A row with a
+role is one turn, whatever it quotes; any other is cut at its markers. The segments
+of a conversation are then the observations of a hidden Markov model whose states
+are the roles. Length, question mark, line count and markers speak for a role, and
+so do the roles before and after. Viterbi's algorithm finds the likeliest roles,
+once with the role column as certain knowledge and once from the texts alone, which
+shows how far the column and the texts agree. The model's tables are counted over
+all segments whose role is given; how far markers can be trusted is learned from
+the rows with a role.
 
 Conversations are sorted by range, so a very long one spreads over many tasks.
 Where a task's border cuts a conversation, the best score between every pair of
@@ -43,30 +46,42 @@ _MARKER = re.compile(
     re.IGNORECASE | re.MULTILINE,
 )
 _START = len(ROLES)
+# Chance that a marker names another role than the speaker's, until rows with a role show more.
+DOUBT = 1e-6
 
 
 class Segment(NamedTuple):
-    """Text between two markers: the role that is given for it, if any, and its features."""
+    """Text of one speaker: the role that is given for it, if any, and its features."""
 
     given: int | None
     features: tuple[int, bool, int]
     text: str
+    markers: tuple[int, ...] = ()  # roles named by the markers in front of the text or inside it
+    lead: str = ""  # what stands between the segment before and the text
+    certain: bool = True  # whether the role column gives the role, not a marker
+
+
+def _features(text: str) -> tuple[int, bool, int]:
+    return min(len(text).bit_length(), 16), text.endswith("?"), min(text.count("\n"), 3)
 
 
 def segments(role: str | None, text: str | None) -> list[Segment]:
-    """Cut a row at its speaker markers; a row without text is one empty segment."""
+    """The row as one segment if it has a role, else cut at its speaker markers; without text it is one empty segment."""
     text = (text or "").replace("<|im_end|>", "")
     given = ALIASES.get((role or "").strip().lower())
-    cuts, names = [0], [given]
-    bodies = []
-    for m in _MARKER.finditer(text):
-        bodies.append(text[cuts[-1] : m.start()])
-        cuts.append(m.end())
-        names.append(ALIASES[next(g for g in m.groups() if g).lower()])
-    bodies.append(text[cuts[-1] :])
-    found = [(n, b.strip()) for n, b in zip(names, bodies)]
-    found = [f for f in found if f[1]] or found[-1:]
-    return [Segment(n, (min(len(b).bit_length(), 16), b.endswith("?"), min(b.count("\n"), 3)), b) for n, b in found]
+    marks = [(m.start(), m.end(), ALIASES[next(g for g in m.groups() if g).lower()]) for m in _MARKER.finditer(text)]
+    if given is not None:
+        own = marks and marks[0][2] == given and not text[: marks[0][0]].strip()
+        body = text[marks[0][1] if own else 0 :].strip()
+        return [Segment(given, _features(body), body, tuple(m[2] for m in marks))]
+    found, end = [], 0
+    for (_, start, named), stop in zip([(0, 0, None), *marks], [*(m[0] for m in marks), len(text)]):
+        body = text[start:stop].strip()
+        if body or stop == len(text) and not found:
+            first = text.index(body, start)
+            found.append(Segment(named, _features(body), body, () if named is None else (named,), text[end:first], named is None))
+            end = first + len(body)
+    return found
 
 
 class Tables(NamedTuple):
@@ -75,10 +90,11 @@ class Tables(NamedTuple):
     moves: list[list[float]]  # from each role, or from the start of a conversation in the last row
     features: dict[tuple, list[float]]
     unseen: list[float]
+    markers: list[list[float]] = [[0.0] * len(ROLES)] * len(ROLES)  # from the role that a marker names to the speaker's
 
 
 def learn(counts: Counter) -> Tables:
-    """Smoothed tables from counts of ("move", from, to) and ("feature", features, role)."""
+    """Smoothed tables from counts of ("move", from, to), ("feature", features, role) and ("marker", named, role)."""
     states = range(len(ROLES))
     moves = []
     for a in range(len(ROLES) + 1):
@@ -87,7 +103,10 @@ def learn(counts: Counter) -> Tables:
     kinds = {k[1] for k in counts if k[0] == "feature"}
     totals = [sum(counts["feature", f, s] for f in kinds) + len(kinds) + 1 for s in states]
     features = {f: [math.log((counts["feature", f, s] + 1) / totals[s]) for s in states] for f in kinds}
-    return Tables(moves, features, [-math.log(t) for t in totals])
+    marked = [sum(counts["marker", m, s] for m in states) + 1 for s in states]
+    expected = [[1 - 2 * DOUBT if m == s else DOUBT for s in states] for m in states]
+    markers = [[math.log((counts["marker", m, s] + expected[m][s]) / marked[s]) for s in states] for m in states]
+    return Tables(moves, features, [-math.log(t) for t in totals], markers)
 
 
 def forward(run: list[Segment], tables: Tables, entry: int) -> tuple[list[float], list[list[int]]]:
@@ -97,8 +116,10 @@ def forward(run: list[Segment], tables: Tables, entry: int) -> tuple[list[float]
     back = []
     for segment in run:
         fit = tables.features.get(segment.features, tables.unseen)
-        if segment.given is not None:
+        if segment.given is not None and segment.certain:
             fit = [0.0 if s == segment.given else -1e9 for s in states]
+        elif segment.markers:
+            fit = [fit[s] + sum(tables.markers[m][s] for m in segment.markers) for s in states]
         if not scores:
             scores = [tables.moves[entry][s] + fit[s] for s in states]
             continue
@@ -135,14 +156,21 @@ def _run(rows: list[tuple]) -> list[Segment]:
     return [s for row in rows for s in segments(row[2], row[3])]
 
 
+def _views(run: list[Segment]) -> tuple[list[Segment], list[Segment]]:
+    """The segments with the role column as certain knowledge, and without it."""
+    return run, [s._replace(given=None) for s in run]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function: counts of moves and features among segments with a given role."""
+    """Arrow function: counts of moves, features and markers among segments with a given role."""
     counts: Counter = Counter()
     for _, rows in _conversations(batches):
         last: int | None = _START
         for segment in _run(rows):
             if segment.given is not None:
                 counts["feature", segment.features, segment.given] += 1
+                for named in segment.markers if segment.certain else ():
+                    counts["marker", named, segment.given] += 1
                 if last is not None:
                     counts["move", last, segment.given] += 1
             last = segment.given
@@ -151,7 +179,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _borders(tables: Tables):
-    """Arrow function: for the first and the last conversation of a task, the best scores from and to each role."""
+    """Arrow function: for the first and the last conversation of a task, each view's best scores from and to each role."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, found, last = TaskContext.get().partitionId(), [], None
@@ -161,13 +189,14 @@ def _borders(tables: Tables):
                 found.append(last)
         if last and last[0]:
             found.append(last)
-        scores = [[x for entry in range(len(ROLES) + 1) for x in forward(_run(rows), tables, entry)[0]] for _, _, rows in found]
+        entries = range(len(ROLES) + 1)
+        scores = [[[x for entry in entries for x in forward(view, tables, entry)[0]] for view in _views(_run(rows))] for _, _, rows in found]
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([part] * len(found), pa.int32()),
                 pa.array([f[0] for f in found], pa.int32()),
                 pa.array([f[1] for f in found], pa.int64()),
-                pa.array(scores, pa.list_(pa.float64())),
+                pa.array(scores, pa.list_(pa.list_(pa.float64()))),
             ],
             ["part", "number", "conversation", "scores"],
         )
@@ -210,7 +239,7 @@ def _read_key(text: str) -> tuple:
     return kind, tuple(a) if kind == "feature" else a, b
 
 
-_TURNS = "conv_id long, turn long, part int, role string, text string, rendered string"
+_TURNS = "conv_id long, turn long, part int, role string, given_role string, recovered_role string, text string, rendered string"
 
 
 def render(role: str, text: str) -> str:
@@ -218,22 +247,43 @@ def render(role: str, text: str) -> str:
     return f"<|im_start|>{role}\n{text.replace('<|', '< |')}<|im_end|>\n"
 
 
-def _decode(tables: Tables, settled: dict):
+def speakers(own: list[Segment], path: list[int], alone: list[int]) -> list[tuple[int, int, str]]:
+    """(role, role by the texts alone, text) of each speaker in a row.
+
+    A marker that names another role than the one found is a quotation: it stays
+    in the text, which goes on if the speaker is the same.
+    """
+    parts: list[tuple[int, int, str]] = []
+    for segment, role, other in zip(own, path, alone):
+        quoted = not segment.certain and segment.given != role
+        if quoted and parts and parts[-1][0] == role:
+            parts[-1] = (role, parts[-1][1], parts[-1][2] + segment.lead + segment.text)
+        else:
+            parts.append((role, other, (segment.lead + segment.text).strip() if quoted else segment.text))
+    return parts
+
+
+def _decode(tables: Tables, settled: list[dict]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         out: list[tuple] = []
 
         def batch() -> pa.RecordBatch:
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.string())
-            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(kinds)], ["conv_id", "turn", "part", "role", "text", "rendered"])
+            kinds = (pa.int64(), pa.int64(), pa.int32(), *[pa.string()] * 5)
+            names = [column.split()[0] for column in _TURNS.split(", ")]
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(kinds)], names)
 
         for number, (conversation, rows) in enumerate(_conversations(batches)):
             cut = [segments(row[2], row[3]) for row in rows]
-            path = iter(viterbi([s for own in cut for s in own], tables, *settled.get((task, number), (_START, None))))
+            views = _views([s for own in cut for s in own])
+            path, alone = (viterbi(v, tables, *borders.get((task, number), (_START, None))) for v, borders in zip(views, settled))
+            at = 0
             for row, own in zip(rows, cut):
-                for part, segment in enumerate(own):
-                    role = ROLES[next(path)]
-                    out.append((conversation, row[1], part, role, segment.text, render(role, segment.text)))
+                here = slice(at, at + len(own))
+                at += len(own)
+                given = ROLES[own[0].given] if own[0].certain and own[0].given is not None else None
+                for part, (role, other, text) in enumerate(speakers(own, path[here], alone[here])):
+                    out.append((conversation, row[1], part, ROLES[role], given, ROLES[other], text, render(ROLES[role], text)))
             if len(out) >= 2000:
                 yield batch()
                 out = []
@@ -246,10 +296,13 @@ def _decode(tables: Tables, settled: dict):
 def format_transcripts(
     turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
-    """(conv_id, turn, part, role, text, rendered): every turn with its role, in canonical form.
+    """(conv_id, turn, part, role, given_role, recovered_role, text, rendered): every turn with its role, in canonical form.
 
     Joined in the order of turn and part, ``rendered`` is the conversation's
-    transcript. ``part`` counts the speakers inside one row from 0.
+    transcript. ``part`` counts the speakers inside one row from 0. ``given_role``
+    is what the role column says, ``recovered_role`` the likeliest role by the
+    texts alone. ``role`` is the given one or, where there is none, the likeliest
+    by the texts and all given roles of the conversation.
 
     Odd rows: roles that are null or unknown are recovered. A null or empty text
     gives a turn without text. Rows without a conversation are taken as one, and
@@ -263,6 +316,7 @@ def format_transcripts(
     # The kinds of features are few: lengths count by powers of two.
     counts = Counter({_read_key(r["key"]): r["n"] for r in counted.collect()})
     tables = learn(counts)
-    borders = placed.mapInArrow(_borders(tables), "part int, number int, conversation long, scores array<double>")
-    settled = settle_borders([tuple(r) for r in borders.collect()])
+    borders = placed.mapInArrow(_borders(tables), "part int, number int, conversation long, scores array<array<double>>")
+    found = borders.collect()
+    settled = [settle_borders([(*r[:3], r["scores"][view]) for r in found]) for view in range(2)]
     return placed.mapInArrow(_decode(tables, settled), _TURNS)
