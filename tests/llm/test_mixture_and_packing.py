@@ -56,6 +56,34 @@ def test_best_fit_takes_the_tightest_bin_without_a_conflict():
     assert best_fit([(10, 0, 1), (10, 0, 1)], 100) == [[0], [1]]
 
 
+def test_best_fit_matches_a_plain_search():
+    rng = random.Random(9)
+    pieces = [(rng.randrange(1, 90), rng.choice([0, 1, 1, 1, 2, 4, 8]), rng.choice([0, 0, 1, 2, 4])) for _ in range(500)]
+    rooms = []
+    for length, source, cluster in sorted(pieces, key=lambda p: -p[0]):
+        fitting = [b for b in rooms if b[0] >= length and not b[1] & source and not b[2] & cluster]
+        own = min(fitting, key=lambda b: b[0], default=None)
+        if own is None:
+            rooms.append(own := [100, 0, 0])
+        own[0], own[1], own[2] = own[0] - length, own[1] | source, own[2] | cluster
+    found = best_fit(pieces, 100)
+    assert sorted(k for own in found for k in own) == list(range(500))
+    for own in found:
+        assert sum(pieces[k][0] for k in own) <= 100
+        for bit in (1, 2):
+            held = [pieces[k][bit] for k in own if pieces[k][bit]]
+            assert len(held) == len(set(held))
+    assert abs(len(found) - len(rooms)) <= 0.02 * len(rooms)
+
+
+def test_a_frequent_source_never_repeats_in_a_sequence(spark):
+    rows = [(d, f"d{d} " * 10, "often" if d % 3 == 0 else f"s{d % 40}") for d in range(3000)]
+    found = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(2), capacity=200).collect()
+    source = {d: s for d, _, s in rows}
+    assert sum(len(r["doc_ids"]) for r in found) == 3000
+    assert all(len({source[d] for d in r["doc_ids"]}) == len(r["doc_ids"]) for r in found)
+
+
 def test_sequences_hold_every_word_once_and_part_copies(spark):
     rng = random.Random(4)
     rows = [(d, " \n".join(f"d{d}w{i}é" for i in range(rng.choice([0, 1, 7, 30, 64, 65, 500]))), rng.choice("aaaab") if d % 5 else None) for d in range(300)]

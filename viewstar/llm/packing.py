@@ -3,21 +3,22 @@
 Each task packs the documents it reads, a window of them at a time, so nothing
 is shuffled and a frequent source spreads over all tasks. A text longer than a
 sequence is cut into full sequences and a rest. Pieces are placed longest first
-into the open bin they fill best. Bins are ordered by the room left; each carries
-a bitmap of the sources and one of the duplicate clusters it holds. From the
-tightest bin that is large enough the search goes on to its successors until one
-holds neither the piece's source nor its cluster; if none does, a bin is opened.
-
-Copies never share a sequence. A source with more pieces than there are sequences
-has to repeat: its pieces take turns on as many bits as it needs to fit, and half
-as many again to leave a choice of bins.
+into the open bin they fill best. Each bin carries a bitmap of the sources and
+duplicate clusters it holds. A tree over the room left knows which bits all bins
+below a node share, so the search for the tightest bin that holds neither the
+piece's source nor its cluster passes over the bins of a frequent source at once.
+If there is no such bin, one is opened.
+
+Neither copies nor two documents of one source ever share a sequence. A source with
+many short documents therefore leaves room in its sequences that others cannot fill.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
@@ -34,31 +35,70 @@ SEQUENCE_WORDS = 2048
 WINDOW_WORDS = 2_000_000
 
 
+class _Rooms:
+    """Open bins by the room left, each with the bits it holds; bit 0 is never held."""
+
+    def __init__(self, capacity: int) -> None:
+        self.leaves = 1 << capacity.bit_length()
+        # Bits that all bins below a node hold; all bits where there is no bin.
+        self.shared = [-1] * (2 * self.leaves)
+        self.bins: list[dict[int, list[int]]] = [{} for _ in range(capacity + 1)]
+
+    def _update(self, room: int, shared: int) -> None:
+        node = room + self.leaves
+        while node and self.shared[node] != shared:
+            self.shared[node] = shared
+            shared &= self.shared[node ^ 1]
+            node >>= 1
+
+    def add(self, room: int, held: int, number: int) -> None:
+        self.bins[room].setdefault(held, []).append(number)
+        self._update(room, self.shared[room + self.leaves] & held)
+
+    def take(self, least: int, bits: int) -> tuple[int, int, int] | None:
+        """Remove and return (room, bits held, bin) of the tightest bin with room for ``least`` and none of ``bits``."""
+        todo = [(1, 0, self.leaves)]
+        while todo:
+            node, first, width = todo.pop()
+            if first + width <= least or self.shared[node] & (bits | 1):
+                continue
+            if width > 1:
+                half = width // 2
+                todo += [(2 * node + 1, first + half, half), (2 * node, first, half)]
+                continue
+            own = self.bins[first]
+            held = next((h for h in own if not h & bits), None)
+            if held is None:
+                continue
+            number = own[held].pop()
+            if not own[held]:
+                del own[held]
+                self._update(first, reduce(and_, own, -1))
+            return first, held, number
+        return None
+
+
 def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[list[int]]:
     """Bins of piece numbers for pieces of (length, source bit, cluster bit).
 
     No bin holds more than ``capacity``, nor two pieces with a common bit. A bit
     of 0 conflicts with nothing.
     """
-    bins: list[list] = []
-    by_room: list[tuple[int, int]] = []
+    shift = max((p[1].bit_length() for p in pieces), default=0)
+    bins: list[list[int]] = []
+    rooms = _Rooms(capacity)
     for k in sorted(range(len(pieces)), key=lambda k: (-pieces[k][0], k)):
         length, source, cluster = pieces[k]
-        at = bisect_left(by_room, (length, -1))
-        while at < len(by_room) and (bins[by_room[at][1]][0] & source or bins[by_room[at][1]][1] & cluster):
-            at += 1
-        if at < len(by_room):
-            room, b = by_room.pop(at)
-        else:
-            room, b = capacity, len(bins)
-            bins.append([0, 0, []])
-        own = bins[b]
-        own[0] |= source
-        own[1] |= cluster
-        own[2].append(k)
+        bits = (source | cluster << shift) << 1
+        found = rooms.take(length, bits)
+        if found is None:
+            found = capacity, 0, len(bins)
+            bins.append([])
+        room, held, number = found
+        bins[number].append(k)
         if room > length:
-            insort(by_room, (room - length, b))
-    return [own[2] for own in bins]
+            rooms.add(room - length, held | bits, number)
+    return bins
 
 
 class Piece(NamedTuple):
@@ -72,23 +112,14 @@ class Piece(NamedTuple):
     cluster: object
 
 
-def _bits(pieces: list[Piece], capacity: int) -> list[tuple[int, int, int]]:
-    """(length, source bit, cluster bit) of each piece; frequent sources take turns on several bits."""
-    bins = -(-sum(p.words for p in pieces) // capacity)
-    lanes = {s: -(-3 * n // (2 * bins)) for s, n in Counter(p.source for p in pieces).items()}
-    numbers: dict = {}
-    seen: Counter = Counter()
-    out = []
-    for p in pieces:
-        source = 0
-        if p.source is not None:
-            lane = seen[p.source] % lanes[p.source]
-            seen[p.source] += 1
-            source = 1 << numbers.setdefault((p.source, lane), len(numbers))
-        out.append((p.words, source, p.cluster))
-    repeated = {c for c, n in Counter(p.cluster for p in pieces).items() if n > 1}
-    order = {c: k for k, c in enumerate(sorted(repeated, key=str))}
-    return [(n, s, 1 << order[c] if c in order else 0) for n, s, c in out]
+def _bits(pieces: list[Piece]) -> list[tuple[int, int, int]]:
+    """(length, source bit, cluster bit) of each piece; what occurs once needs no bit."""
+
+    def numbered(values: list) -> dict:
+        return {v: 1 << k for k, v in enumerate(v for v, n in Counter(values).items() if n > 1 and v is not None)}
+
+    sources, clusters = numbered([p.source for p in pieces]), numbered([p.cluster for p in pieces])
+    return [(p.words, sources.get(p.source, 0), clusters.get(p.cluster, 0)) for p in pieces]
 
 
 _SEQUENCES = "sequence_id long, n_words int, doc_ids array<long>, first_words array<int>, word_counts array<int>, text string"
@@ -111,7 +142,7 @@ def _pack(capacity: int, window: int):
 
         def placed() -> Iterator[pa.RecordBatch]:
             nonlocal number
-            bins = [[waiting[k] for k in own] for own in best_fit(_bits(waiting, capacity), capacity)]
+            bins = [[waiting[k] for k in own] for own in best_fit(_bits(waiting), capacity)]
             for k in range(0, len(bins), 500):
                 yield sequences(bins[k : k + 500], number)
                 number += len(bins[k : k + 500])
@@ -159,8 +190,8 @@ def pack_documents(
 
     One row per sequence: its pieces' documents, first words (counted from 0) and
     word counts, and their texts parted by a blank line. Rows with the same
-    ``cluster_col`` never share a sequence; without that column, or where it is
-    null, equal texts are a cluster. Null and blank texts have no words and
+    ``cluster_col`` never share a sequence, nor do rows of the same source; without
+    a cluster column, or where it is null, equal texts are a cluster. Null and blank texts have no words and
     appear in no sequence; a null source meets anything; a null id stays null.
     Sequence numbers are unique and follow the input's partitions.
     """
