@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from viewstar.llm import near_duplicates as nd
+from viewstar.llm.queries import pack_sequences
 
 
 def plain_simhash(text, k=4):
@@ -85,6 +86,25 @@ def test_every_pair_within_the_distance_shares_a_choice():
             assert any(difference & m == 0 for m in masks)
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(7)
+    rows = []
+    for d in range(40):
+        words = [f"w{rng.randrange(9999)}" for _ in range(300)]
+        rows += [(2 * d, " ".join(words), f"s{2 * d}"), (2 * d + 1, " ".join([*words[:-1], "changed"]), f"s{2 * d + 1}")]
+    rows += [(None, rows[0][1], None), (0, rows[2][1], None), rows[5], rows[5]]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    groups = nd.with_near_groups(df).collect()
+    by_text = {r["text"]: r["near_group"] for r in groups}
+    assert len(groups) == len(rows) and all(by_text[r["text"]] == r["near_group"] for r in groups)
+    df.where("doc_id is not null").dropDuplicates(["doc_id"]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = pack_sequences(spark, str(tmp_path)).collect()
+    assert sum(len(r["doc_ids"]) for r in found) == 80 and max(len(r["doc_ids"]) for r in found) > 1
+    near = {d: by_text[t] for d, t, _ in rows[:80]}
+    linked = sum(near[2 * d] == near[2 * d + 1] for d in range(40))
+    assert linked > 20 and all(len({near[d] for d in r["doc_ids"]}) == len(r["doc_ids"]) for r in found)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(400))
     rows = [(5, text), (3, text), (9, text + " tail"), (4, "quite another text"), (None, text)]

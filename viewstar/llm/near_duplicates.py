@@ -53,18 +53,19 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def _fingerprints(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, n, data, offsets in text_slices(batch.column(1)):
+            for row, n, data, offsets in text_slices(batch.column(2)):
                 raw = data.tobytes()
                 prints = [simhash(raw[a:b], shingle_words) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 values = pa.array(np.array(prints, np.uint64).view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), values], ["id", "bits"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(row, n) for k in (0, 1)), values], ["id", "body", "bits"])
 
     return run
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(id, bits): the SimHash of every whole text as a signed long."""
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(_fingerprints(shingle_words), "id long, bits long")
+    """(id, body, bits): a plain hash of every whole text and its SimHash, as signed longs."""
+    rows = docs.select(F.col(id_col).cast("long"), F.xxhash64(text_col), text_col)
+    return rows.mapInArrow(_fingerprints(shingle_words), "id long, body long, bits long")
 
 
 class BKTree:
@@ -184,6 +185,27 @@ def near_duplicate_groups(
     )
 
 
+_NO_ID = -(1 << 63)
+
+
+def _with_row_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.withColumns({"_key": F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)), "_body": F.xxhash64(text_col)})
+
+
+def _row_groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """(_key, _body, near_group, n): the group of every distinct pair of id and text, and how many rows have it."""
+    prints = reliable_checkpoint(fingerprints(docs, id_col, text_col, shingle_words))
+    groups = connected_components(links(prints, distance), "a", "b").withColumnRenamed("v", "bits")
+    rows = prints.groupBy(F.coalesce("id", F.lit(_NO_ID)).alias("_key"), F.col("body").alias("_body")).agg(F.min("bits").alias("bits"), F.count(F.lit(1)).alias("n"))
+    return rows.join(groups, "bits", "left").select("_key", "_body", F.coalesce("label", "bits").alias("near_group"), "n")
+
+
+def with_near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with a column near_group, equal for near-duplicates and never null, also where ids repeat or are null."""
+    groups = _row_groups(docs, id_col, text_col, **options).drop("n")
+    return _with_row_key(docs, id_col, text_col).join(groups, ["_key", "_body"]).drop("_key", "_body")
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group: the one with the least id. Rows without an id stay."""
     groups = near_duplicate_groups(docs, id_col, text_col, **options)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstar.llm.mixture import mix_sources
-from viewstar.llm.near_duplicates import near_duplicate_groups
+from viewstar.llm.near_duplicates import near_duplicate_groups, with_near_groups
 from viewstar.llm.packing import pack_documents
 from viewstar.llm.quality import Model, score_documents, train
 from viewstar.llm.repeated_passages import remove_repeated_passages
@@ -99,5 +99,6 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack_documents(_read(spark, data_dir, "documents"))
+    """All documents packed into training sequences that never hold two near-duplicates."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return pack_documents(with_near_groups(docs), cluster_col="near_group")
