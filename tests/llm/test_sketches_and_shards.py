@@ -42,6 +42,30 @@ def test_sketch_keeps_the_hashes_below_the_fraction(spark):
     assert len(rows[1]["a"]) == 1 and rows[1]["b"] == [] and rows[2]["a"] == [] and rows[2]["c"] == 1.0
 
 
+def test_short_texts_are_found_in_longer_ones(spark):
+    rng = random.Random(12)
+    rows = []
+    for k in range(60):
+        words = [f"w{rng.randrange(99999)}" for _ in range(300)]
+        rows += [(2 * k, " ".join(words[100:108])), (2 * k + 1, " ".join(words))]
+    got = {r["doc_id"]: r for r in compare_with_next(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {got[2 * k]["near_next"] for k in range(60)} == {1.0}
+    bound = int(2**32 * FRACTION)
+    lone = [k for k in range(60) if int(got[2 * k]["fingerprint"][:8], 16) >= bound]
+    assert len(lone) > 10 and all(len(got[2 * k]["fingerprint"]) == 8 for k in lone)
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
+
+    for k in lone:
+        text, after = rows[2 * k][1], rows[2 * k + 1][1]
+        half = len(text) // 2
+        own = shingles(text)
+        want = len(own & shingles(text[: len(text) - half] + after[:half])) / len(own)
+        assert got[2 * k]["near_edited"] == pytest.approx(want)
+
+
 def test_repeated_and_null_ids_and_small_tables(spark):
     rows = [(1, "one text"), (1, "one text"), (1, "another"), (2, "b"), (None, "c"), (None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
