@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewstar.llm.language import predict_language, train_language_model
+from viewstar.llm.lexical_search import rank_documents
 from viewstar.llm.mixture import mix_sources
 from viewstar.llm.near_duplicates import near_duplicate_groups, with_near_groups
 from viewstar.llm.packing import pack_documents
@@ -27,6 +29,7 @@ URL_RULES = (
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 HELD_OUT_FOLD, FOLDS = 0, 5
+LANGUAGE_HELD_OUT_FOLD, LANGUAGE_FOLDS = 1, 3
 MIN_QUALITY = 0.3
 
 
@@ -58,10 +61,10 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def held_out(doc_id: str | Column) -> Column:
+def held_out(doc_id: str | Column, fold: int = HELD_OUT_FOLD, folds: int = FOLDS) -> Column:
     """Whether a document's label is kept from training, to measure the classifier on."""
     doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD, F.lit(False))
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> Model:
@@ -102,3 +105,16 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences that never hold two near-duplicates."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text", "source")
     return pack_documents(with_near_groups(docs), cluster_col="near_group")
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms, to find leaked items."""
+    return rank_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    unseen = held_out("doc_id", LANGUAGE_HELD_OUT_FOLD, LANGUAGE_FOLDS)
+    found = predict_language(docs.select("doc_id", "text"), train_language_model(docs.where(~unseen)))
+    return found.select("doc_id", unseen.alias("held_out"), "lang_pred", "score")

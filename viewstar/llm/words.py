@@ -50,20 +50,25 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         first = last
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Byte ranges of every word; a word never runs from one document into the next."""
-    blank = np.ones(len(data) + 2, bool)
-    blank[1:-1] = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    starts = blank[:-2] & ~blank[1:-1]
-    ends = blank[2:] & ~blank[1:-1]
+def find_runs(inside: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Byte ranges of every run of marked bytes; a run never goes from one document into the next."""
+    outside = np.ones(len(data) + 2, bool)
+    outside[1:-1] = ~inside
+    starts = outside[:-2] & inside
+    ends = outside[2:] & inside
     inner = offsets[1:-1]
     inner = inner[(inner > 0) & (inner < len(data))]
-    starts[inner] = ~blank[1:-1][inner]
-    ends[inner - 1] = ~blank[1:-1][inner - 1]
+    starts[inner] = inside[inner]
+    ends[inner - 1] = inside[inner - 1]
     start = np.flatnonzero(starts)
     return Words(data, start, np.flatnonzero(ends) + 1, np.searchsorted(offsets, start, side="right") - 1)
 
 
+def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Byte ranges of every word."""
+    return find_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), data, offsets)
+
+
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values one to one, differently for each seed."""
     x = values ^ np.uint64((seed * 0xD6E8FEB86659FD93 + 0x2545F4914F6CDD1D) % (1 << 64))
