@@ -107,7 +107,12 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
 
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(400))
-    rows = [(5, text), (3, text), (9, text + " tail"), (4, "quite another text"), (None, text)]
-    kept = nd.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 4]
+    lone = [f"{w} " * 3 + f"{w}{w}" for w in ("one", "other", "third", "fourth")]
+    rows = [(5, text), (3, text), (9, text + " tail"), (None, text), (3, text), (3, lone[0]), (9, lone[1]), (None, lone[2]), (None, lone[2]), (8, lone[3]), (8, lone[3])]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n string").repartition(3)
+    kept = nd.drop_near_duplicates(df)
+    want = [(3, text), (3, lone[0]), (9, lone[1]), (None, lone[2]), (8, lone[3])]
+    assert kept.columns == df.columns
+    assert sorted((tuple(r[:2]) for r in kept.collect()), key=str) == sorted(want, key=str)
+    assert nd.drop_near_duplicates(df.limit(0)).count() == 0
     assert nd.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

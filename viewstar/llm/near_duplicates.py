@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewstar.llm.columns import unused
 from viewstar.llm.words import text_slices
 from viewstar.operators.graph import connected_components
 from viewstar.session import reliable_checkpoint
@@ -31,6 +32,9 @@ MAX_DISTANCE = 4
 TREE_SIZE = 4096
 # Blocks are cut finer when more fingerprints than this would share a shard.
 SHARD_TARGET = 256
+# Groups of more fingerprints than this are joined by broadcast, this many at most.
+LARGE_GROUP = 64
+MAX_LARGE_GROUPS = 10_000
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -177,37 +181,57 @@ def near_duplicate_groups(
     prints = reliable_checkpoint(fingerprints(docs, id_col, text_col, shingle_words))
     groups = connected_components(links(prints, distance), "a", "b").withColumnRenamed("v", "bits")
     least = prints.groupBy("bits").agg(F.min("id").alias("least")).join(groups, "bits", "left")
-    least = least.withColumn("label", F.coalesce("label", "bits"))
-    component = least.groupBy("label").agg(F.min("least").alias("component_id"))
-    by_bits = least.select("bits", "label").join(component, "label").select("bits", "component_id")
+    least = reliable_checkpoint(least.withColumn("label", F.coalesce("label", "bits")))
+    component = least.groupBy("label").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    # At most MAX_LARGE_GROUPS groups are larger than the limit, so they can be broadcast; the rest have few rows a key.
+    limit = max(LARGE_GROUP, least.count() // MAX_LARGE_GROUPS)
+    large = F.broadcast(component.where(F.col("n") > limit))
+    by_bits = least.join(large, "label").unionByName(least.join(large, "label", "left_anti").join(component.where(F.col("n") <= limit), "label"))
+    by_bits = by_bits.select("bits", "component_id")
     return prints.join(by_bits, "bits").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-_NO_ID = -(1 << 63)
-
-
-def _with_row_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.withColumns({"_key": F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)), "_body": F.xxhash64(text_col)})
-
-
 def _row_groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """(_key, _body, near_group, n): the group of every distinct pair of id and text, and how many rows have it."""
+    """(id, body, label, n): the group of every distinct pair of id and text, and how many rows have it."""
     prints = reliable_checkpoint(fingerprints(docs, id_col, text_col, shingle_words))
     groups = connected_components(links(prints, distance), "a", "b").withColumnRenamed("v", "bits")
-    rows = prints.groupBy(F.coalesce("id", F.lit(_NO_ID)).alias("_key"), F.col("body").alias("_body")).agg(F.min("bits").alias("bits"), F.count(F.lit(1)).alias("n"))
-    return rows.join(groups, "bits", "left").select("_key", "_body", F.coalesce("label", "bits").alias("near_group"), "n")
+    rows = prints.groupBy("id", "body").agg(F.min("bits").alias("bits"), F.count(F.lit(1)).alias("n"))
+    return rows.join(groups, "bits", "left").select("id", "body", F.coalesce("label", "bits").alias("label"), "n")
+
+
+def _join_rows(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str, names: dict[str, str]) -> DataFrame:
+    """``docs`` with the columns ``names`` of the row of their id and text, renamed; others are left out."""
+    (key,) = unused(docs, "row_key")
+    pair = lambda i, b: F.xxhash64(F.coalesce(i, F.lit(0)), i.isNull(), b)
+    keyed = docs.withColumns({key: pair(F.col(id_col).cast("long"), F.xxhash64(text_col))})
+    wanted = rows.select(pair(F.col("id"), F.col("body")).alias(key), *(F.col(c).alias(name) for c, name in names.items()))
+    return keyed.join(wanted, key).drop(key)
 
 
 def with_near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with a column near_group, equal for near-duplicates and never null, also where ids repeat or are null."""
-    groups = _row_groups(docs, id_col, text_col, **options).drop("n")
-    return _with_row_key(docs, id_col, text_col).join(groups, ["_key", "_body"]).drop("_key", "_body")
+    """``docs`` with a column near_group, equal for near-duplicates and never null, also where ids repeat or are null.
+
+    An input column of that name is replaced.
+    """
+    plain = docs.drop("near_group")
+    return _join_rows(plain, _row_groups(plain, id_col, text_col, **options), id_col, text_col, {"label": "near_group"})
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group: the one with the least id. Rows without an id stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti")
+    """``docs`` with exactly one row of each group of near-duplicates.
+
+    The row with the least id stays; of different texts with that id, the one with
+    the least hash; of fully repeated rows, one. A row without an id stays only if
+    its whole group has none.
+    """
+    first = F.struct(F.col("id").isNull(), "id", "body", "n")
+    chosen = reliable_checkpoint(_row_groups(docs, id_col, text_col, **options).groupBy("label").agg(F.min(first).alias("row")).select("row.*"))
+    (copies,) = unused(docs, "copies")
+    kept = _join_rows(docs, chosen, id_col, text_col, {"n": copies})
+    if chosen.where("n > 1").isEmpty():
+        return kept.drop(copies)
+    # Only rows that are repeated travel once more.
+    once = kept.where(F.col(copies) > 1).dropDuplicates([id_col, text_col])
+    return kept.where(F.col(copies) == 1).unionByName(once).drop(copies)
