@@ -65,11 +65,14 @@ def plain_top(rows, k):
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=40 if i % 7 else 23).round(1).tolist()) for i in range(300)]
+    rows += [rows[15], (35, rows[20][1]), (302, [2.0**40, -3.0]), (325, [1e7] * 30), (330, [2.0**21 + k for k in range(40)])]
     rows += [(301, None), (305, [1.0, None]), (310, [float("nan")] * 40), (315, [float("inf")] * 40), (None, [1.0]), (320, []), (7, rows[7][1])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
     for group_rows in (64, 8192):
         found = top_k(df, df.vec_id % 5 == 0, group_rows=group_rows)
         assert sorted(map(tuple, found.collect())) == plain_top(rows, 5)
+    far = spark.createDataFrame([(0, [1e300]), (1, [1e9]), (2, [-1e300])], "vec_id long, embedding array<double>")
+    assert [r["score"] for r in top_k(far, far.vec_id == 0).orderBy("rank").collect()] == [2**63 - 1, -(2**63)]
     assert top_k(df.where("vec_id = 5"), df.vec_id % 5 == 0).count() == 0
 
 
