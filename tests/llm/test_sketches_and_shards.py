@@ -88,7 +88,11 @@ def test_every_shard_fits_and_holds_its_rows(spark, limit):
     assert names == ["all"] if limit == 10**9 else not any(b.startswith(a) for a, b in zip(names, names[1:]))
 
 
-def test_equal_rows_stay_together_and_empty_tables_pass(spark):
-    df = spark.createDataFrame([(1, "x" * 100)] * 9 + [(2, "y")], "doc_id long, text string")
-    assert assign_shards(df, max_bytes=200).where("doc_id = 1").select("shard").distinct().count() == 1
+def test_equal_rows_are_dealt_by_number_and_empty_tables_pass(spark):
+    df = spark.createDataFrame([(1, "x" * 100)] * 9 + [(2, "y"), (3, "z" * 300), (3, "z" * 300)], "doc_id long, text string")
+    for parts in (1, 4):
+        out = assign_shards(df.repartition(parts), max_bytes=200)
+        sizes = sorted(tuple(r) for r in out.where("doc_id = 1").groupBy("shard").agg(F.sum("n_bytes"), F.max("shard_bytes"), F.count("*"), F.max("shard_rows")).drop("shard").collect())
+        assert sizes == [(100, 100, 1, 1)] + [(200, 200, 2, 2)] * 4
+        assert out.where("doc_id = 3").select("shard").distinct().count() == 2
     assert assign_shards(df.limit(0)).count() == 0

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewstar.llm.columns import unused
+from viewstar.operators.sequence import assign_consecutive_keys
 from viewstar.session import reliable_checkpoint
 
 MAX_SHARD_BYTES = 64 << 20
@@ -53,24 +55,45 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``docs`` with n_bytes (of the text), shard, shard_bytes and shard_rows.
 
     Every shard holds at most ``max_bytes`` of text, but for a single document
-    that is larger by itself and for rows equal in id and text, which cannot be
-    parted. To write the shards, partition the result by ``shard``.
+    that is larger by itself. Rows equal in id and text share all hash bits; where
+    they fill more than one shard they are dealt by number, and the shards' names
+    end in it. To write the shards, partition the result by ``shard``.
 
     Odd rows: a null text has 0 bytes; a null id is dealt like any other. Input
     columns named like an added one are replaced. The only shard of a small
     table has the empty prefix and is named ``all``.
     """
-    plain = docs.drop(*(c for c in ("n_bytes", "shard", "shard_bytes", "shard_rows") if c not in (id_col, text_col)))
-    sized = plain.withColumns(
-        {"n_bytes": F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long"), "_bits": _hash_bits(id_col, text_col)}
-    )
-    directory = build_directory(reliable_checkpoint(sized.select(F.col("_bits").alias("bits"), "n_bytes")), max_bytes)
+    added = ["n_bytes", "shard", "shard_bytes", "shard_rows"]
+    plain = docs.drop(*(c for c in added if c not in (id_col, text_col)))
+    bits, prefix = unused(plain, "hash_bits", "hash_prefix")
+    sized = plain.withColumns({"n_bytes": F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long"), bits: _hash_bits(id_col, text_col)})
+    directory = build_directory(reliable_checkpoint(sized.select(F.col(bits).alias("bits"), "n_bytes")), max_bytes)
     directory = reliable_checkpoint(directory)
     depths = sorted(r["depth"] for r in directory.select("depth").distinct().collect())
+    shards = directory.drop("depth")
     if directory.count() <= BROADCAST_SHARDS:
-        directory = F.broadcast(directory)
-    prefixes = F.array(*(F.substring("_bits", 1, d) for d in depths)) if depths else F.array(F.lit(""))
+        shards = F.broadcast(shards)
+    prefixes = F.array(*(F.substring(bits, 1, d) for d in depths)) if depths else F.array(F.lit(""))
     # A row has one prefix for each depth in use, and the directory holds exactly one of them.
-    found = sized.withColumn("_prefix", F.explode(prefixes)).join(directory, F.col("_prefix") == F.col("shard"))
-    name = F.when(F.col("shard") == "", "all").otherwise(F.col("shard"))
-    return found.select(*plain.columns, "n_bytes", name.alias("shard"), "shard_bytes", "shard_rows")
+    found = sized.withColumn(prefix, F.explode(prefixes)).join(shards, F.col(prefix) == F.col("shard"))
+    found = found.withColumn("shard", F.when(F.col("shard") == "", "all").otherwise(F.col("shard"))).select(*plain.columns, *added)
+    alike = (F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)
+    if directory.where(alike).isEmpty():
+        return found
+    return found.where(~alike).unionByName(_deal_equal_rows(found.where(alike), max_bytes))
+
+
+def _deal_equal_rows(found: DataFrame, max_bytes: int) -> DataFrame:
+    """Split shards of equal rows by number, as many rows to each as fit."""
+    place, spread, first = unused(found, "place", "spread", "first_place")
+    numbered = assign_consecutive_keys(found.withColumn(spread, F.rand(1)), ["shard", spread], place, start=0)
+    starts = numbered.groupBy("shard").agg(F.min(place).alias(first))
+    # One row per repeated document that fills more than a shard.
+    starts = F.broadcast(starts) if starts.count() <= BROADCAST_SHARDS else starts
+    fitting = F.greatest(F.lit(max_bytes) / F.col("n_bytes"), F.lit(1)).cast("long")
+    part = F.floor((F.col(place) - F.col(first)) / fitting)
+    rows = F.least(fitting, F.col("shard_rows") - part * fitting)
+    dealt = numbered.join(starts, "shard").withColumns(
+        {"shard": F.concat("shard", F.lit("-"), part.cast("string")), "shard_rows": rows, "shard_bytes": rows * F.col("n_bytes")}
+    )
+    return dealt.select(found.columns)
