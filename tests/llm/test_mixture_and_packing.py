@@ -49,6 +49,14 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert mix_sources(df.limit(0)).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(3)
+    rows = [(d, "w " * rng.randrange(400), f"s{d % 12}") for d in range(12 * 50)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = mixed.selectExpr("source", "size * copies AS taken", "target").groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    assert len(got) == 12 and all(r["sum(taken)"] == pytest.approx(r["max(target)"], rel=0.05) for r in got)
+
+
 def test_best_fit_takes_the_tightest_bin_without_a_conflict():
     # 60 and 50 open two bins; 40 fits the first exactly but shares its source bit.
     assert best_fit([(60, 1, 0), (50, 2, 0), (40, 1, 0)], 100) == [[0], [1, 2]]

@@ -3,7 +3,9 @@
 Words are summed per source, a target size is worked out for each, and every
 document is taken ``floor(rate)`` times plus once more with the chance of the
 rate's fraction, where the rate is its source's target over its size. The chance
-is drawn from a hash of the document's id and text, so reruns agree.
+is drawn from a hash of the document's id and text, so reruns agree. In a small
+source independent draws may miss the target by a lot; several seeds are tried for
+each source in one aggregation, and the one that lands nearest is used.
 """
 
 from __future__ import annotations
@@ -13,13 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewstar.llm.columns import unused
 from viewstar.llm.words import WORD_PATTERN
 from viewstar.operators.sequence import assign_consecutive_keys
+from viewstar.session import reliable_checkpoint
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
 SEED = 17
+# Seeds tried for each source.
+DRAWS = 48
 # Up to this many sources the table of targets (a few dozen bytes a row) is broadcast.
 BROADCAST_SOURCES = 100_000
 _DRAW_BITS = 30
@@ -83,23 +89,37 @@ def mix_sources(
     an added one is replaced.
     """
     added = ("size", "source_size", "target", "copies")
-    totals = (
-        docs.select(F.col(source_col).alias("source"), word_count(text_col).alias("size"))
-        .groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-    )
-    targets = source_targets(totals, weights, total_share, max_repeats)
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
-    sized = docs.drop(*(c for c in added if c not in (id_col, text_col, source_col))).withColumn("size", word_count(text_col))
-    joined = sized.join(targets.withColumnRenamed("source", "_source"), F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source")
+    plain = docs.drop(*(c for c in added if c not in (id_col, text_col, source_col)))
+    drawn = lambda: F.xxhash64(F.col(id_col), F.col(text_col))
+    # A few bytes for each document, so that the texts are read once for all sums.
+    sizes = reliable_checkpoint(docs.select(F.col(source_col).alias("source"), word_count(text_col).alias("size"), drawn().alias("drawn")))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = reliable_checkpoint(source_targets(totals, weights, total_share, max_repeats))
+    few = targets.count() <= BROADCAST_SOURCES
+    seeds = _nearest_seeds(sizes, F.broadcast(targets) if few else targets, seed)
+    own, chosen = unused(plain, "mix_source", "mix_seed")
+    table = targets.join(seeds, targets["source"].eqNullSafe(seeds["seed_source"])).select(F.col("source").alias(own), "source_size", "target", F.col("seed").alias(chosen))
+    joined = plain.withColumn("size", word_count(text_col)).join(F.broadcast(table) if few else table, F.col(source_col).eqNullSafe(F.col(own)))
+    return joined.withColumn("copies", _copies(drawn(), F.col(chosen))).drop(own, chosen)
+
+
+def _copies(drawn: Column, seed: Column) -> Column:
+    """How often a document is taken: the whole part of its source's rate, and once more by chance."""
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    drawn = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))
-    chance = F.pmod(drawn, F.lit(1 << _DRAW_BITS)) / float(1 << _DRAW_BITS)
-    copies = F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")
-    return joined.withColumn("copies", copies.cast("long"))
+    chance = F.pmod(F.xxhash64(drawn, seed), F.lit(1 << _DRAW_BITS)) / float(1 << _DRAW_BITS)
+    return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).cast("long")
+
+
+def _nearest_seeds(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """(seed_source, seed): for each source the seed whose draws come nearest to its target."""
+    priced = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    seeds = range(seed, seed + DRAWS)
+    taken = priced.groupBy("source").agg(F.first("target").alias("target"), *(F.sum(F.col("size") * _copies(F.col("drawn"), F.lit(s))).alias(f"s{s}") for s in seeds))
+    misses = F.array(*(F.struct(F.abs(F.col(f"s{s}") - F.col("target")).alias("miss"), F.lit(s).alias("seed")) for s in seeds))
+    return taken.select(F.col("source").alias("seed_source"), F.array_min(misses)["seed"].alias("seed"))
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """The rows of :func:`mix_sources`, each repeated ``copies`` times."""
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy")
+    (copy,) = unused(mixed, "copy")
+    return mixed.where("copies > 0").withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("copies")))).drop(copy)
