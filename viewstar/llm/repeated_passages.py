@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewstar.llm.columns import unused
 from viewstar.llm.words import find_words, mix, text_slices, window_hashes, word_hashes
 
 WINDOW_WORDS = 20
@@ -252,18 +253,19 @@ def remove_repeated_passages(
     """
     if not 1 <= size <= 60:
         raise ValueError("size must lie between 1 and 60 words")
-    plain = docs.drop("n_words", "n_removed", "kept_text", "_doc", "_at", "_marks")
-    number = F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("_doc")
+    plain = docs.drop(*(c for c in ("n_words", "n_removed", "kept_text") if c not in (id_col, text_col)))
+    own_doc, own_at, own_marks = unused(plain, "doc_number", "text_hash", "marks")
+    number = F.coalesce(F.col(id_col).cast("long"), F.lit(0))
     # 31 bits of the text's hash: with the id they name one text.
-    place = F.coalesce(F.expr(f"xxhash64(`{text_col}`) & 2147483647"), F.lit(0)).alias("_at")
+    place = F.coalesce(F.expr(f"xxhash64(`{text_col}`) & 2147483647"), F.lit(0))
     marks = (
         repeated_windows(plain.select(number.alias("doc"), place.alias("at"), F.col(text_col).alias("text")), size)
-        .groupBy(F.col("doc").alias("_doc"), F.col("at").alias("_at"))
-        .agg(F.collect_list(F.struct("first", "mask")).alias("_marks"))
+        .groupBy(F.col("doc").alias(own_doc), F.col("at").alias(own_at))
+        .agg(F.collect_list(F.struct("first", "mask")).alias(own_marks))
     )
-    joined = plain.select("*", number, place).join(marks, ["_doc", "_at"], "left").drop("_doc", "_at")
+    joined = plain.select("*", number.alias(own_doc), place.alias(own_at)).join(marks, [own_doc, own_at], "left").drop(own_doc, own_at)
     schema = T.StructType(
-        [f for f in joined.schema if f.name != "_marks"]
+        [f for f in joined.schema if f.name != own_marks]
         + [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())]
     )
-    return joined.mapInArrow(_cut(size, joined.columns.index(text_col), joined.columns.index("_marks")), schema)
+    return joined.mapInArrow(_cut(size, joined.columns.index(text_col), joined.columns.index(own_marks)), schema)

@@ -8,8 +8,9 @@ and one for each parent domain. Keys and rules are sorted together; a sweep over
 them keeps a stack of the rules whose interval is open, of which the top is the
 longest that fits.
 
-The sort is by range, so a host with a third of all urls spreads over many tasks.
-Each task starts with the rules that are open at its first key.
+The sort is by range, so a host with a third of all urls spreads over many tasks,
+and so does a path that many hosts share, whose urls have one key for a common
+parent domain. Each task starts with the rules that are open at its first key.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewstar.llm.columns import unused
 from viewstar.session import reliable_checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -124,8 +126,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", otherwis
     )
     none = F.lit(None).cast("string")
     events = keys.unionByName(known.select("key", none.alias("host"), none.alias("path"), "rule", "verdict"))
-    order = [F.col("key"), F.col("rule").isNull()]
-    events = reliable_checkpoint(events.repartitionByRange(F.col("key")).sortWithinPartitions(*order))
+    order = [F.col("key"), F.col("rule").isNull(), F.col("host")]
+    events = reliable_checkpoint(events.repartitionByRange("key", "host").sortWithinPartitions(*order))
     # One key per task, and per task no more rules than nest in that key.
     firsts = events.groupBy(F.spark_partition_id().alias("part")).agg(F.min("key").alias("key")).collect()
     opened: dict[int, list[tuple[str, str, str]]] = {}
@@ -134,7 +136,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", otherwis
         opened.setdefault(r["part"], []).append((r["key"], r["rule"], r["verdict"]))
     fits = events.mapInArrow(_sweep(opened), f"host string, path string, {_RULES}")
     length = F.struct(F.length("rule"), F.length(F.substring_index("rule", "/", 1)))
-    best = fits.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), length).alias("best"))
-    return parsed.join(best, ["host", "path"], "left").select(
-        *plain.columns, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
+    (best,) = unused(parsed, "best")
+    chosen = fits.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), length).alias(best))
+    return parsed.join(chosen, ["host", "path"], "left").select(
+        *plain.columns, "host", "path", F.col(f"{best}.rule").alias("rule"), F.coalesce(f"{best}.verdict", F.lit(otherwise)).alias("verdict")
     )
