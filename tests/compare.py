@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("users", "content", "devices", "engagements", "ad_impressions", "churn_outcomes", "title_runtimes")
+TABLES = ("users", "content", "devices", "engagements", "ad_impressions", "churn_outcomes", "title_runtimes", "watchlist")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

@@ -91,8 +91,17 @@ TITLE_RUNTIMES = T.StructType(
     ]
 )
 
-# Every table that can be read: the feed's six and the runtimes.
-READABLE = SCHEMAS | {"title_runtimes": TITLE_RUNTIMES}
+WATCHLIST = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("content_id", T.LongType()),
+        T.StructField("added_at", T.TimestampNTZType()),
+    ]
+)
+
+# Every table that can be read: the feed's six, the runtimes and the watchlists.
+READABLE = SCHEMAS | {"title_runtimes": TITLE_RUNTIMES, "watchlist": WATCHLIST}
 
 # The five star-schema tables of the warehouse, in load order (parents first).
 STAR_TABLES = ("users", "content", "devices", "engagements", "ad_impressions")
