@@ -224,20 +224,17 @@ def test_merge_in_batches_equals_merge_at_once_and_replays_change_nothing(spark,
     assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
-def test_merge_rewrites_only_the_parts_it_touches(spark, small_dir):
+def test_merge_appends_only_what_is_delivered(spark, small_dir):
     feed = Tables(spark, small_dir).engagements
     root = tempfile.mkdtemp(prefix="viewstar-merge-")
     greatest = feed.agg(F.max("engagement_id")).first()[0]
-    size = greatest // 4 + 1
-    before = set(merge_engagements(spark, root, feed, size).inputFiles())
+    before = set(merge_engagements(spark, root, feed).inputFiles())
     late = feed.where(F.col("engagement_id") == greatest).limit(1)
     late = late.withColumns({"received_at": F.lit(datetime(2027, 3, 1)).cast("timestamp_ntz"), "watch_minutes": F.lit(7)})
-    table = merge_engagements(spark, root, late, size)
-    after = set(table.inputFiles())
-    assert len(before) == len(after) == 4 and len(before & after) == 3
+    table = merge_engagements(spark, root, late)
+    assert before < set(table.inputFiles())
     assert table.where(F.col("engagement_id") == greatest).select("watch_minutes").collect() == [(7,)]
     assert table.count() == feed.select("engagement_id").distinct().count()
-    assert set(merge_engagements(spark, root, feed.limit(0), size).inputFiles()) == after
 
 
 def test_csv_export_quotes_and_round_trips(spark):

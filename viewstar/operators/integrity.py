@@ -83,19 +83,20 @@ def conform(df: DataFrame, table_name: str) -> DataFrame:
 
 def type_violations(df: DataFrame, table_name: str) -> DataFrame:
     """Non-null text values longer than the declared maximum, in characters."""
-    key = df.columns[0]
-    limits = MAX_LENGTHS.get(table_name, {})
-    parts = [
-        df.where(F.length(F.col(name)) > limit).select(
-            F.lit(table_name).alias("table_name"),
-            F.col(key).cast("long").alias("key_value"),
-            F.lit(name).alias("column_name"),
-            F.length(F.col(name)).cast("int").alias("value_length"),
-            F.col(name).cast("string").alias("value"),
+    values = F.array(
+        *(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.length(name).cast("int").alias("value_length"),
+                F.col(name).cast("string").alias("value"),
+                F.lit(limit).alias("limit"),
+            )
+            for name, limit in MAX_LENGTHS[table_name].items()
         )
-        for name, limit in limits.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    )
+    overlong = F.filter(values, lambda v: v["value_length"] > v["limit"])
+    key = F.col(df.columns[0]).cast("long").alias("key_value")
+    return df.select(F.lit(table_name).alias("table_name"), key, F.inline(overlong)).drop("limit")
 
 
 def length_ok(table_name: str) -> Column:

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from viewstar.operators import (
     ads,
     approx,
+    audience,
     churn_drivers as drivers,
     completion,
     content,
     dashboard,
+    feature_history,
     graph,
     integrity,
     intervals,
@@ -33,20 +35,22 @@ from viewstar.operators import (
     users,
     visits,
 )
-from viewstar.plans import churn, feed_load, publish, warehouse_jobs
+from viewstar.plans import churn, feed_load, lasting_views, publish, upkeep, warehouse_jobs
 from viewstar.schema import SCHEMAS, STAR_TABLES
 from viewstar.session import scratch_path
 from viewstar.sources import jdbc
 from viewstar.sources.tables import Tables
 from viewstar.sources.warehouse import Warehouse
 
-# Keys in each range that a parallel database read takes.
+# Rows that each query of a parallel database read takes, and its least number of queries.
 USERS_PER_READ = 1_000_000
+MIN_READS = 4
 
 # Evaluation period of the forecast: train on October and November, forecast December.
 FORECAST_TRAIN = (date(2026, 10, 1), date(2026, 11, 30))
 FORECAST_HORIZON = (date(2026, 12, 1), date(2026, 12, 31))
 SYNTHETIC_SEED = 42
+DEMO_ACCOUNT = 1
 SYNTHETIC_AS_OF = datetime(2027, 1, 1, 0, 0, 0)
 
 
@@ -393,9 +397,8 @@ def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:viewstar_{uuid.uuid4().hex[:12]};create=true"
     driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
     jdbc.write_jdbc(source, url, "USERS", driver=driver)
-    low, high = jdbc.key_bounds(source, "user_id")
-    ranges = max(1, (high + 1 - low) // USERS_PER_READ)
-    read_back = jdbc.read_jdbc_partitioned(spark, url, "USERS", "user_id", low, high + 1, ranges, driver=driver)
+    ranges = jdbc.key_ranges(source, "user_id", max(MIN_READS, source.count() // USERS_PER_READ))
+    read_back = jdbc.read_jdbc_ranges(spark, url, "USERS", ranges, driver=driver)
     return read_back.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["users"].fields])
 
 
@@ -493,3 +496,33 @@ def load_warehouse_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_load.load_warehouse_from_feed(
         spark, {name: getattr(t, name) for name in STAR_TABLES}, _fresh_warehouse(spark), scratch_path(spark, "quarantine")
     )
+
+
+def viewer_reach_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the audiences, then answers every period from them."""
+    audiences = audience.write_audiences(_t(spark, data_dir).engagements, scratch_path(spark, "audiences"))
+    return audience.viewer_reach_by_period(audiences)
+
+
+def churn_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return feature_history.churn_feature_history(t.users, t.engagements)
+
+
+def clean_dimension_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return upkeep.clean_dimension_labels({name: getattr(t, name) for name in upkeep.LABELS}, scratch_path(spark, "labels"))
+
+
+def erase_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erases the shared demo account."""
+    t = _t(spark, data_dir)
+    tables = {name: getattr(t, name) for name in upkeep.ACCOUNT_TABLES}
+    return upkeep.erase_accounts(tables, [DEMO_ACCOUNT], scratch_path(spark, "erasure"))
+
+
+def deploy_reporting_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return lasting_views.deploy_reporting_warehouse(
+        spark, {name: getattr(t, name) for name in STAR_TABLES}, _fresh_warehouse(spark), scratch_path(spark, "quarantine")
+    )

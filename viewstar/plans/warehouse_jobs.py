@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +11,6 @@ from viewstar.operators import integrity
 from viewstar.operators.dedup import latest_delivery
 from viewstar.operators.sequence import assign_consecutive_keys
 from viewstar.operators.synthetic import generate_users, synthetic_engagements
-from viewstar.session import path_exists
 from viewstar.schema import ENGAGEMENTS, PRIMARY_KEYS, STAR_TABLES
 from viewstar.sources.warehouse import TABLE_SCHEMAS, Warehouse
 
@@ -146,54 +143,15 @@ def append_engagements(spark: SparkSession, table_path: str, batch: DataFrame) -
     return spark.read.schema(ENGAGEMENTS).parquet(table_path)
 
 
-# Sessions are stored in parts of this many consecutive keys. The player back end numbers
-# sessions as they start, so a delivery touches the newest parts and a few older ones.
-KEYS_PER_PART = 1 << 20
+def merge_engagements(spark: SparkSession, table_path: str, delivered: DataFrame) -> DataFrame:
+    """Merge delivered records into the session table at ``table_path`` and return its current rows.
 
-
-def _live_parts(spark: SparkSession, table_root: str) -> dict[int, str]:
-    """Folder that holds each part of the session table now."""
-    marker = f"{table_root}/current"
-    if not path_exists(spark, marker):
-        return {}
-    log = spark.read.schema("part long, version string, sequence long").json(marker)
-    live = log.groupBy("part").agg(F.max_by("version", "sequence").alias("version")).collect()
-    return {row["part"]: f"{table_root}/versions/{row['version']}/part={row['part']}" for row in live}
-
-
-def _read_parts(spark: SparkSession, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], ENGAGEMENTS)
-    return spark.read.schema(ENGAGEMENTS).parquet(*folders)
-
-
-def merge_engagements(
-    spark: SparkSession, table_root: str, delivered: DataFrame, keys_per_part: int = KEYS_PER_PART
-) -> DataFrame:
-    """Merge delivered records into the keyed session table under ``table_root``.
-
-    Existing keys are updated and new keys inserted, the latest delivery
-    winning; merging the same records again changes nothing. Only the parts
-    whose keys are delivered are read and written anew. One append to the
-    ``current`` marker log, whose newest row per part names its live version,
-    then switches all of them at once. ``keys_per_part`` must stay the same
-    for the life of a table.
+    Deliveries are appended to one Parquet table; the current row of a session is
+    its latest delivery, picked on read. Merging therefore costs what the delivery
+    holds, in any order and any number of batches, and a replay changes nothing.
     """
-    part = F.coalesce(F.expr(f"engagement_id div {keys_per_part}"), F.lit(0)).alias("part")
-    delivered = delivered.select(*ENGAGEMENTS.fieldNames())
-    touched = [row["part"] for row in delivered.select(part).distinct().collect()]
-    live = _live_parts(spark, table_root)
-    if touched:
-        existing = _read_parts(spark, [live[k] for k in touched if k in live])
-        merged = latest_delivery(existing.unionByName(delivered)).select("*", part)
-        version = uuid.uuid4().hex
-        # After the merge a part holds at most one row per key, so it fits one task.
-        merged.repartition("part").write.mode("error").partitionBy("part").parquet(f"{table_root}/versions/{version}")
-        now = time.time_ns()
-        rows = [(k, version, now) for k in touched]
-        marker = spark.createDataFrame(rows, "part long, version string, sequence long")
-        marker.coalesce(1).write.mode("append").json(f"{table_root}/current")
-    return _read_parts(spark, list(_live_parts(spark, table_root).values()))
+    delivered.select(*ENGAGEMENTS.fieldNames()).write.mode("append").parquet(table_path)
+    return latest_delivery(spark.read.schema(ENGAGEMENTS).parquet(table_path))
 
 
 def quarantine_engagements(

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-# Columns each table's files are sorted by when written.
-CLUSTER_BY = {"engagements": ["started_at", "user_id"]}
+# Sessions lie in one folder per start date, so that a report on some days reads only those.
+PARTITION = "start_date"
+PARTITIONED_BY = {"engagements": "started_at"}
 
 
 class Warehouse:
@@ -77,24 +79,36 @@ class Warehouse:
 
     def _register(self, version: str) -> None:
         for name in STAR_TABLES:
+            columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[name].fields]
+            parts = f"PARTITIONED BY (`{PARTITION}`)" if name in PARTITIONED_BY else ""
+            columns += [f"`{PARTITION}` date"] if parts else []
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.catalog.createTable(
-                f"{self.database}.{name}",
-                path=self._version_path(version, name),
-                source="parquet",
-                schema=TABLE_SCHEMAS[name],
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(name)} ({', '.join(columns)}) USING parquet {parts} "
+                f"LOCATION '{self._version_path(version, name)}'"
             )
+            self._find_partitions(name)
+
+    def _find_partitions(self, name: str) -> None:
+        """Have the catalog list the date folders that a write has added."""
+        if name in PARTITIONED_BY:
+            self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
+
+    def _write(self, frame: DataFrame, version: str, name: str, mode: str) -> None:
+        path = self._version_path(version, name)
+        if name not in PARTITIONED_BY:
+            frame.write.mode(mode).parquet(path)
+            return
+        # Rebalancing gathers each date's rows in files of a good size and splits busy dates.
+        dated = frame.withColumn(PARTITION, F.to_date(PARTITIONED_BY[name])).hint("rebalance", PARTITION)
+        dated.sortWithinPartitions(PARTITION, PARTITIONED_BY[name]).write.mode(mode).partitionBy(PARTITION).parquet(path)
 
     def replace_all(self, frames: dict[str, DataFrame]) -> str:
         """Write all five tables as a new version, then switch the catalog to it."""
         version = f"{uuid.uuid4().hex}"
         for name in STAR_TABLES:
             frame = frames[name].select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
-            if name in CLUSTER_BY:
-                # A local sort (no shuffle) gives each file's row groups tight
-                # min/max statistics on the time column, so filtered scans skip them.
-                frame = frame.sortWithinPartitions(*CLUSTER_BY[name])
-            frame.write.mode("error").parquet(self._version_path(version, name))
+            self._write(frame, version, name, "error")
         marker = self.spark.createDataFrame([(version, time.time_ns())], "version string, sequence long")
         marker.coalesce(1).write.mode("append").json(self._marker_path())
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
@@ -103,7 +117,12 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The current contents of warehouse table ``name``."""
-        return self.spark.table(f"{self.database}.{name}")
+        return self.spark.table(f"{self.database}.{name}").drop(PARTITION)
+
+    def sessions_between(self, first_day: date, last_day: date) -> DataFrame:
+        """Sessions that started from ``first_day`` to ``last_day``; only the folders of those dates are read."""
+        sessions = self.spark.table(f"{self.database}.engagements")
+        return sessions.where(F.col(PARTITION).between(first_day, last_day)).drop(PARTITION)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append ``rows`` to table ``name``, matching columns by name.
@@ -114,13 +133,19 @@ class Warehouse:
         many rows are at fault.
         """
         key, schema, stored = PRIMARY_KEYS[name], TABLE_SCHEMAS[name], self.table(name)
-        if key not in rows.columns:
+        numbered_here = key not in rows.columns
+        if numbered_here:
             greatest = stored.agg(F.max(key)).first()[0] or 0
             rows = assign_consecutive_keys(rows, [c for c in schema.fieldNames() if c != key], key, greatest + 1)
         # Written once, so that the rows checked are the rows appended.
         rows = reliable_checkpoint(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
-        checked = flag_missing_reference(flag_repeated_key(rows, key, "_repeated"), key, stored, key, "_new")
-        bad = F.col("_repeated") | ~F.col("_new") | ~length_ok(name)
+        checked, bad = rows, ~length_ok(name)
+        if not numbered_here:
+            # File statistics rule out most stored keys, and only those that the new rows hold go on.
+            low, high = rows.agg(F.min(key), F.max(key)).first()
+            taken = stored.select(key).where(F.col(key).between(low, high)).join(rows.select(key), key, "left_semi")
+            checked = flag_missing_reference(flag_repeated_key(rows, key, "_repeated"), key, taken, key, "_new")
+            bad = bad | F.col("_repeated") | ~F.col("_new")
         for child, column, parent, parent_key in FOREIGN_KEYS:
             if child == name:
                 checked = flag_missing_reference(checked, column, self.table(parent), parent_key, f"_no_{column}")
@@ -128,7 +153,8 @@ class Warehouse:
         refused = checked.where(bad).count()
         if refused:
             raise ValueError(f"{refused} rows break a key, reference or length rule of {name}; nothing was appended")
-        rows.write.mode("append").parquet(self._version_path(self.current_version(), name))
+        self._write(rows, self.current_version(), name, "append")
+        self._find_partitions(name)
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
 
