@@ -300,6 +300,19 @@ def test_recommendations_shape(spark, data_root):
     assert {r["Rank"] for r in rows} <= set(range(1, 11))
 
 
+def test_viewers_get_ten_titles_while_there_are_any(spark, small_dir):
+    t = Tables(spark, small_dir)
+    watched = t.engagements.where("user_id is not null").join(t.content, "content_id", "left_semi").select("user_id", "content_id").distinct()
+    seen = {r["user_id"]: r["n"] for r in watched.groupBy("user_id").agg(F.count("*").alias("n")).collect()}
+    titles = watched.select("content_id").distinct().count()
+    for neighbours in (2, 200):
+        rows = ml.title_recommendations(t.engagements, t.content, neighbours=neighbours).collect()
+        given = {(r["UserID"], r["ContentID"]) for r in rows}
+        assert len(given) == len(rows) and not given & {tuple(r) for r in watched.collect()}
+        ranks = {u: sorted(r["Rank"] for r in rows if r["UserID"] == u) for u in list(seen)[:40]}
+        assert all(ranks[u] == list(range(1, min(10, titles - seen[u]) + 1)) for u in ranks)
+
+
 def test_dimension_rows_then_keyed_append(spark):
     from viewstar.sources.tables import dimension_from_rows
 

@@ -77,7 +77,7 @@ def test_audiences_merge_to_exact_distinct_viewers(spark, odd_dir):
 def test_key_ranges_hold_about_equal_shares(spark):
     keys = [*range(1000), *range(10**9, 10**9 + 3000), *range(5 * 10**9, 6 * 10**9, 10**6)]
     df = spark.createDataFrame([(k,) for k in keys] + [(None,)], "user_id long")
-    ranges = key_ranges(df, "user_id", 8)
+    ranges = key_ranges(df, "user_id", 8, quote="`")
     sizes = [df.where(r).count() for r in ranges]
     assert len(sizes) == 8 and sum(sizes) == len(keys) + 1 and max(sizes) < 2 * sum(sizes) / 8
     assert key_ranges(df, "user_id", 1) == key_ranges(df.limit(0), "user_id", 5) == ["1 = 1"]

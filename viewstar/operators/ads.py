@@ -69,14 +69,15 @@ def ad_skip_rate_by_length(ad_impressions: DataFrame) -> DataFrame:
 def ads_in_ad_free_sessions(
     ad_impressions: DataFrame, engagements: DataFrame, users: DataFrame, ad_free_tier: str = "Plus"
 ) -> DataFrame:
-    """Impressions booked in sessions of users on the ad-free tier (exact label)."""
+    """Impressions booked in sessions of users on the ad-free tier (exact label).
+
+    Sessions meet their ads before their users: most carry none, so few rows of
+    an account with many sessions are left for the join on it.
+    """
     ad_free = users.where(F.col("tier") == F.lit(ad_free_tier)).select("user_id")
-    sessions = latest_delivery(engagements).select("engagement_id", "user_id").join(
-        ad_free, "user_id", "left_semi"
-    )
-    return ad_impressions.where(F.col("engagement_id").isNotNull()).join(
-        sessions, "engagement_id", "inner"
-    ).select(
+    sessions = latest_delivery(engagements).select("engagement_id", "user_id")
+    with_ads = ad_impressions.where(F.col("engagement_id").isNotNull()).join(sessions, "engagement_id", "inner")
+    return with_ads.join(ad_free, "user_id", "left_semi").select(
         F.col("ad_id").alias("AdID"),
         F.col("engagement_id").alias("EngagementID"),
         F.col("user_id").alias("UserID"),
@@ -132,18 +133,22 @@ def ad_fill_rate_by_day(ad_impressions: DataFrame, engagements: DataFrame, users
     free_users = users.where(F.col("tier") == F.lit("Free")).select("user_id")
     sessions = (
         latest_delivery(engagements)
-        .where(F.col("started_at").isNotNull())
+        .where(F.col("started_at").isNotNull() & F.col("user_id").isNotNull())
         .select("engagement_id", "user_id", F.to_date("started_at").alias("Date"))
-        .join(free_users, "user_id", "left_semi")
     )
     per_session = ad_impressions.where(F.col("engagement_id").isNotNull()).groupBy("engagement_id").agg(
         F.count(F.lit(1)).alias("impressions")
     )
-    joined = sessions.join(per_session, "engagement_id", "left")
-    return joined.groupBy("Date").agg(
-        F.count(F.lit(1)).cast("long").alias("FreeSessions"),
-        F.count("impressions").cast("long").alias("SessionsWithAds"),
-        (F.count("impressions") / F.count(F.lit(1))).alias("FillRate"),
+    # One row per user and date meets the users, however many sessions an account has.
+    per_user = (
+        sessions.join(per_session, "engagement_id", "left")
+        .groupBy("user_id", "Date")
+        .agg(F.count(F.lit(1)).alias("sessions"), F.count("impressions").alias("filled"), F.sum("impressions").alias("impressions"))
+    )
+    return per_user.join(free_users, "user_id", "left_semi").groupBy("Date").agg(
+        F.sum("sessions").cast("long").alias("FreeSessions"),
+        F.sum("filled").cast("long").alias("SessionsWithAds"),
+        (F.sum("filled") / F.sum("sessions")).alias("FillRate"),
         F.coalesce(F.sum("impressions"), F.lit(0)).cast("long").alias("Impressions"),
     )
 

@@ -132,17 +132,21 @@ def demographic_engagement(users: DataFrame, engagements: DataFrame, content: Da
 
 
 def daily_category_views(engagements: DataFrame, content: DataFrame) -> DataFrame:
-    """Per start date and category: sessions, distinct viewers and minutes."""
-    started = engagements.where(F.col("started_at").isNotNull()).select(
-        "started_at", "user_id", "content_id", "watch_minutes"
+    """Per start date and category: sessions, distinct viewers and minutes.
+
+    Sessions are first reduced to one row per date, viewer and title, so a title
+    with a large share of them does not weigh on the join.
+    """
+    viewing = (
+        engagements.where(F.col("started_at").isNotNull())
+        .groupBy(F.to_date("started_at").alias("Date"), "user_id", "content_id")
+        .agg(F.count(F.lit(1)).alias("views"), F.sum("watch_minutes").alias("minutes"))
     )
-    joined = left_lookup(started, content, "content_id", ["category"])
-    return joined.groupBy(
-        F.to_date("started_at").alias("Date"), F.col("category").alias("Category")
-    ).agg(
-        F.count(F.lit(1)).cast("long").alias("Views"),
+    joined = left_lookup(viewing, content, "content_id", ["category"])
+    return joined.groupBy("Date", F.col("category").alias("Category")).agg(
+        F.sum("views").cast("long").alias("Views"),
         F.count_distinct("user_id").cast("long").alias("Viewers"),
-        F.sum("watch_minutes").cast("long").alias("Minutes"),
+        F.sum("minutes").cast("long").alias("Minutes"),
     )
 
 
