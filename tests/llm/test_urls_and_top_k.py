@@ -58,7 +58,8 @@ def plain_top(rows, k):
     for q in (i for i in scaled if i % 5 == 0):
         for own in scaled[q]:
             scores = [(-sum(a * b for a, b in zip(own, v)), i) for i, vs in scaled.items() if i != q for v in vs]
-            out += [(q, r, i, -s) for r, (s, i) in enumerate(sorted(scores)[:k], 1)]
+            # A score beyond a long is given as the nearest one.
+            out += [(q, r, i, min(max(-s, -(2**63)), 2**63 - 1)) for r, (s, i) in enumerate(sorted(scores)[:k], 1)]
     return sorted(out)
 
 
