@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import random
 import re
 
@@ -54,20 +55,46 @@ def test_matches_dictionary_of_windows(spark, size):
     assert result(remove_repeated_passages(df, size=size)) == expected(rows, size)
 
 
-def test_merged_sketches_hold_every_repeated_window_in_each_slice():
+def test_merged_sketches_hold_every_repeated_anchor_in_each_slice():
     # More cells than one slice holds, and the parts of two tasks.
     width = rp._SLICE_CELLS * 3 // 2
     texts = [" ".join(f"{task % 2 * k % 3000}" for k in range(5000)) for task in (1, 3)]
-    parts = [b for t in texts for b in rp._count_windows(width, 4)(iter([pa.record_batch([pa.array([t])], ["text"])]))]
+    parts = [b for t in texts for b in rp._count_anchors(width, 4)(iter([pa.record_batch([pa.array([t])], ["text"])]))]
     parts.sort(key=lambda b: b.column(0)[0].as_py())
     assert len({b.column(0)[0].as_py() for b in parts}) == 3
     merged = {r["slice"]: np.frombuffer(r["bits"], np.uint8) for b in rp._merge_counts(iter(parts)) for r in b.to_pylist()}
     data = np.frombuffer(texts[0].encode(), np.uint8)
-    for row in rp._cells(rp._windows(data, np.array([0, len(data)]), 4)[3], width):
+    words = rp.find_words(data, np.array([0, len(data)]))
+    for row in rp._cells(rp._window_anchors(rp.word_hashes(words), rp._window_starts(words, 4), 4)[0], width):
         cells = row.astype(np.int64)
         assert all(merged[c // rp._SLICE_CELLS][c % rp._SLICE_CELLS // 8] >> (c % 8) & 1 for c in cells.tolist())
 
 
+@pytest.mark.parametrize("size", [3, 8, 9, 20])
+def test_equal_windows_count_their_anchor_at_each_place(size):
+    # Made-up words, with stretches that repeat themselves.
+    rng = random.Random(size)
+    texts = [" ".join(rng.choice(["a", "a b", f"c{rng.randrange(5)}", "a a a"]) for _ in range(rng.randrange(300))) for _ in range(20)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    words = rp.find_words(data, np.cumsum([0, *map(len, texts)]))
+    hashes, first = rp.word_hashes(words), rp._window_starts(words, size)
+    own, places = rp._window_anchors(hashes, first, size)
+    windows = rp.window_hashes(hashes, size, 1)[first]
+    counts = collections.Counter(places.tolist())
+    for window, n in collections.Counter(windows.tolist()).items():
+        anchors = set(own[windows == window].tolist())
+        assert len(anchors) == 1 and counts[anchors.pop()] >= n
+
+
+def test_a_crowded_sketch_changes_no_result(spark, monkeypatch):
+    # Made-up words; with so few cells almost every window reaches the exact pass.
+    rng = random.Random(5)
+    shared = " ".join(f"s{k}" for k in range(40))
+    rows = [(d, " ".join(f"w{rng.randrange(10**6)}" for _ in range(400)) + f" {shared if d % 3 else ''}") for d in range(60)]
+    monkeypatch.setattr(rp, "MAX_CELLS", 1 << 8)
+    assert result(remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows, 20)
+
+
 def test_odd_rows(spark):
     text = " ".join(f"t{i}" for i in range(30))
     rows = [(1, text, 7), (1, text, 7), (2, None, 8), (3, "", 9), (4, " \n ", 1), (None, text, 5), (5, "x " * 50, 2), (6, "a b", 3)]

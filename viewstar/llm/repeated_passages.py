@@ -3,16 +3,18 @@
 Every run of ``size`` words is a window. A word goes if any window over it
 starts earlier somewhere else. Grouping every window of a corpus exactly would
 shuffle several times the corpus, and most windows occur once, so a count-min
-sketch goes first:
+sketch goes first. It counts anchors: the anchor of a window is the 8 words in
+it with the least hash. Neighbours mostly share theirs, so a text has about six
+times fewer anchors than windows, and equal windows have equal anchors.
 
-1. Each task counts its windows in two rows of hashed cells and sends the cells
-   it touched, sorted and compressed. Merged, a window's smaller cell is never
+1. Each task counts its anchors in two rows of hashed cells and sends the cells
+   it touched, sorted and compressed. Merged, an anchor's smaller cell is never
    below its true count.
-2. A second pass keeps the windows whose cells both reached two. Those are all
-   repeated windows and a few others, and they alone are grouped exactly.
+2. A second pass keeps the windows of anchors whose cells both reached two.
+   Those are all repeated windows and a few others, and they alone are grouped
+   exactly.
 
-Windows travel in runs: neighbours that share their least 8-word hash go in one
-row keyed by that hash. Equal windows have equal least hashes, so they meet.
+Windows travel in runs: neighbours with one anchor go in one row keyed by it.
 Copies of a run inside one slice of text are settled there, which leaves a
 passage shared by a third of all documents with one row per slice, not one per
 document.
@@ -29,38 +31,62 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewstar.llm.columns import unused
-from viewstar.llm.words import find_words, mix, text_slices, window_hashes, word_hashes
+from viewstar.llm.words import Words, find_words, mix, text_slices, window_hashes, word_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 # Stuttering text keeps one least hash for long; its runs are cut at this length.
 RUN_WINDOWS = 32
-# Cells of the sketch per byte of text (about five per window) and at most: the
+# Cells of the sketch per byte of text (about 13 per anchor) and at most: the
 # broadcast holds one bit per cell. In a corpus that outgrows the limit more
 # single windows reach the exact pass; a repeated one always does.
-CELLS_PER_BYTE = 0.7
-MAX_CELLS = 1 << 29
+CELLS_PER_BYTE = 0.35
+MAX_CELLS = 1 << 30
 _SLICE_CELLS = 1 << 23
-_FLUSH_WINDOWS = 1 << 22
+_FLUSH_ANCHORS = 1 << 22
 
 
 def _cells(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each window in the first and in the second row of the sketch."""
+    """The cell of each hash in the first and in the second row of the sketch."""
     low, high = hashes & np.uint64(0xFFFFFFFF), hashes >> np.uint64(32)
     scale, shift = np.uint64(width), np.uint64(32)
     return (low * scale) >> shift, ((high * scale) >> shift) + scale
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray, size: int):
-    """Words, word hashes, and the first word and hash of every window inside one document."""
-    words = find_words(data, offsets)
-    hashes = word_hashes(words)
-    windows = window_hashes(hashes, size, 1)
-    first = np.flatnonzero(words.doc[: len(windows)] == words.doc[size - 1 :]) if len(windows) else np.zeros(0, np.int64)
-    return words, hashes, first, windows[first]
+def _least_of(values: np.ndarray, span: int) -> np.ndarray:
+    """Least of every ``span`` consecutive values."""
+    out, have = values, 1
+    while have < span:
+        step = min(have, span - have)
+        out = np.minimum(out[:-step], out[step:])
+        have += step
+    return out
+
+
+def _window_starts(words: Words, size: int) -> np.ndarray:
+    """The first word of every window inside one document."""
+    n = max(len(words.doc) - size + 1, 0)
+    return np.flatnonzero(words.doc[:n] == words.doc[size - 1 :])
+
+
+def _window_anchors(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window that starts at ``first``, and every place's anchor once.
+
+    A place counts if it is the anchor of some window. Equal windows at two places
+    have their anchors at two places, also in text that repeats itself.
+    """
+    if not len(first):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    gram = min(ANCHOR_WORDS, size)
+    span = size - gram + 1
+    grams = window_hashes(hashes, gram, 2)
+    own = _least_of(grams, span)[first]
+    least = np.zeros(len(grams) + span - 1, np.uint64)
+    least[first + span - 1] = own
+    return own, grams[~_least_of(~least, span) == grams]
 
 
-def _count_windows(width: int, size: int):
+def _count_anchors(width: int, size: int):
     """Arrow function: texts to (slice, cells), each touched cell once, or twice if met again."""
 
     def flush(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -81,10 +107,11 @@ def _count_windows(width: int, size: int):
         parts, held = [], 0
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                hashes = _windows(data, offsets, size)[3]
-                parts.extend(c.astype(np.uint32) for c in _cells(hashes, width))
-                held += len(hashes)
-                if held >= _FLUSH_WINDOWS:
+                words = find_words(data, offsets)
+                anchors = _window_anchors(word_hashes(words), _window_starts(words, size), size)[1]
+                parts.extend(c.astype(np.uint32) for c in _cells(anchors, width))
+                held += len(anchors)
+                if held >= _FLUSH_ANCHORS:
                     yield from flush(parts)
                     parts, held = [], 0
         if held:
@@ -117,8 +144,8 @@ def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def repeated_cells(texts: DataFrame, width: int, size: int = WINDOW_WORDS) -> np.ndarray:
-    """Bitmap of the sketch cells that two or more windows of the one-column ``texts`` reached."""
-    parts = texts.mapInArrow(_count_windows(width, size), "slice int, n int, cells binary")
+    """Bitmap of the sketch cells that two or more anchors of the one-column ``texts`` reached."""
+    parts = texts.mapInArrow(_count_anchors(width, size), "slice int, n int, cells binary")
     merged = parts.repartition("slice").sortWithinPartitions("slice").mapInArrow(_merge_counts, "slice int, bits binary")
     bitmap = np.zeros((2 * width // _SLICE_CELLS + 1) * (_SLICE_CELLS // 8), np.uint8)
     for row in merged.toLocalIterator():
@@ -127,16 +154,6 @@ def repeated_cells(texts: DataFrame, width: int, size: int = WINDOW_WORDS) -> np
     return bitmap
 
 
-def _least_of(values: np.ndarray, span: int) -> np.ndarray:
-    """Least of every ``span`` consecutive values."""
-    out, have = values, 1
-    while have < span:
-        step = min(have, span - have)
-        out = np.minimum(out[:-step], out[step:])
-        have += step
-    return out
-
-
 _RUNS = "key long, doc long, at long, first int, n int, windows array<long>"
 
 
@@ -145,21 +162,22 @@ def _suspected_runs(bitmap, width: int, size: int):
 
     ``windows`` is null in runs whose windows all stand earlier in the same slice.
     """
-    gram = min(ANCHOR_WORDS, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value
         for batch in batches:
             ids, marks = (np.asarray(batch.column(i).fill_null(0)) for i in (0, 1))
             for row, _, data, offsets in text_slices(batch.column(2)):
-                words, hashes, first, windows = _windows(data, offsets, size)
-                a, b = _cells(windows, width)
+                words = find_words(data, offsets)
+                hashes, first = word_hashes(words), _window_starts(words, size)
+                anchors = _window_anchors(hashes, first, size)[0]
+                a, b = _cells(anchors, width)
                 seen = lambda c: (bits[c >> np.uint64(3)] >> (c & np.uint64(7)).astype(np.uint8)) & 1
                 kept = np.flatnonzero(seen(a) & seen(b))
                 if not len(kept):
                     continue
-                first, windows = first[kept], windows[kept]
-                anchors = _least_of(window_hashes(hashes, gram, 2), size - gram + 1)[first]
+                first, anchors = first[kept], anchors[kept]
+                windows = window_hashes(hashes, size, 1)[first]
                 begins = np.flatnonzero(np.r_[True, (np.diff(first) != 1) | (anchors[1:] != anchors[:-1]) | (np.diff(words.doc[first]) != 0)])
                 within = np.arange(len(first)) - np.repeat(begins, np.diff(np.r_[begins, len(first)]))
                 begins = np.flatnonzero(within % RUN_WINDOWS == 0)
