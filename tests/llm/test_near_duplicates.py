@@ -77,6 +77,14 @@ def test_links_join_what_all_pairs_join(spark, tree_size):
     assert len({root(v) for v in signed}) == len(set(want.values()))
 
 
+def test_frequent_bits_get_the_same_answer_as_rare_ones(spark, monkeypatch):
+    monkeypatch.setattr(nd, "LARGE_GROUP", 3)
+    prints = spark.createDataFrame([(k, k % 4 if k < 40 else k) for k in range(50)], "id long, bits long")
+    found = spark.createDataFrame([(0, 7), (1, 8), (41, 9)], "bits long, label long")
+    got = {(r["id"], r["label"]) for r in nd._join_bits(prints, prints, found).collect()}
+    assert got == {(k, {0: 7, 1: 8}.get(k % 4) if k < 40 else {41: 9}.get(k)) for k in range(50)}
+
+
 def test_every_pair_within_the_distance_shares_a_choice():
     rng = random.Random(1)
     for n in (10, 10**7, 10**10):

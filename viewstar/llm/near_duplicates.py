@@ -165,6 +165,19 @@ def links(prints: DataFrame, distance: int = MAX_DISTANCE, tree_size: int = TREE
     return visits.repartition(*key).sortWithinPartitions(*key, "visits", "bits").mapInArrow(_shard_links(distance), "a long, b long")
 
 
+def _join_bits(rows: DataFrame, prints: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with what ``found`` has for their ``bits``, else null.
+
+    All copies of one text share their bits. Bits of many ``prints``, of which there
+    are at most MAX_LARGE_GROUPS, are joined by broadcast, so no task gets them all.
+    """
+    limit = max(LARGE_GROUP, prints.count() // MAX_LARGE_GROUPS)
+    frequent = prints.groupBy("bits").count().where(F.col("count") > limit).select("bits")
+    frequent = reliable_checkpoint(frequent.join(found, "bits", "left"))
+    rare = rows.join(F.broadcast(frequent.select("bits")), "bits", "left_anti")
+    return rows.join(F.broadcast(frequent), "bits").unionByName(rare.join(found, "bits", "left"))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -188,7 +201,7 @@ def near_duplicate_groups(
     large = F.broadcast(component.where(F.col("n") > limit))
     by_bits = least.join(large, "label").unionByName(least.join(large, "label", "left_anti").join(component.where(F.col("n") <= limit), "label"))
     by_bits = by_bits.select("bits", "component_id")
-    return prints.join(by_bits, "bits").select(
+    return _join_bits(prints, prints, by_bits).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -198,7 +211,7 @@ def _row_groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     prints = reliable_checkpoint(fingerprints(docs, id_col, text_col, shingle_words))
     groups = connected_components(links(prints, distance), "a", "b").withColumnRenamed("v", "bits")
     rows = prints.groupBy("id", "body").agg(F.min("bits").alias("bits"), F.count(F.lit(1)).alias("n"))
-    return rows.join(groups, "bits", "left").select("id", "body", F.coalesce("label", "bits").alias("label"), "n")
+    return _join_bits(rows, prints, groups).select("id", "body", F.coalesce("label", "bits").alias("label"), "n")
 
 
 def _join_rows(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str, names: dict[str, str]) -> DataFrame:
