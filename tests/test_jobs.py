@@ -520,3 +520,13 @@ def test_clock_hours_are_the_same_in_every_time_zone(spark):
         assert moment.select(clock_hour("t")).first()[0] == datetime(2026, 3, 29, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_positions_in_a_long_table_are_not_looked_up_in_a_broadcast(spark, monkeypatch):
+    observed = spark.range(1000).select(F.col("id").alias("user_id"), (F.col("id") % 7).cast("string").alias("tier"))
+    rows = sorted(synthetic.synthetic_users(observed, 500, 42).collect())
+    monkeypatch.setattr(synthetic, "BROADCAST_ROWS", 999)
+    made = synthetic.synthetic_users(observed, 500, 42)
+    assert sorted(made.collect()) == rows
+    plan = made._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in plan

@@ -40,6 +40,9 @@ BUFFERING_VALUES = [0, 1, 2, 5]
 BUFFERING_WEIGHTS = [80, 15, 4, 1]
 MAX_DAYS_BACK, MAX_HOURS_BACK = 30, 23
 
+# Longest table that is sent whole to every executor to look up drawn positions.
+BROADCAST_ROWS = 100_000
+
 
 def _numbered(df: DataFrame, order: list[str], position: str) -> tuple[DataFrame, int]:
     """Rows of ``df`` numbered 0..n-1 in ``order``, and n."""
@@ -48,6 +51,15 @@ def _numbered(df: DataFrame, order: list[str], position: str) -> tuple[DataFrame
     return numbered, (count + 1 if count is not None else 0)
 
 
+def _at_position(frame: DataFrame, numbered: DataFrame, size: int, position: str) -> DataFrame:
+    """``frame`` with the columns of the ``numbered`` row that its ``position`` names.
+
+    Only a table of few rows is broadcast. A longer one compresses so well in a shuffle
+    that Spark would take it for small, and unpack it in the driver's memory.
+    """
+    return frame.join(numbered.hint("broadcast" if size <= BROADCAST_ROWS else "merge"), position, "left").drop(position)
+
+
 def generate_users(spark: SparkSession, n: int, seed: int, partitions: int | None = None) -> DataFrame:
     """``n`` subscribers with keys 1..n and independent uniform attributes."""
     ids = spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "user_id")
@@ -76,9 +88,7 @@ def synthetic_users(users: DataFrame, n: int, seed: int, partitions: int | None
     for name in attributes:
         draw = hash_draw(seed, name, F.col("user_id"), max(size, 1)).alias(f"_{name}_pos")
         source = numbered.select(F.col("_pos").alias(f"_{name}_pos"), F.col(name))
-        result = result.withColumn(f"_{name}_pos", draw).join(source, f"_{name}_pos", "left").drop(
-            f"_{name}_pos"
-        )
+        result = _at_position(result.withColumn(f"_{name}_pos", draw), source, size, f"_{name}_pos")
     return result.select("user_id", *attributes)
 
 
@@ -88,7 +98,7 @@ def _draw_key(frame: DataFrame, table: DataFrame, key: str, seed: int, name: str
     if size == 0:
         return frame.withColumn(name, F.lit(None).cast("long"))
     drawn = frame.withColumn("_pos", hash_draw(seed, name, F.col("engagement_id"), size))
-    return drawn.join(numbered.withColumnRenamed(key, name), "_pos", "left").drop("_pos")
+    return _at_position(drawn, numbered.withColumnRenamed(key, name), size, "_pos")
 
 
 def synthetic_engagements(
