@@ -530,3 +530,18 @@ def test_positions_in_a_long_table_are_not_looked_up_in_a_broadcast(spark, monke
     assert sorted(made.collect()) == rows
     plan = made._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "SortMergeJoin" in plan
+
+
+def test_trending_keeps_a_session_once_and_counts_a_viewer_once_per_window(spark):
+    from viewstar.schema import ENGAGEMENTS
+    from viewstar.streaming import jobs
+
+    # Made-up sessions: viewer 7 starts title 1 twice within an hour, an unknown viewer once.
+    starts = [(7, datetime(2026, 10, 1, 10, 5)), (7, datetime(2026, 10, 1, 10, 50)), (None, datetime(2026, 10, 1, 10, 50))]
+    rows = [(k, user, 1, 1, at, 10, False, 0, at) for k, (user, at) in enumerate(starts)]
+    root = tempfile.mkdtemp(prefix="viewstar-trending-")
+    spark.createDataFrame(rows, ENGAGEMENTS).write.parquet(f"{root}/feed")
+    report = jobs.streaming_title_trending(spark, f"{root}/feed", f"{root}/log", f"{root}/checkpoint")
+    found = {(r["WindowStart"].hour, r["WindowStart"].minute): (r["Views"], r["Viewers"]) for r in report.collect()}
+    assert found == {(9, 15): (1, 1), (9, 30): (1, 1), (9, 45): (1, 1), (10, 0): (3, 1), (10, 15): (2, 1), (10, 30): (2, 1), (10, 45): (2, 1)}
+    assert spark.read.parquet(f"{root}/log").count() == len(rows)
