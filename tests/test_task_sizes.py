@@ -16,6 +16,7 @@ from viewstar.sources.tables import Tables
 CASES = [
     (lambda spark, d: graph.viewer_titles(Tables(spark, d).engagements), "SELECT DISTINCT user_id, content_id FROM engagements WHERE user_id IS NOT NULL AND content_id IS NOT NULL"),
     (runs.co_viewing_pairs, graph.CO_VIEWING_PAIRS_SQL),
+    (runs.foreign_key_violations, integrity.FOREIGN_KEY_VIOLATIONS_SQL),
 ]
 
 

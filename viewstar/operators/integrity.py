@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewstar.functions.keys import child_join_key, parent_join_key
+from viewstar.functions.keys import ROWS_PER_TASK, child_join_key, deal_by, parent_join_key
 from viewstar.schema import FOREIGN_KEYS, MAX_LENGTHS, SCHEMAS
 
 
@@ -41,14 +41,23 @@ def primary_key_violations(df: DataFrame, table_name: str, key: str | None = Non
 
 
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str, relationship: str) -> DataFrame:
-    """Non-null references of ``child.column`` that no ``parent`` row holds."""
-    references = (
-        child.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("missing_value"))
-        .agg(F.count(F.lit(1)).alias("child_rows"))
-    )
-    keys = parent.select(F.col(parent_key).alias("missing_value")).distinct()
-    return references.join(keys, "missing_value", "left_anti").select(
+    """Non-null references of ``child.column`` that no ``parent`` row holds.
+
+    References to a short table repeat, so they are counted first. Those to a long one
+    hardly do: they are looked up first, which leaves only the missing ones to count.
+    """
+    references = child.where(F.col(column).isNotNull()).select(F.col(column).alias("missing_value"))
+    keys = parent.select(F.col(parent_key).alias("missing_value"))
+    parents = parent.count()
+    if parents > ROWS_PER_TASK:
+        rows = parents + child.count()
+        references, keys = (deal_by(side, rows, "missing_value") for side in (references, keys))
+        missing = references.join(keys.hint("merge"), "missing_value", "left_anti")
+        counted = missing.groupBy("missing_value").agg(F.count(F.lit(1)).alias("child_rows"))
+    else:
+        counts = references.groupBy("missing_value").agg(F.count(F.lit(1)).alias("child_rows"))
+        counted = counts.join(keys.distinct(), "missing_value", "left_anti")
+    return counted.select(
         F.lit(relationship).alias("relationship"),
         F.col("missing_value").cast("long").alias("missing_value"),
         F.col("child_rows").cast("long").alias("child_rows"),
@@ -120,7 +129,8 @@ def flag_missing_reference(child: DataFrame, column: str, parent: DataFrame, par
     """Add boolean ``flag``: the row's non-null ``column`` matches no parent row.
 
     Null references get a join key that matches nothing and is spread over
-    many buckets, so a mostly-null column does not skew the join.
+    many buckets, so a mostly-null column does not skew the join. A long parent
+    table is dealt over many tasks with the rows, never held whole by one.
     """
     keyed = child.withColumn("_ref", child_join_key(F.col(column), *_spread_by(child)))
     parents = (
@@ -129,6 +139,10 @@ def flag_missing_reference(child: DataFrame, column: str, parent: DataFrame, par
         .distinct()
         .select(parent_join_key(F.col("_pk")).alias("_ref"), F.lit(True).alias("_found"))
     )
+    known = parent.count()
+    if known > ROWS_PER_TASK:
+        rows = known + child.count()
+        keyed, parents = deal_by(keyed, rows, "_ref"), deal_by(parents, rows, "_ref").hint("merge")
     return (
         keyed.join(parents, "_ref", "left")
         .withColumn(flag, F.col(column).isNotNull() & F.col("_found").isNull())
