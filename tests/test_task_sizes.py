@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from viewstar.functions import keys
-from viewstar.operators import graph, integrity
+from viewstar.operators import dashboard, graph, integrity
 from viewstar.plans import runs
 from viewstar.sources.tables import Tables
 
@@ -17,6 +17,7 @@ CASES = [
     (lambda spark, d: graph.viewer_titles(Tables(spark, d).engagements), "SELECT DISTINCT user_id, content_id FROM engagements WHERE user_id IS NOT NULL AND content_id IS NOT NULL"),
     (runs.co_viewing_pairs, graph.CO_VIEWING_PAIRS_SQL),
     (runs.foreign_key_violations, integrity.FOREIGN_KEY_VIOLATIONS_SQL),
+    (runs.dashboard_filter_totals, dashboard.DASHBOARD_FILTER_TOTALS_SQL),
 ]
 
 

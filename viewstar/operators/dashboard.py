@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewstar.functions.keys import left_lookup
+from viewstar.functions.keys import deal_by, left_lookup
 from viewstar.functions.pricing import as_revenue, is_free_tier, minutes_revenue
 
 SESSION_FILTERS = ("Month", "Category")
@@ -25,7 +25,8 @@ def dashboard_filter_totals(engagements: DataFrame, users: DataFrame, content: D
     month and category: one row per viewer and choice of those, after which the
     counts of both viewer filters are plain sums.
     """
-    per_title = engagements.where(F.col("started_at").isNotNull()).groupBy(
+    sessions = engagements.where(F.col("started_at").isNotNull()).select("user_id", "started_at", "content_id", "watch_minutes")
+    per_title = deal_by(sessions, engagements.count(), "user_id").groupBy(
         "user_id", F.trunc(F.to_date("started_at"), "month").alias("Month"), "content_id"
     ).agg(F.count(F.lit(1)).alias("sessions"), F.sum("watch_minutes").alias("minutes"))
     labelled = left_lookup(per_title, content.withColumnRenamed("category", "Category"), "content_id", ["Category"])
