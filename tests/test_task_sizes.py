@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from viewstar.functions import keys
-from viewstar.operators import dashboard, graph, integrity
+from viewstar.operators import dashboard, graph, integrity, visits
 from viewstar.plans import runs
 from viewstar.sources.tables import Tables
 
@@ -18,6 +18,7 @@ CASES = [
     (runs.co_viewing_pairs, graph.CO_VIEWING_PAIRS_SQL),
     (runs.foreign_key_violations, integrity.FOREIGN_KEY_VIOLATIONS_SQL),
     (runs.dashboard_filter_totals, dashboard.DASHBOARD_FILTER_TOTALS_SQL),
+    (runs.viewing_visits, visits.VIEWING_VISITS_SQL),
 ]
 
 

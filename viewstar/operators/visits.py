@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewstar.functions.keys import deal_by
+
 VISIT_GAP_MINUTES = 30
 
 
@@ -29,12 +31,12 @@ def bucket_summaries(engagements: DataFrame) -> DataFrame:
     )
 
 
-def visits_from_buckets(buckets: DataFrame) -> DataFrame:
-    """Stitch bucket summaries into visits: a gap of more than 30 minutes starts a new one."""
+def visits_from_buckets(buckets: DataFrame, rows: int) -> DataFrame:
+    """Stitch bucket summaries, at most ``rows``, into visits: a gap of more than 30 minutes starts a new one."""
     gap = F.expr(f"INTERVAL {VISIT_GAP_MINUTES} MINUTES")
     ordered = Window.partitionBy("user_id").orderBy("first_start")
     previous_last = F.lag("last_start").over(ordered)
-    flagged = buckets.withColumn(
+    flagged = deal_by(buckets, rows, "user_id").withColumn(
         "new_visit",
         F.when(previous_last.isNull() | (F.col("first_start") > previous_last + gap), 1).otherwise(0),
     )
@@ -50,7 +52,7 @@ def visits_from_buckets(buckets: DataFrame) -> DataFrame:
 
 def viewing_visits(engagements: DataFrame) -> DataFrame:
     """Visits of every viewer over a batch of sessions."""
-    return visits_from_buckets(bucket_summaries(engagements))
+    return visits_from_buckets(bucket_summaries(engagements), engagements.count())
 
 
 LENGTH_BUCKET_MINUTES = 30
