@@ -18,6 +18,7 @@ CASES = [
     (runs.co_viewing_pairs, graph.CO_VIEWING_PAIRS_SQL),
     (runs.foreign_key_violations, integrity.FOREIGN_KEY_VIOLATIONS_SQL),
     (runs.dashboard_filter_totals, dashboard.DASHBOARD_FILTER_TOTALS_SQL),
+    (runs.visit_length_distribution, visits.VISIT_LENGTH_DISTRIBUTION_SQL),
     (runs.viewing_visits, visits.VIEWING_VISITS_SQL),
 ]
 
