@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
 import pytest
 
@@ -11,6 +12,13 @@ from viewstar.functions import keys
 from viewstar.operators import dashboard, graph, integrity, visits
 from viewstar.plans import runs
 from viewstar.sources.tables import Tables
+from viewstar.streaming import jobs
+
+
+def _feed_visits(spark, location):
+    root = tempfile.mkdtemp(prefix="viewstar-visits-")
+    Tables(spark, location).engagements.write.parquet(f"{root}/feed")
+    return jobs.viewing_sessionization(spark, f"{root}/feed", f"{root}/log", f"{root}/checkpoint")
 
 
 CASES = [
@@ -19,6 +27,7 @@ CASES = [
     (runs.foreign_key_violations, integrity.FOREIGN_KEY_VIOLATIONS_SQL),
     (runs.dashboard_filter_totals, dashboard.DASHBOARD_FILTER_TOTALS_SQL),
     (runs.visit_length_distribution, visits.VISIT_LENGTH_DISTRIBUTION_SQL),
+    (_feed_visits, jobs.VISITS_SQL),
     (runs.viewing_visits, visits.VIEWING_VISITS_SQL),
 ]
 
