@@ -21,6 +21,11 @@ def _feed_visits(spark, location):
     return jobs.viewing_sessionization(spark, f"{root}/feed", f"{root}/log", f"{root}/checkpoint")
 
 
+def _reasons(spark, location):
+    t = Tables(spark, location)
+    return integrity.quarantine_reasons(t.engagements, t.users, t.content, t.devices)
+
+
 CASES = [
     (lambda spark, d: graph.viewer_titles(Tables(spark, d).engagements), "SELECT DISTINCT user_id, content_id FROM engagements WHERE user_id IS NOT NULL AND content_id IS NOT NULL"),
     (runs.co_viewing_pairs, graph.CO_VIEWING_PAIRS_SQL),
@@ -29,6 +34,7 @@ CASES = [
     (runs.visit_length_distribution, visits.VISIT_LENGTH_DISTRIBUTION_SQL),
     (_feed_visits, jobs.VISITS_SQL),
     (runs.viewing_visits, visits.VIEWING_VISITS_SQL),
+    (_reasons, integrity.QUARANTINE_REASONS_SQL),
 ]
 
 
