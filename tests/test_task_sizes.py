@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from viewstar.functions import keys
-from viewstar.operators import dashboard, graph, integrity, visits
+from viewstar.operators import dashboard, feature_history, graph, integrity, visits
 from viewstar.plans import runs
 from viewstar.sources.tables import Tables
 from viewstar.streaming import jobs
@@ -35,6 +35,7 @@ CASES = [
     (_feed_visits, jobs.VISITS_SQL),
     (runs.viewing_visits, visits.VIEWING_VISITS_SQL),
     (_reasons, integrity.QUARANTINE_REASONS_SQL),
+    (runs.churn_feature_history, feature_history.CHURN_FEATURE_HISTORY_SQL),
 ]
 
 

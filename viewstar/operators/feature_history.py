@@ -14,6 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewstar.functions.keys import deal_by
 from viewstar.operators.dedup import latest_delivery_per
 
 FIRST_WEEK, WEEKS = date(2026, 10, 5), 13
@@ -28,7 +29,8 @@ def churn_feature_history(users: DataFrame, engagements: DataFrame, first: date
     dates = [first + timedelta(weeks=k) for k in range(weeks)]
     known_from = F.greatest(F.next_day("received_at", "Mon"), F.lit(first))
     received = engagements.where(F.col("received_at") < F.lit(dates[-1]).cast("timestamp_ntz"))
-    versions = latest_delivery_per(received, known_from.alias("Since"))
+    rows = engagements.count()
+    versions = latest_delivery_per(deal_by(received, rows, "engagement_id"), known_from.alias("Since"))
     replaced = F.lead("Since").over(Window.partitionBy("engagement_id").orderBy("Since"))
     measures = {"sessions": F.lit(1), "minutes": F.col("watch_minutes"), "stalls": F.col("buffering_events")}
     valid = versions.withColumn("Until", replaced).where(F.col("user_id").isNotNull())
@@ -51,7 +53,7 @@ def churn_feature_history(users: DataFrame, engagements: DataFrame, first: date
         ),
     )
     names = [f"{known}{name}" for name in measures for known in ("", "known_")]
-    weekly = changes.groupBy("user_id", "AsOf").agg(*(F.sum(n).alias(n) for n in names))
+    weekly = deal_by(changes, rows, "user_id").groupBy("user_id", "AsOf").agg(*(F.sum(n).alias(n) for n in names))
 
     def at(day: date):
         sums = {n: F.sum(F.when(F.col("AsOf") <= F.lit(day), F.col(n))) for n in names}
