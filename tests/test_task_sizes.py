@@ -47,3 +47,10 @@ def test_rows_are_dealt_by_number(spark, small_dir, monkeypatch, query, sql):
     dealt = re.findall(r"(\d+)\), REPARTITION_BY_NUM", found._jdf.queryExecution().executedPlan().toString())
     assert dealt and max(map(int, dealt)) > 20
     assert_same_rows(found, small_dir, sql)
+
+
+@pytest.mark.parametrize("query", [runs.co_viewing_pairs])
+def test_no_shuffle_of_viewers_is_left_to_the_session_settings(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    left = re.findall(r"hashpartitioning\(([^)]*), \d+\), ENSURE_REQUIREMENTS", plan)
+    assert not [keys for keys in left if "user_id" in keys.lower() or "UserID" in keys or "ContentB" in keys and "ContentA" in keys]
