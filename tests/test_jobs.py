@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows
 from viewstar.functions.clock import clock_hour
-from viewstar.operators import approx, graph, ml, synthetic, users
+from viewstar.operators import approx, graph, ml, neighbour_scores, synthetic, users
 from viewstar.operators.dedup import LATEST_DELIVERY_SQL
 from viewstar.operators.sequence import assign_consecutive_keys
 from viewstar.plans import runs
@@ -545,3 +545,19 @@ def test_trending_keeps_a_session_once_and_counts_a_viewer_once_per_window(spark
     found = {(r["WindowStart"].hour, r["WindowStart"].minute): (r["Views"], r["Viewers"]) for r in report.collect()}
     assert found == {(9, 15): (1, 1), (9, 30): (1, 1), (9, 45): (1, 1), (10, 0): (3, 1), (10, 15): (2, 1), (10, 30): (2, 1), (10, 45): (2, 1)}
     assert spark.read.parquet(f"{root}/log").count() == len(rows)
+
+
+def test_recommendations_are_the_same_however_titles_and_viewers_are_cut(spark, small_dir, monkeypatch):
+    t = Tables(spark, small_dir)
+    whole = sorted(ml.title_recommendations(t.engagements, t.content).collect())
+    for name, size in (("NEIGHBOURS_PER_TASK", 2000), ("WATCHED_PER_TASK", 500), ("STEPS_AT_ONCE", 1000)):
+        monkeypatch.setattr(neighbour_scores, name, size)
+    found = ml.title_recommendations(t.engagements, t.content)
+    assert sorted(found.collect()) == whole
+
+
+def test_only_the_best_titles_of_a_viewer_leave_the_scoring(spark):
+    watched = spark.createDataFrame([(u, t) for u in range(30) for t in (1, 2)], "user_id long, content_id long")
+    near = spark.createDataFrame([(t, o, float(o)) for t in (1, 2) for o in range(1, 101) if o != t], "content_id long, other long, weight double")
+    found = neighbour_scores.best_neighbours(watched, near, 3).collect()
+    assert sorted(map(tuple, found)) == [(u, o, 2.0 * o) for u in range(30) for o in (98, 99, 100)]
