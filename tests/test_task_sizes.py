@@ -49,7 +49,7 @@ def test_rows_are_dealt_by_number(spark, small_dir, monkeypatch, query, sql):
     assert_same_rows(found, small_dir, sql)
 
 
-@pytest.mark.parametrize("query", [runs.co_viewing_pairs])
+@pytest.mark.parametrize("query", [runs.co_viewing_pairs, runs.visit_length_distribution, runs.viewing_visits])
 def test_no_shuffle_of_viewers_is_left_to_the_session_settings(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     left = re.findall(r"hashpartitioning\(([^)]*), \d+\), ENSURE_REQUIREMENTS", plan)

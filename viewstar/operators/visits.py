@@ -2,8 +2,8 @@
 
 Any two starts in the same 30-minute bucket are less than 30 minutes apart,
 so they always belong to one visit. Sessions are therefore reduced to one
-summary per (viewer, bucket) with an ordinary partial aggregation, which
-absorbs accounts with huge session counts map-side. Visits are then stitched
+summary per (viewer, bucket), which spreads accounts with huge session counts
+over many tasks. Visits are then stitched
 by a window over each viewer's bucket summaries: at most one row per active
 half hour of the viewer, a bound set by the time span, not by the session
 count.
@@ -19,11 +19,17 @@ from viewstar.functions.keys import deal_by
 VISIT_GAP_MINUTES = 30
 
 
-def bucket_summaries(engagements: DataFrame) -> DataFrame:
-    """Per (user_id, 30-minute bucket): first and last start, sessions, minutes."""
+def bucket_summaries(engagements: DataFrame, rows: int | None = None) -> DataFrame:
+    """Per (user_id, 30-minute bucket): first and last start, sessions, minutes.
+
+    With the number of ``rows``, which a stream does not have, tasks get a bounded number each.
+    """
     starts = engagements.where(F.col("user_id").isNotNull() & F.col("started_at").isNotNull())
     bucket = F.window("started_at", f"{VISIT_GAP_MINUTES} minutes").start.alias("bucket")
-    return starts.groupBy("user_id", bucket).agg(
+    starts = starts.select("user_id", bucket, "started_at", "watch_minutes")
+    if rows is not None:
+        starts = deal_by(starts, rows, "user_id", "bucket")
+    return starts.groupBy("user_id", "bucket").agg(
         F.min("started_at").alias("first_start"),
         F.max("started_at").alias("last_start"),
         F.count(F.lit(1)).alias("sessions"),
@@ -52,7 +58,8 @@ def visits_from_buckets(buckets: DataFrame, rows: int) -> DataFrame:
 
 def viewing_visits(engagements: DataFrame) -> DataFrame:
     """Visits of every viewer over a batch of sessions."""
-    return visits_from_buckets(bucket_summaries(engagements), engagements.count())
+    rows = engagements.count()
+    return visits_from_buckets(bucket_summaries(engagements, rows), rows)
 
 
 LENGTH_BUCKET_MINUTES = 30
@@ -78,10 +85,14 @@ def visit_length_distribution(engagements: DataFrame) -> DataFrame:
         F.floor(span / F.lit(LENGTH_BUCKET_MINUTES)) * F.lit(LENGTH_BUCKET_MINUTES),
         F.lit(LONGEST_BUCKET_MINUTES),
     ).cast("int")
-    return visits.groupBy(bucket.alias("SpanBucketMinutes")).agg(
-        F.count(F.lit(1)).cast("long").alias("Visits"),
+    # A viewer's visits are in one task already, so viewers are told apart there, without another shuffle.
+    per_viewer = visits.groupBy("UserID", bucket.alias("SpanBucketMinutes")).agg(
+        F.count(F.lit(1)).alias("Visits"), F.sum("Sessions").alias("Sessions")
+    )
+    return per_viewer.groupBy("SpanBucketMinutes").agg(
+        F.sum("Visits").cast("long").alias("Visits"),
         F.sum("Sessions").cast("long").alias("Sessions"),
-        F.count_distinct("UserID").cast("long").alias("Viewers"),
+        F.count(F.lit(1)).cast("long").alias("Viewers"),
     )
 
 
