@@ -12,7 +12,7 @@ from viewstar.functions import keys
 from viewstar.operators import dashboard, feature_history, graph, integrity, visits
 from viewstar.plans import runs
 from viewstar.sources.tables import Tables
-from viewstar.streaming import jobs
+from viewstar.streaming import feed, jobs
 
 
 def _feed_visits(spark, location):
@@ -54,3 +54,13 @@ def test_no_shuffle_of_viewers_is_left_to_the_session_settings(spark, small_dir,
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     left = re.findall(r"hashpartitioning\(([^)]*), \d+\), ENSURE_REQUIREMENTS", plan)
     assert not [keys for keys in left if "user_id" in keys.lower() or "UserID" in keys or "ContentB" in keys and "ContentA" in keys]
+
+
+def test_snapshots_are_written_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 10)
+    log = tempfile.mkdtemp(prefix="viewstar-log-") + "/log"
+    spark.range(400).selectExpr("id AS k", "id * 2 AS v").write.parquet(f"{log}/batch_id=0")
+    spark.range(200).selectExpr("id AS k", "id * 3 AS v").write.parquet(f"{log}/batch_id=1")
+    found = feed.latest_by_key(spark, log, ["k"])
+    assert "60), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(k, k * (3 if k < 200 else 2)) for k in range(400)]
