@@ -64,3 +64,14 @@ def test_snapshots_are_written_by_tasks_of_bounded_size(spark, monkeypatch):
     found = feed.latest_by_key(spark, log, ["k"])
     assert "60), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.collect())) == [(k, k * (3 if k < 200 else 2)) for k in range(400)]
+
+
+def test_rows_stay_in_their_tasks_for_references_to_short_tables(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = _reasons(spark, small_dir)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(found, small_dir, integrity.QUARANTINE_REASONS_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -130,7 +130,8 @@ def flag_missing_reference(child: DataFrame, column: str, parent: DataFrame, par
 
     Null references get a join key that matches nothing and is spread over
     many buckets, so a mostly-null column does not skew the join. A long parent
-    table is dealt over many tasks with the rows, never held whole by one.
+    table is dealt over many tasks with the rows, never held whole by one. The keys
+    of a short one go to the rows, which stay where they are.
     """
     keyed = child.withColumn("_ref", child_join_key(F.col(column), *_spread_by(child)))
     parents = (
@@ -143,6 +144,8 @@ def flag_missing_reference(child: DataFrame, column: str, parent: DataFrame, par
     if known > ROWS_PER_TASK:
         rows = known + child.count()
         keyed, parents = deal_by(keyed, rows, "_ref"), deal_by(parents, rows, "_ref").hint("merge")
+    else:
+        parents = F.broadcast(parents)
     return (
         keyed.join(parents, "_ref", "left")
         .withColumn(flag, F.col(column).isNotNull() & F.col("_found").isNull())
