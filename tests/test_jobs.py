@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from collections import Counter
 from datetime import datetime
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows
 from viewstar.functions.clock import clock_hour
-from viewstar.operators import approx, graph, ml, neighbour_scores, synthetic, users
+from viewstar.operators import approx, graph, integrity, ml, neighbour_scores, synthetic, users
 from viewstar.operators.dedup import LATEST_DELIVERY_SQL
 from viewstar.operators.sequence import assign_consecutive_keys
 from viewstar.plans import runs
 from viewstar.plans.publish import publish_and_export_reports
-from viewstar.plans.warehouse_jobs import merge_engagements, refresh_warehouse
-from viewstar.schema import STAR_TABLES
+from viewstar.plans.warehouse_jobs import flag_bad_rows, merge_engagements, refresh_warehouse, validation_counts
+from viewstar.schema import SCHEMAS, STAR_TABLES
 from viewstar.sources.csv_export import export_csv, read_csv
 from viewstar.sources.tables import Tables
 from viewstar.sources.warehouse import Warehouse
@@ -212,6 +213,44 @@ def test_refresh_is_all_or_nothing_and_repeatable(spark, data_root):
     assert len(first) == clean_users.count()
 
 
+def _small_star(spark):
+    """Five tables made up for the tests, with null and repeated keys, unknown references and overlong texts."""
+    rows = {
+        "users": [(1, None, "F", "Free", None, None), (1, None, None, None, None, None), (2, "x" * 21, "FF", None, None, None), (3, None, None, None, None, None)],
+        "content": [(1, "t" * 201, None, None, None, None, None, None), (2, None, None, None, None, None, None, None)],
+        "devices": [],
+        "engagements": [(10, 1, 2), (10, 1, 2), (11, 9, 9), (12, None, None), (None, 3, 1), (None, None, None), (13, 3, 1)],
+        "ad_impressions": [(1, 10), (2, 99), (3, None), (None, 13), (4, 13), (4, 99)],
+    }
+    return {
+        name: spark.createDataFrame([(*row, *[None] * (len(SCHEMAS[name]) - len(row)))[: len(SCHEMAS[name])] for row in rows[name]], SCHEMAS[name])
+        for name in STAR_TABLES
+    }
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 500_000])
+def test_each_bad_row_counts_once_whatever_rules_it_breaks(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(integrity, "ROWS_PER_TASK", rows_per_task)
+    counts = validation_counts(_small_star(spark))
+    assert counts == {"users": (4, 3), "content": (2, 1), "devices": (0, 0), "engagements": (7, 5), "ad_impressions": (6, 4)}
+
+
+def test_counting_bad_rows_shuffles_neither_texts_nor_references(spark, small_dir):
+    t = Tables(spark, small_dir)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        flagged = flag_bad_rows({name: getattr(t, name) for name in STAR_TABLES})
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        for name in ("users", "engagements"):
+            plan = flagged[name].groupBy("_bad").count()._jdf.queryExecution().explainString(mode)
+            shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+            columns = {column for inputs in shuffled for column in re.findall(r"(\w+)#", inputs)}
+            assert "_ref" in columns and not columns & {"tier", "country", "device_id", "_bad_ref0"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_merge_in_batches_equals_merge_at_once_and_replays_change_nothing(spark, data_root):
     d = _dir(data_root, "odd")
     feed = Tables(spark, d).engagements

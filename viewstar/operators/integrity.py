refresh_warehouse: shuffle one flag per row when looking for repeated keys

Symptom: Validating the five tables shuffled 308 MB for 0.11 GB of input.
Evidence: The search for repeated keys ran first and carried every text and reference along (105 MB for the sessions), and counting the ads before their reference check ran that search a second time.
Fix: References and text lengths are checked first and become one flag, so only the key and that flag are shuffled, and rows are counted on the table itself.
Effect: at 1 GB of input CPU 807 -> 756 s, shuffle 4.78 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.79 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 338 -> 371 MB; at 6 GB of input CPU 3901 -> 3635 s, shuffle 29.58 -> 15.12 GB, spill 8.39 -> 5.18 GB, read 6.67 -> 4.72 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 849 -> 736 s, shuffle 4.68 -> 2.45 GB, spill 0.08 -> 0.00 GB, read 1.09 -> 0.77 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 743 -> 911 MB.

@@ -148,15 +148,19 @@ def flag_missing_reference(child: DataFrame, column: str, parent: DataFrame, par
         parents = F.broadcast(parents)
     return (
         keyed.join(parents, "_ref", "left")
-        .withColumn(flag, F.col(column).isNotNull() & F.col("_found").isNull())
+        .withColumn(flag, ~F.col("_ref.missing") & F.col("_found").isNull())
         .drop("_ref", "_found")
     )
 
 
-def flag_repeated_key(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the key is null or held by another row too."""
+def flag_repeated_key(df: DataFrame, key: str, flag: str, table: DataFrame | None = None) -> DataFrame:
+    """Add boolean ``flag``: the key is null or held by another row too.
+
+    Where ``df`` is a table with columns joined to it, give the ``table`` itself as
+    well: its keys are counted there, without those joins.
+    """
     counts = (
-        df.where(F.col(key).isNotNull())
+        (table or df).where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias("_k"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
@@ -165,7 +169,7 @@ def flag_repeated_key(df: DataFrame, key: str, flag: str) -> DataFrame:
     keyed = df.withColumn("_ref", child_join_key(F.col(key), *_spread_by(df)))
     return (
         keyed.join(counts, "_ref", "left")
-        .withColumn(flag, F.col(key).isNull() | F.col("_dup").isNotNull())
+        .withColumn(flag, F.col("_ref.missing") | F.col("_dup").isNotNull())
         .drop("_ref", "_dup")
     )
 
