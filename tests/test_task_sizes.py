@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from viewstar.functions import keys
@@ -66,6 +68,21 @@ def test_snapshots_are_written_by_tasks_of_bounded_size(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [(k, k * (3 if k < 200 else 2)) for k in range(400)]
 
 
+def test_tasks_for_visits_do_not_grow_with_batches_that_a_snapshot_covers(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 100)
+    root = tempfile.mkdtemp(prefix="viewstar-visits-")
+    sessions = Tables(spark, small_dir).engagements.where("user_id IS NOT NULL AND started_at IS NOT NULL")
+    summaries = visits.bucket_summaries(sessions).count()
+    # Every second delivery ends with a snapshot; the third is read on top of the one before.
+    for delivery, copies in ((1, 1), (2, 1), (3, 2), (4, 1)):
+        sessions.write.mode("append").parquet(f"{root}/feed")
+        found = jobs.viewing_sessionization(spark, f"{root}/feed", f"{root}/log", f"{root}/checkpoint", compact_every=2)
+        dealt = re.findall(r"(\d+)\), REPARTITION_BY_NUM", found._jdf.queryExecution().executedPlan().toString())
+        assert set(map(int, dealt)) == {-(-summaries * copies // 100)}
+        once = visits.viewing_visits(sessions).withColumn("Sessions", F.col("Sessions") * delivery)
+        assert Counter(map(tuple, found.drop("Minutes").collect())) == Counter(map(tuple, once.drop("Minutes").collect()))
+
+
 def test_rows_stay_in_their_tasks_for_references_to_short_tables(spark, small_dir):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
